@@ -37,7 +37,7 @@ def feed_event_time_text(feed: DataFrame) -> DataFrame:
     return feed.select("received_at", format_event_time(utc_wall_time("received_at")).alias("text"))
 
 
-def feed_to_wide_rows(feed: DataFrame) -> DataFrame:
+def feed_to_wide_rows(feed: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Turn log records into wide rows with salted keys; exact repeats (all columns) count once.
 
     Key: ``<salt>|<yyMMddHHmmss of received_at, UTC>|<suffix>``.  Salt and suffix come from a
@@ -46,7 +46,7 @@ def feed_to_wide_rows(feed: DataFrame) -> DataFrame:
     256 salts, and, with distinct records, is unique.  One ``ext`` cell per non-NULL field,
     ``ccode`` stored as ``ext:channelCode``; ``''`` is stored as empty bytes.
     """
-    distinct = feed.dropDuplicates()
+    distinct = feed.dropDuplicates() if deduplicate else feed
     digest = F.sha2(F.to_json(F.struct(*RECORD, F.unix_micros("received_at").alias("us"))), 256)
     when = F.date_format(utc_wall_time("received_at"), "yyMMddHHmmss")
     rowkey = F.concat(F.substring(digest, 1, 2), F.lit("|"), when, F.lit("|"),
