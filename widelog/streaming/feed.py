@@ -20,7 +20,7 @@ from widelog.plans.sql import query
 from widelog.session import fresh_dir
 from widelog.sources.stored import STORED_SCHEMA, stored_form
 from widelog.sources.tables import stream_login_feed
-from widelog.streaming.runs import MARKER, drain, end_input, feed_with_end_marker, open_control
+from widelog.streaming.runs import drain, end_input, feed_with_end_marker, open_control
 
 RECORD = schemas.LOG_FIELDS
 
@@ -78,7 +78,7 @@ def hourly_users(feed: DataFrame) -> DataFrame:
     active in an open hour, never a list of users.  An hour is final when the watermark (the
     latest arrival) passes its end, i.e. once a later hour starts.
     """
-    marked = feed.withWatermark("received_at", "0 seconds").where(~F.col(MARKER))
+    marked = feed.withWatermark("received_at", "0 seconds")
     per_user = (marked.groupBy(F.window("received_at", "1 hour").alias("w"), "appKey", "userId")
                 .agg(F.count(F.lit(1)).alias("n")))
     per_app = (per_user.groupBy(F.window(F.window_time("w"), "1 hour").alias("w"), "appKey")
@@ -88,14 +88,15 @@ def hourly_users(feed: DataFrame) -> DataFrame:
 
 def approx_hourly_users(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Events and estimated distinct users per app and hour, one fixed-size sketch per group."""
-    marked = feed.withWatermark("received_at", "0 seconds").where(~F.col(MARKER))
+    marked = feed.withWatermark("received_at", "0 seconds")
     return (marked.groupBy(F.window("received_at", "1 hour").alias("w"), "appKey")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.approx_count_distinct("userId", rsd).cast("double").alias("uv_estimate"))
             .select(F.col("w.start").alias("hour"), "appKey", "events", "uv_estimate"))
 
 
-def _run_windowed(spark: SparkSession, tables_dir: str, name: str, build, out_schema) -> DataFrame:
+def _run_windowed(spark: SparkSession, tables_dir: str, name: str, build, out_schema,
+                  steps: int) -> DataFrame:
     work = fresh_dir(spark, name)
     control = f"{work}/control"
     open_control(spark, control)
@@ -106,8 +107,12 @@ def _run_windowed(spark: SparkSession, tables_dir: str, name: str, build, out_sc
               f"{work}/checkpoint", f"{work}/out")
 
     once()
-    end_input(spark, control)
-    once()
+    # Windows are evicted with the watermark of the previous batch, and each chained
+    # aggregation passes closed windows on one batch later, so the end marker is followed
+    # by one further marker batch per aggregation step.
+    for _ in range(1 + steps):
+        end_input(spark, control)
+        once()
     return spark.read.schema(out_schema).parquet(f"{work}/out")
 
 
@@ -117,13 +122,13 @@ APPROX_HOURLY_SCHEMA = "hour TIMESTAMP, appKey STRING, events BIGINT, uv_estimat
 
 def run_stream_uv_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the feed through :func:`hourly_users`, then end the input; return every hour."""
-    return _run_windowed(spark, tables_dir, "stream_uv_hourly", hourly_users, HOURLY_SCHEMA)
+    return _run_windowed(spark, tables_dir, "stream_uv_hourly", hourly_users, HOURLY_SCHEMA, 2)
 
 
 def run_stream_approx_uv_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the feed through :func:`approx_hourly_users`, then end the input."""
     return _run_windowed(spark, tables_dir, "stream_approx_uv_hourly", approx_hourly_users,
-                         APPROX_HOURLY_SCHEMA)
+                         APPROX_HOURLY_SCHEMA, 1)
 
 
 # -- late arrivals -------------------------------------------------------------------------
