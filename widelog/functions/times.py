@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 # Accepted shapes of event-time text: ISO with minutes, seconds or milliseconds after 'T',
-# or a date and time separated by one blank.
-_ISO_T = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{3}))?)?$"
-_SPACED = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+# or a date and time separated by one blank.  Every field sits at a fixed position.
+_SHAPE = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}([.]\d{3})?)?| \d{2}:\d{2}:\d{2})$"
 _EPOCH_MS = r"^\d{13}$"
 
 
@@ -28,33 +27,25 @@ def utc_wall_time(ts: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr(_EPOCH_NTZ))
 
 
-def _parts(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
-
-
-def _make(y, mo, d, h, mi, s) -> Column:
-    return F.try_make_timestamp_ntz(y.cast("int"), mo.cast("int"), d.cast("int"),
-                                    h.cast("int"), mi.cast("int"), s)
-
-
 def parse_event_time(text: Column | str) -> Column:
     """Parse free-form event-time text into TIMESTAMP_NTZ; anything unreadable gives NULL.
 
     Accepted: ``yyyy-MM-ddTHH:mm``, ``yyyy-MM-ddTHH:mm:ss``, ``yyyy-MM-ddTHH:mm:ss.SSS``,
     ``yyyy-MM-dd HH:mm:ss``, and exactly 13 digits read as epoch milliseconds (UTC wall time).
     Impossible dates such as ``0000-00-00 00:00:00`` give NULL; no blanks are trimmed.
+    One regular expression checks the shape; the fields are then cut at fixed positions.
     """
     t = _col(text)
-    iso_sec = F.coalesce(F.nullif(_parts(t, _ISO_T, 6), F.lit("")), F.lit("00"))
-    iso_ms = F.coalesce(F.nullif(_parts(t, _ISO_T, 7), F.lit("")), F.lit("000"))
-    iso_seconds = F.concat(iso_sec, F.lit("."), iso_ms).cast("decimal(16,6)")
-    iso = _make(_parts(t, _ISO_T, 1), _parts(t, _ISO_T, 2), _parts(t, _ISO_T, 3),
-                _parts(t, _ISO_T, 4), _parts(t, _ISO_T, 5), iso_seconds)
-    spaced = _make(_parts(t, _SPACED, 1), _parts(t, _SPACED, 2), _parts(t, _SPACED, 3),
-                   _parts(t, _SPACED, 4), _parts(t, _SPACED, 5),
-                   _parts(t, _SPACED, 6).cast("decimal(16,6)"))
-    return (F.when(t.rlike(_ISO_T), iso)
-             .when(t.rlike(_SPACED), spaced)
+
+    def part(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).cast("int")
+
+    n = F.length(t)
+    seconds = F.when(n >= 19, F.substring(t, 18, 2)).otherwise(F.lit("00"))
+    millis = F.when(n == 23, F.substring(t, 21, 3)).otherwise(F.lit("000"))
+    fields = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                      F.concat(seconds, F.lit("."), millis).cast("decimal(16,6)"))
+    return (F.when(t.rlike(_SHAPE), fields)
              .when(t.rlike(_EPOCH_MS), epoch_millis_to_ntz(t.cast("long"))))
 
 
