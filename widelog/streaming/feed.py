@@ -49,23 +49,24 @@ def run_stream_sql_append(spark: SparkSession, tables_dir: str,
 # -- de-duplication ------------------------------------------------------------------------
 
 def dedupe_stream(feed: DataFrame, within: str = "1 hour") -> DataFrame:
-    """Drop redelivered records: a copy is dropped if the record arrived before within ``within``.
+    """Drop redelivered records, keeping the first arrival of each.
 
-    The first copy is emitted at once and never retracted; the state for a record is
-    dropped once the watermark (``within`` behind the latest arrival) passes it.
+    Copies of a record that arrive within ``within`` of the previous copy fall into one
+    session window; each session is emitted once, when the watermark (``within`` behind the
+    latest arrival) passes its end, with the earliest ``received_at`` of its copies.  That is
+    the first arrival whatever order the copies are processed in, and the state for a record
+    is dropped once its session closes.  Emitted rows are never retracted.
     """
-    return (feed.withWatermark("received_at", within)
-            .dropDuplicatesWithinWatermark(RECORD)
-            .select(*RECORD, "received_at"))
+    sessions = (feed.withWatermark("received_at", within)
+                .groupBy(*RECORD, F.session_window("received_at", within).alias("s"))
+                .agg(F.min("received_at").alias("received_at")))
+    return sessions.select(*RECORD, "received_at")
 
 
 def run_stream_dedupe_login_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drain the feed through :func:`dedupe_stream`; return the rows kept."""
-    work = fresh_dir(spark, "stream_dedupe_login_feed")
-    result = dedupe_stream(stream_login_feed(spark, tables_dir))
-    drain(result.writeStream.format("parquet").outputMode("append"), f"{work}/checkpoint",
-          f"{work}/out")
-    return spark.read.schema(schemas.LOGIN_FEED).parquet(f"{work}/out")
+    """Drain the feed through :func:`dedupe_stream`, then end the input; return the rows kept."""
+    return _run_windowed(spark, tables_dir, "stream_dedupe_login_feed", dedupe_stream,
+                         schemas.LOGIN_FEED, 1)
 
 
 # -- hourly distinct users -----------------------------------------------------------------
@@ -106,11 +107,13 @@ def _run_windowed(spark: SparkSession, tables_dir: str, name: str, build, out_sc
         drain(build(marked).writeStream.format("parquet").outputMode("append"),
               f"{work}/checkpoint", f"{work}/out")
 
+    # The feed replayed here is complete, so its end marker is written up front and read in
+    # the same batch as the data.  Windows are evicted with the watermark of the previous
+    # batch, and each chained aggregation passes closed windows on one batch later, so one
+    # further marker batch follows per aggregation step.
+    end_input(spark, control)
     once()
-    # Windows are evicted with the watermark of the previous batch, and each chained
-    # aggregation passes closed windows on one batch later, so the end marker is followed
-    # by one further marker batch per aggregation step.
-    for _ in range(1 + steps):
+    for _ in range(steps):
         end_input(spark, control)
         once()
     return spark.read.schema(out_schema).parquet(f"{work}/out")
