@@ -47,23 +47,22 @@ def late_records(rows: DataFrame, threshold: timedelta = timedelta(hours=1)) ->
 def log_record_validation(rows: DataFrame) -> DataFrame:
     """One row per (key, problem) for records a report would count wrongly or not at all."""
     cells = schemas.LOG_CELLS
+    raw = rows.select("rowkey", *[cell_bytes(cell).alias(name) for name, cell in cells.items()])
     any_invalid = F.lit(False)
-    for name in cells.values():
-        any_invalid = any_invalid | F.coalesce(~is_valid_utf8_bytes(cell_bytes(name)), F.lit(False))
-    time_raw = cell_bytes(cells["time"])
-    event_time = parse_event_time(utf8_text(time_raw))
+    for name in cells:
+        any_invalid = any_invalid | F.coalesce(~is_valid_utf8_bytes(F.col(name)), F.lit(False))
+    event_time = parse_event_time(utf8_text(F.col("time")))
     checks = [
-        ("missing_app", cell_bytes(cells["appKey"]).isNull()),
-        ("missing_user", cell_bytes(cells["userId"]).isNull()),
-        ("empty_user", F.coalesce(F.octet_length(cell_bytes(cells["userId"])) == 0, F.lit(False))),
+        ("missing_app", F.col("appKey").isNull()),
+        ("missing_user", F.col("userId").isNull()),
+        ("empty_user", F.coalesce(F.octet_length("userId") == 0, F.lit(False))),
         ("invalid_utf8", any_invalid),
-        ("bad_time", time_raw.isNotNull() & event_time.isNull()),
-        ("missing_time", time_raw.isNull()),
+        ("bad_time", F.col("time").isNotNull() & event_time.isNull()),
+        ("missing_time", F.col("time").isNull()),
     ]
     problems = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
                         lambda p: p.isNotNull())
-    return rows.select(utf8_text(F.col("rowkey")).alias("rowkey"),
-                       F.explode(problems).alias("problem"))
+    return raw.select(utf8_text(F.col("rowkey")).alias("rowkey"), F.explode(problems).alias("problem"))
 
 
 def cell_qualifier_profile(rows: DataFrame) -> DataFrame:

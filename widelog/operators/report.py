@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from widelog import schemas
 from widelog.functions import keys as K
 from widelog.functions.times import ntz_from_digits, parse_event_time
 from widelog.operators.decode import decode_log
@@ -139,17 +140,20 @@ def uv_report_per_window(rows: DataFrame, windows: DataFrame) -> DataFrame:
     """
     usable = windows.where(F.col("start_row") < F.col("stop_row")).select(
         "window_id", F.col("start_row").cast("binary").alias("lo"), F.col("stop_row").cast("binary").alias("hi"))
-    keyed = rows.where(K.valid_key("rowkey")).withColumn("key_rest", K.key_rest("rowkey"))
+    # Decode before the join, so only the few text fields a report needs fan out to the
+    # windows a row falls in, not the whole cell map.
+    keyed = decode_log(rows.where(K.valid_key("rowkey")),
+                       {k: v for k, v in schemas.LOG_CELLS.items() if k in (*REPORT_KEYS, "userId")},
+                       keep=[K.key_rest("rowkey").alias("key_rest"), "rowkey"])
     in_window = (F.col("key_rest") >= F.col("lo")) & (F.col("key_rest") < F.col("hi"))
     if usable.count() <= MAX_BROADCAST_WINDOWS:
         joined = keyed.join(F.broadcast(usable), in_window, "inner")
     else:
         by_day = usable.select("*", F.explode(F.sequence(
             _day_of(F.col("lo"), "2000-01-01"), _day_of(F.col("hi"), "2099-12-31"))).alias("day"))
-        joined = (keyed.withColumn("day", K.key_day_date("rowkey"))
-                  .join(by_day, "day", "inner").where(in_window))
-    records = decode_log(joined, keep=["window_id"])
-    return distinct_users(records, ("window_id", *REPORT_KEYS)).select(
+        days = keyed.withColumn("day", K.key_day_date("rowkey"))
+        joined = days.join(by_day, "day", "inner").where(in_window)
+    return distinct_users(joined, ("window_id", *REPORT_KEYS)).select(
         "window_id", *REPORT_KEYS, "uv")
 
 
