@@ -48,3 +48,21 @@ def test_job_equals_sql(spark, duck, data_dir, name):
     got = Counter(tuple(_norm(v) for v in r) for r in job(spark, f"{data_dir}/sf0.01").collect())
     want = Counter(tuple(_norm(v) for v in r) for r in duck.execute(sql).fetchall())
     assert got == want
+
+
+def test_estimates_within_five_percent(spark, duck, data_dir):
+    exact = {tuple(r[:3]): r[3] for r in duck.execute(q.DISTINCT_USERS_IN_KEY_RANGE).fetchall()}
+    approx = {(r.appKey, r.ccode, r.scene): r.uv_estimate
+              for r in batch.approx_distinct_users(spark, f"{data_dir}/sf0.01").collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_stream_estimates_within_five_percent(spark, duck, data_dir):
+    from widelog.streaming.feed import run_stream_approx_uv_hourly
+    exact = {(_norm(r[0]), r[1]): (r[2], r[3]) for r in duck.execute(q.HOURLY_USERS_BY_ARRIVAL).fetchall()}
+    got = {(r.hour, r.appKey): (r.events, r.uv_estimate)
+           for r in run_stream_approx_uv_hourly(spark, f"{data_dir}/sf0.01").collect()}
+    assert got.keys() == exact.keys()
+    for key, (events, uv) in exact.items():
+        assert got[key][0] == events and abs(got[key][1] - uv) <= 0.05 * uv
