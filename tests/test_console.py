@@ -1,0 +1,34 @@
+import os
+import subprocess
+import sys
+import textwrap
+
+SCRIPT = textwrap.dedent("""
+    import sys, tempfile
+    from datetime import datetime
+    from pyspark.sql import SparkSession
+    from widelog import schemas
+    from widelog.sinks.text import print_stream
+    from widelog.sources.tables import stream_login_feed
+    spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+             .config("spark.ui.showConsoleProgress", "false").getOrCreate())
+    spark.sparkContext.setLogLevel("ERROR")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up records for the test.
+    rows = [("a", None, "s1", "login_in", "u1", "2025-03-03T00:00", datetime(2025, 3, 3)),
+            ("b", "c,2", "", "pay", "", None, datetime(2025, 3, 3))]
+    spark.createDataFrame(rows, schemas.LOGIN_FEED).write.mode("append").parquet(folder + "/feed")
+    feed = stream_login_feed(spark, folder + "/feed", name="*").select(*schemas.LOG_FIELDS)
+    query = print_stream(feed, checkpoint=folder + "/chk", trigger={"availableNow": True})
+    query.awaitTermination()
+    sys.stdout.flush()
+""")
+
+
+def test_console_sink_prints_every_row():
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = subprocess.run([sys.executable, "-c", SCRIPT], cwd=root, capture_output=True, text=True,
+                         timeout=300, env={**os.environ, "PYTHONPATH": root})
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert "a,null,s1,login_in,u1,2025-03-03T00:00" in out.stdout
+    assert "b,c,2,,pay,,null" in out.stdout
