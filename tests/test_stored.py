@@ -56,3 +56,14 @@ def test_merge_puts_newest_wins_and_is_idempotent(spark, scratch):
     current = {tuple(r) for r in report.uv_report_current(rows, puts, "250310", "250313").collect()}
     assert ("a", "c", "", 1) in current and ("n", None, None, 0) in current
     assert stored.read_stored(spark, scratch).where(F.col("kind") == "log").count() == 3
+
+
+def test_report_from_stored_layout_equals_raw(spark, data_dir, scratch):
+    from widelog.sources.tables import read_log_rows
+    raw = read_log_rows(spark, f"{data_dir}/sf0.01/log_rows.parquet")
+    stored.build_log_table(raw, scratch)
+    kept = stored.read_stored_log(spark, scratch)
+    for start, stop in [("250310000000", "250317000000"), ("250312", "250313"), ("250312235959", "250313000001")]:
+        want = {tuple(r) for r in report.uv_report(raw, start, stop).collect()}
+        assert {tuple(r) for r in report.uv_report(kept, start, stop).collect()} == want
+    assert stored.read_stored(spark, scratch).count() == raw.count()
