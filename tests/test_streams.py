@@ -75,3 +75,24 @@ def test_synthetic_logs_batch(spark, scratch):
     assert all(r.type == "login_in" and 0 <= int(r.scene) <= 9999 and len(r.userId) == 36 for r in rows)
     assert len({r.userId for r in rows}) == 50
     assert all(r.time[10] == "T" for r in rows)
+
+
+def test_text_stream_sink_appends_once_per_row(spark, scratch):
+    from datetime import datetime
+    from widelog.sinks.text import write_text_stream
+    folder = f"{scratch}/feed"
+    # Made-up records for the test.
+    _feed_file(spark, folder, [("a", None, "s", "t", "u", "x", datetime(2025, 3, 3)),
+                               ("a", None, "s", "t", "u", "x", datetime(2025, 3, 3))])
+    stamp = datetime(2018, 11, 11, 0, 0, 5)
+
+    def run():
+        records = stream_login_feed(spark, folder, name="*").select(*schemas.LOG_FIELDS)
+        write_text_stream(records, f"{scratch}/text", f"{scratch}/chk", stamp,
+                          {"availableNow": True}).awaitTermination()
+        return sorted(r.value for r in spark.read.text(f"{scratch}/text/2018_11_11T00_00_05").collect())
+
+    assert run() == ["a,null,s,t,u,x", "a,null,s,t,u,x"]
+    _feed_file(spark, folder, [("b", "c,1", "", "t", None, "y", datetime(2025, 3, 3))])
+    assert run() == ["a,null,s,t,u,x", "a,null,s,t,u,x", "b,c,1,,t,null,y"]
+    assert run() == ["a,null,s,t,u,x", "a,null,s,t,u,x", "b,c,1,,t,null,y"]

@@ -31,6 +31,21 @@ def write_text(df: DataFrame, base: str, run_time: datetime | None = None) -> st
     return folder
 
 
+def write_text_stream(df: DataFrame, base: str, checkpoint: str, run_time: datetime | None = None,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Append each row of a stream as a text line to ``<base>/<run stamp>``.
+
+    Spark's file sink only ever appends and commits each batch in its log, so a restart from
+    ``checkpoint`` neither repeats nor loses a line.  A new run time gives a new folder.
+    """
+    folder = run_folder(base, run_time or datetime.now())
+    writer = (df.select(format_row(*df.columns).alias("value")).writeStream
+              .format("text").outputMode("append").option("checkpointLocation", checkpoint))
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start(folder)
+
+
 def print_stream(df: DataFrame, rows: int = 20, checkpoint: str | None = None,
                  trigger: dict | None = None) -> StreamingQuery:
     """Print each appended row of a stream to the console, untruncated."""
