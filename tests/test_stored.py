@@ -67,3 +67,13 @@ def test_report_from_stored_layout_equals_raw(spark, data_dir, scratch):
         want = {tuple(r) for r in report.uv_report(raw, start, stop).collect()}
         assert {tuple(r) for r in report.uv_report(kept, start, stop).collect()} == want
     assert stored.read_stored(spark, scratch).count() == raw.count()
+
+
+def test_range_jobs_read_the_stored_layout_alike(spark, data_dir, scratch):
+    from widelog.plans import batch
+    tables = f"{data_dir}/sf0.01"
+    batch.build_log_table(spark, tables, path=f"{scratch}/stored")
+    for job in (batch.batch_uv_report, batch.uv_report_hourly, batch.uv_report_rollup,
+                batch.salt_bucket_counts, batch.scan_salted_range):
+        raw = {tuple(r) for r in job(spark, tables).collect()}
+        assert {tuple(r) for r in job(spark, tables, stored_path=f"{scratch}/stored").collect()} == raw

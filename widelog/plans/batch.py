@@ -38,7 +38,14 @@ DEFAULT_FROM = datetime(2025, 3, 10)
 DEFAULT_TO = datetime(2025, 3, 17)
 
 
-def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _rows(spark: SparkSession, tables_dir: str, stored_path: str | None = None) -> DataFrame:
+    """The log table: the stored layout at ``stored_path`` if given, else ``log_rows`` as scanned.
+
+    Range jobs read the stored layout through partition and row-group pruning; the raw
+    table is filtered row by row.
+    """
+    if stored_path:
+        return stored.read_stored_log(spark, stored_path)
     return read_log_rows(spark, table_path(tables_dir, "log_rows"))
 
 
@@ -54,15 +61,17 @@ def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_uv_report(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
                     stop: str = DEFAULT_STOP, base: str | None = None,
-                    run_time: datetime | None = None) -> DataFrame:
+                    run_time: datetime | None = None, stored_path: str | None = None) -> DataFrame:
     """Distinct users per app, channel and scene over one salted key range, written as text.
 
-    Bounds are checked before anything is read.  The report is checkpointed once (it is
+    Bounds are checked before anything is read.  With ``stored_path`` the rows come from
+    the stored layout (see :func:`build_log_table`), which reads only the range's days and
+    row groups.  The report is checkpointed once (it is
     small next to its input) and both written to ``<base>/<run stamp>`` and returned, so the
     scan runs once.  An existing run folder makes the job fail rather than overwrite it.
     """
     scan.check_bounds(start, stop)
-    result = report.uv_report(_rows(spark, tables_dir), start, stop)
+    result = report.uv_report(_rows(spark, tables_dir, stored_path), start, stop)
     shared_dir(spark)
     result = result.checkpoint()
     write_text(result, base or fresh_dir(spark, "batch_uv_report"), run_time)
@@ -104,9 +113,9 @@ def scan_rowkey_range(spark: SparkSession, tables_dir: str, start: str = "0a|250
 
 
 def scan_salted_range(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
-                      stop: str = DEFAULT_STOP) -> DataFrame:
+                      stop: str = DEFAULT_STOP, stored_path: str | None = None) -> DataFrame:
     """One logical key range under all 256 salts: ``rowkey, salt, rest``."""
-    return scan.salted_range_keys(_rows(spark, tables_dir), start, stop)
+    return scan.salted_range_keys(_rows(spark, tables_dir, stored_path), start, stop)
 
 
 def salted_split_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,9 +124,9 @@ def salted_split_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def salt_bucket_counts(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
-                       stop: str = DEFAULT_STOP) -> DataFrame:
+                       stop: str = DEFAULT_STOP, stored_path: str | None = None) -> DataFrame:
     """Rows per salt in one range, all 256 salts."""
-    return scan.salt_bucket_counts(_rows(spark, tables_dir), start, stop)
+    return scan.salt_bucket_counts(_rows(spark, tables_dir, stored_path), start, stop)
 
 
 # -- decoding ------------------------------------------------------------------------------
@@ -169,21 +178,21 @@ def agg_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def uv_report_hourly(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
-                     stop: str = DEFAULT_STOP) -> DataFrame:
+                     stop: str = DEFAULT_STOP, stored_path: str | None = None) -> DataFrame:
     """The report per hour of write time."""
-    return report.uv_report_hourly(_rows(spark, tables_dir), start, stop)
+    return report.uv_report_hourly(_rows(spark, tables_dir, stored_path), start, stop)
 
 
 def uv_report_by_type(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
-                      stop: str = DEFAULT_STOP) -> DataFrame:
+                      stop: str = DEFAULT_STOP, stored_path: str | None = None) -> DataFrame:
     """The report per event type."""
-    return report.uv_report_by_type(_rows(spark, tables_dir), start, stop)
+    return report.uv_report_by_type(_rows(spark, tables_dir, stored_path), start, stop)
 
 
 def uv_report_rollup(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
-                     stop: str = DEFAULT_STOP) -> DataFrame:
+                     stop: str = DEFAULT_STOP, stored_path: str | None = None) -> DataFrame:
     """The report at every level of app > channel > scene."""
-    return report.uv_report_rollup(_rows(spark, tables_dir), start, stop)
+    return report.uv_report_rollup(_rows(spark, tables_dir, stored_path), start, stop)
 
 
 def top_scenes_per_app(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
@@ -203,9 +212,9 @@ def new_users_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_users(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
-                          stop: str = DEFAULT_STOP) -> DataFrame:
+                          stop: str = DEFAULT_STOP, stored_path: str | None = None) -> DataFrame:
     """The report with estimated distinct counts."""
-    return report.approx_distinct_users(_rows(spark, tables_dir), start, stop)
+    return report.approx_distinct_users(_rows(spark, tables_dir, stored_path), start, stop)
 
 
 def uv_report_event_time(spark: SparkSession, tables_dir: str, start: datetime = DEFAULT_FROM,

@@ -71,15 +71,17 @@ def run_stream_dedupe_login_feed(spark: SparkSession, tables_dir: str) -> DataFr
 
 # -- hourly distinct users -----------------------------------------------------------------
 
-def hourly_users(feed: DataFrame) -> DataFrame:
+def hourly_users(feed: DataFrame, lateness: str = "0 seconds") -> DataFrame:
     """Events and exact distinct users per app and hour of arrival, each hour emitted once.
 
     Two chained aggregations, both JVM-side: first per (hour, app, user), which also counts
     that user's events, then per (hour, app).  The first step's state holds one row per user
     active in an open hour, never a list of users.  An hour is final when the watermark (the
-    latest arrival) passes its end, i.e. once a later hour starts.
+    latest arrival less ``lateness``) passes its end: with the default, once a later hour
+    starts.  Rows arriving after their hour is final are dropped, so a feed that is not in
+    arrival order needs a ``lateness`` covering its disorder.
     """
-    marked = feed.withWatermark("received_at", "0 seconds")
+    marked = feed.withWatermark("received_at", lateness)
     per_user = (marked.groupBy(F.window("received_at", "1 hour").alias("w"), "appKey", "userId")
                 .agg(F.count(F.lit(1)).alias("n")))
     per_app = (per_user.groupBy(F.window(F.window_time("w"), "1 hour").alias("w"), "appKey")
@@ -87,9 +89,12 @@ def hourly_users(feed: DataFrame) -> DataFrame:
     return per_app.select(F.col("w.start").alias("hour"), "appKey", "events", "uv")
 
 
-def approx_hourly_users(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Events and estimated distinct users per app and hour, one fixed-size sketch per group."""
-    marked = feed.withWatermark("received_at", "0 seconds")
+def approx_hourly_users(feed: DataFrame, rsd: float = 0.01, lateness: str = "0 seconds") -> DataFrame:
+    """Events and estimated distinct users per app and hour, one fixed-size sketch per group.
+
+    Hours are final as in :func:`hourly_users`.
+    """
+    marked = feed.withWatermark("received_at", lateness)
     return (marked.groupBy(F.window("received_at", "1 hour").alias("w"), "appKey")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.approx_count_distinct("userId", rsd).cast("double").alias("uv_estimate"))
