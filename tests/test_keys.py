@@ -85,3 +85,11 @@ def test_rowkey_range_orders_unsigned_bytes(spark):
     rows = wide_rows(spark, [(k, {}) for k in keys])
     got = {bytes(r.rowkey) for r in scan.rowkey_range(rows, b"0a", b"0a|\xff").collect()}
     assert got == {b"0a", b"0a|1"}
+
+
+def test_rebuilt_keys_equal_the_originals(spark, data_dir):
+    from widelog.plans import batch
+    keys = batch.salted_rowkey(spark, f"{data_dir}/sf0.01")
+    assert keys.count() > 0
+    assert keys.where(F.col("rowkey") != F.col("rebuilt")).count() == 0
+    assert keys.where((F.col("bucket") < 0) | (F.col("bucket") > 255)).count() == 0

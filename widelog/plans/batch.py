@@ -118,6 +118,21 @@ def scan_salted_range(spark: SparkSession, tables_dir: str, start: str = DEFAULT
     return scan.salted_range_keys(_rows(spark, tables_dir, stored_path), start, stop)
 
 
+def salted_rowkey(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild every valid key from its salt bucket and rest: ``rowkey, bucket, rebuilt``.
+
+    ``bucket`` is the salt read as a hex number; ``rebuilt`` is the key built back from the
+    bucket and the rest, which must equal ``rowkey``.
+    """
+    from widelog.functions import keys as K
+    rows = _rows(spark, tables_dir).where(K.valid_key("rowkey"))
+    bucket = F.conv(K.key_salt("rowkey"), 16, 10).cast("int")
+    rest = F.make_valid_utf8(K.key_rest("rowkey").cast("string"))
+    return rows.select(F.make_valid_utf8(F.col("rowkey").cast("string")).alias("rowkey"),
+                       bucket.alias("bucket"),
+                       F.make_valid_utf8(K.salted_rowkey(bucket, rest).cast("string")).alias("rebuilt"))
+
+
 def salted_split_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Salted start and stop keys of every window, one pair per bucket."""
     return scan.salted_split_bounds(read_scan_windows(spark, table_path(tables_dir, "scan_windows")))

@@ -213,3 +213,8 @@ FROM login_feed"""
 FEED_DISTINCT_USERS = """SELECT appKey, ccode, scene, COUNT(DISTINCT userId) AS uv FROM login_feed GROUP BY ALL"""
 
 IN_RANGE_RECORDS = f"""WITH {IN_RANGE} SELECT appKey, ccode, scene, "type", userId, "time" FROM kept"""
+
+REBUILT_SALTED_KEYS = f"""WITH keys AS (SELECT {_text('rowkey')} AS rowkey FROM log_rows)
+SELECT rowkey, CAST(('0x' || substr(rowkey, 1, 2))::INTEGER AS INTEGER) AS bucket,
+       printf('%02x', ('0x' || substr(rowkey, 1, 2))::INTEGER) || '|' || substr(rowkey, 4) AS rebuilt
+FROM keys WHERE {_VALID}"""

@@ -46,6 +46,17 @@ def run_stream_sql_append(spark: SparkSession, tables_dir: str,
     return spark.read.schema(result.schema).parquet(f"{work}/out")
 
 
+def run_stream_sink_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed's log records as text lines into a run-stamped folder; return the lines."""
+    from widelog.sinks.text import write_text_stream
+    work = fresh_dir(spark, "stream_sink_text")
+    records = select_fields(stream_login_feed(spark, tables_dir), RECORD)
+    write_text_stream(records, f"{work}/text", f"{work}/checkpoint",
+                      trigger={"availableNow": True}).awaitTermination()
+    return spark.read.option("recursiveFileLookup", "true").text(f"{work}/text").select(
+        F.col("value").alias("line"))
+
+
 # -- de-duplication ------------------------------------------------------------------------
 
 def dedupe_stream(feed: DataFrame, within: str = "1 hour") -> DataFrame:
