@@ -27,14 +27,19 @@ def bytes_lit(value: str | bytes) -> Column:
     return F.lit(bytearray(raw))
 
 
+def _is_hex_digit(byte: Column) -> Column:
+    return (((byte >= bytes_lit("0")) & (byte <= bytes_lit("9")))
+            | ((byte >= bytes_lit("a")) & (byte <= bytes_lit("f"))))
+
+
 def valid_key(rowkey: Column | str = "rowkey") -> Column:
     """True when bytes 1-2 are lower-case hex digits and byte 3 is ``|``.
 
-    Only the first three bytes are looked at, so invalid UTF-8 later in the key is harmless;
-    a non-ASCII byte in the first three can never decode to ``[0-9a-f|]``.
+    Compares the first three bytes directly (no decoding), so any bytes may follow.
     """
-    head = F.substring(_col(rowkey), 1, 3).cast("string")
-    return F.coalesce(head.rlike("^[0-9a-f]{2}[|]$"), F.lit(False))
+    key = _col(rowkey)
+    return F.coalesce(_is_hex_digit(F.substring(key, 1, 1)) & _is_hex_digit(F.substring(key, 2, 1))
+                      & (F.substring(key, 3, 1) == bytes_lit("|")), F.lit(False))
 
 
 def key_salt(rowkey: Column | str = "rowkey") -> Column:

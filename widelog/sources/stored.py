@@ -40,8 +40,11 @@ def stored_form(rows: DataFrame) -> DataFrame:
 
 
 def _write(stored: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
-    laid_out = (stored.repartitionByRange("kind", "key_day", "key_rest")
-                .sortWithinPartitions("kind", "key_day", "key_rest"))
+    # Quarantined rows have no day or rest, so they are ordered by their whole key; otherwise
+    # they would all be one range-partitioning key and land in a single task.
+    order = F.coalesce(F.col("key_rest"), F.col("rowkey"))
+    laid_out = (stored.repartitionByRange("kind", "key_day", order)
+                .sortWithinPartitions("kind", "key_day", order))
     writer = laid_out.write.mode(mode).partitionBy("kind", "key_day")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -52,8 +55,9 @@ def build_log_table(rows: DataFrame, path: str) -> None:
     """Write wide rows into the stored layout at ``path``, replacing any earlier build.
 
     Rows with malformed keys go, unchanged, to the ``kind=quarantine`` part.  The range
-    shuffle spreads each day over as many tasks as its size needs (adaptive execution sizes
-    them), so one heavy day never lands on a single writer.
+    shuffle spreads each day over as many tasks as its size needs, so one heavy day or hour
+    never lands on a single writer; its sampling pass costs one extra read of the input,
+    which buys files that each cover one contiguous stretch of keys.
     """
     _write(stored_form(rows), path, "overwrite")
 

@@ -32,6 +32,10 @@ def read_scan_windows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.SCAN_WINDOWS).parquet(path)
 
 
+#: Files per micro-batch of a file stream, so a large backlog is worked off in bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files: int | None):
     reader = (spark.readStream.schema(schema)
               .option("pathGlobFilter", f"{name}.parquet"))
@@ -41,7 +45,7 @@ def _stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files:
 
 
 def stream_log_rows(spark: SparkSession, folder: str, name: str = "log_rows",
-                    max_files: int | None = None) -> DataFrame:
+                    max_files: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Files of wide rows appearing in ``folder`` as a stream; each file is read once.
 
     A file stream needs a folder, so ``name`` selects the table's files by name
@@ -51,6 +55,6 @@ def stream_log_rows(spark: SparkSession, folder: str, name: str = "log_rows",
 
 
 def stream_login_feed(spark: SparkSession, folder: str, name: str = "login_feed",
-                      max_files: int | None = None) -> DataFrame:
+                      max_files: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Files of landed log records appearing in ``folder`` as a stream, in arrival order."""
     return _stream(spark, folder, name, schemas.LOGIN_FEED, max_files)
