@@ -51,3 +51,20 @@ def test_event_time_parsing(spark):
     assert got == cases
     assert str(df.select(parse_event_time("t")).schema[0].dataType) == "TimestampNTZType()"
     assert df.select(F.lit(1)).count() == len(cases)
+
+
+def test_arrival_text_and_ingest_keys_ignore_session_zone(spark):
+    from widelog import schemas
+    from widelog.operators.feed import feed_event_time_text, feed_to_wide_rows
+    instant = datetime(2025, 3, 3, 23, 30, 5, 120999)
+    feed = spark.createDataFrame([("a", None, "1", "t", "u", "x", instant)], schemas.LOGIN_FEED)
+    before_text = feed_event_time_text(feed).first().text
+    before_key = bytes(feed_to_wide_rows(feed).first().rowkey)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert feed_event_time_text(feed).first().text == before_text == "2025-03-03T23:30:05.120"
+        assert bytes(feed_to_wide_rows(feed).first().rowkey) == before_key
+        assert before_key[3:16] == b"250303233005|"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
