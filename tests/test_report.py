@@ -101,3 +101,14 @@ def test_approx_within_five_percent(spark):
     assert approx["z"] == 0
     for app, n in exact.items():
         assert abs(approx[app] - n) <= 0.05 * n
+
+
+def test_per_window_in_chunks_equals_one_broadcast(spark, monkeypatch):
+    rows = _rows(spark)
+    windows = spark.createDataFrame(
+        [(i, f"2503{10 + i % 2}", f"2503{11 + i % 3}{i % 10}", "w") for i in range(12)],
+        "window_id long, start_row string, stop_row string, label string")
+    whole = {tuple(r) for r in report.uv_report_per_window(rows, windows).collect()}
+    monkeypatch.setattr(report, "MAX_BROADCAST_WINDOWS", 5)
+    assert {tuple(r) for r in report.uv_report_per_window(rows, windows).collect()} == whole
+    assert len(report._window_chunks(windows)) > 1

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from widelog import schemas
 from widelog.functions import keys as K
-from widelog.functions.times import ntz_from_digits, parse_event_time
+from widelog.functions.times import parse_event_time
 from widelog.operators.decode import decode_log
 from widelog.operators.scan import check_bounds, salted_range, salted_range_condition
 
 REPORT_KEYS = ("appKey", "ccode", "scene")
 
-#: Most windows broadcast to every task in :func:`uv_report_per_window`; beyond it the
-#: windows are joined by day instead.
+#: Most windows broadcast to every task at once in :func:`uv_report_per_window`; more
+#: windows are split into chunks of at most this many.
 MAX_BROADCAST_WINDOWS = 10_000
 
 
@@ -133,34 +133,40 @@ def _ntz_literal(value: datetime | str):
 def uv_report_per_window(rows: DataFrame, windows: DataFrame) -> DataFrame:
     """The report once per key range of ``windows``, in one job; windows may overlap.
 
-    The window table is small and fixed, so with a checked count it is broadcast and each
-    kept row is matched against every window's bounds.  Above the bound, windows are
-    expanded to the days they cover and joined to rows on the key's day, then filtered by
-    the exact bounds.  Empty or reversed windows give no rows.
+    Each kept row is matched against the bounds of every window, with the windows broadcast.
+    The window table is small and fixed, but its size is checked: above
+    :data:`MAX_BROADCAST_WINDOWS` the windows are split into hash chunks, each checked to
+    be within the bound, broadcast in turn and the matches unioned.  Rows are decoded before
+    the join, so only the fields a report needs fan out.  Empty or reversed windows give no
+    rows.
     """
     usable = windows.where(F.col("start_row") < F.col("stop_row")).select(
-        "window_id", F.col("start_row").cast("binary").alias("lo"), F.col("stop_row").cast("binary").alias("hi"))
-    # Decode before the join, so only the few text fields a report needs fan out to the
-    # windows a row falls in, not the whole cell map.
+        "window_id", F.col("start_row").cast("binary").alias("lo"),
+        F.col("stop_row").cast("binary").alias("hi"))
     keyed = decode_log(rows.where(K.valid_key("rowkey")),
                        {k: v for k, v in schemas.LOG_CELLS.items() if k in (*REPORT_KEYS, "userId")},
-                       keep=[K.key_rest("rowkey").alias("key_rest"), "rowkey"])
+                       keep=[K.key_rest("rowkey").alias("key_rest")])
     in_window = (F.col("key_rest") >= F.col("lo")) & (F.col("key_rest") < F.col("hi"))
-    if usable.count() <= MAX_BROADCAST_WINDOWS:
-        joined = keyed.join(F.broadcast(usable), in_window, "inner")
-    else:
-        by_day = usable.select("*", F.explode(F.sequence(
-            _day_of(F.col("lo"), "2000-01-01"), _day_of(F.col("hi"), "2099-12-31"))).alias("day"))
-        days = keyed.withColumn("day", K.key_day_date("rowkey"))
-        joined = days.join(by_day, "day", "inner").where(in_window)
+    joined = None
+    for chunk in _window_chunks(usable):
+        part = keyed.join(F.broadcast(chunk), in_window, "inner")
+        joined = part if joined is None else joined.unionByName(part)
     return distinct_users(joined, ("window_id", *REPORT_KEYS)).select(
         "window_id", *REPORT_KEYS, "uv")
 
 
-def _day_of(bound, default: str):
-    day = ntz_from_digits(F.concat(F.lit("20"), F.substring(bound.cast("string"), 1, 6)),
-                          "yyyyMMdd").cast("date")
-    return F.coalesce(day, F.lit(default).cast("date"))
+def _window_chunks(windows: DataFrame) -> list[DataFrame]:
+    """Split ``windows`` into parts of at most :data:`MAX_BROADCAST_WINDOWS` rows each."""
+    total = windows.count()
+    if total <= MAX_BROADCAST_WINDOWS:
+        return [windows]
+    chunks = -(-2 * total // MAX_BROADCAST_WINDOWS)
+    while True:
+        tagged = windows.withColumn("_chunk", F.pmod(F.xxhash64("window_id"), F.lit(chunks)))
+        largest = tagged.groupBy("_chunk").count().agg(F.max("count")).first()[0]
+        if largest <= MAX_BROADCAST_WINDOWS:
+            return [tagged.where(F.col("_chunk") == c).drop("_chunk") for c in range(chunks)]
+        chunks *= 2
 
 
 def uv_report_current(rows: DataFrame, puts: DataFrame, start: str, stop: str) -> DataFrame:
