@@ -48,13 +48,18 @@ def run_stream_sql_append(spark: SparkSession, tables_dir: str,
 
 def run_stream_sink_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the feed's log records as text lines into a run-stamped folder; return the lines."""
-    from widelog.sinks.text import write_text_stream
+    from datetime import datetime
+
+    from widelog.sinks.text import run_folder, write_text_stream
     work = fresh_dir(spark, "stream_sink_text")
+    run_time = datetime.now()
     records = select_fields(stream_login_feed(spark, tables_dir), RECORD)
-    write_text_stream(records, f"{work}/text", f"{work}/checkpoint",
-                      trigger={"availableNow": True}).awaitTermination()
-    return spark.read.option("recursiveFileLookup", "true").text(f"{work}/text").select(
-        F.col("value").alias("line"))
+    query = write_text_stream(records, f"{work}/text", f"{work}/checkpoint", run_time,
+                              trigger={"availableNow": True})
+    query.awaitTermination()
+    # Reading the run folder itself goes through the sink's commit log: only committed
+    # files are seen.
+    return spark.read.text(run_folder(f"{work}/text", run_time)).select(F.col("value").alias("line"))
 
 
 # -- de-duplication ------------------------------------------------------------------------
