@@ -42,10 +42,12 @@ def parse_event_time(text: Column | str) -> Column:
 
     n = F.length(t)
     seconds = F.when(n >= 19, F.substring(t, 18, 2)).otherwise(F.lit("00"))
+    # make_timestamp reads second 60 as the next minute; as text it is not a valid time.
+    real_second = seconds.cast("int") < 60
     millis = F.when(n == 23, F.substring(t, 21, 3)).otherwise(F.lit("000"))
     fields = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
                                       F.concat(seconds, F.lit("."), millis).cast("decimal(16,6)"))
-    return (F.when(t.rlike(_SHAPE), fields)
+    return (F.when(t.rlike(_SHAPE), F.when(real_second, fields))
              .when(t.rlike(_EPOCH_MS), epoch_millis_to_ntz(t.cast("long"))))
 
 
@@ -63,6 +65,7 @@ def ntz_from_digits(digits: Column, layout: str) -> Column:
 
     hour = part(9, 2) if width >= 10 else F.lit(0)
     minute = part(11, 2) if width >= 14 else F.lit(0)
-    second = part(13, 2).cast("decimal(16,6)") if width >= 14 else F.lit(0).cast("decimal(16,6)")
-    return F.when(d.rlike(rf"^\d{{{width}}}$"),
-                  F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), hour, minute, second))
+    second = part(13, 2) if width >= 14 else F.lit(0)
+    made = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), hour, minute,
+                                    second.cast("decimal(16,6)"))
+    return F.when(d.rlike(rf"^\d{{{width}}}$"), F.when(second < 60, made))
