@@ -28,6 +28,23 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/widelog/{name}/{uuid.uuid4().hex}"
 
 
+#: Settings for large clusters (tens of TB per job).  Shuffles start wide and adaptive
+#: execution coalesces them to about 256 MB per task, splits skewed partitions and rewrites
+#: joins at run time; scans split files into 256 MB tasks.  RocksDB keeps streaming state
+#: off the JVM heap.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def local_session(app: str = "widelog", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session configured the way the jobs expect (UTC, adaptive execution, no UI)."""
     return (
