@@ -51,10 +51,10 @@ def feed_to_wide_rows(feed: DataFrame, deduplicate: bool = True) -> DataFrame:
     when = F.date_format(utc_wall_time("received_at"), "yyMMddHHmmss")
     rowkey = F.concat(F.substring(digest, 1, 2), F.lit("|"), when, F.lit("|"),
                       F.substring(digest, 3, 24)).cast("binary")
-    entries = F.array(*[
-        F.when(F.col(field).isNotNull(),
-               F.struct(F.lit(cell).alias("key"), F.encode(F.col(field), "UTF-8").alias("value")))
+    empty = F.create_map().cast("map<string,binary>")
+    cells = F.map_concat(*[
+        F.when(F.col(field).isNotNull(), F.create_map(F.lit(cell), F.encode(F.col(field), "UTF-8")))
+        .otherwise(empty)
         for field, cell in schemas.LOG_CELLS.items()
     ])
-    cells = F.map_from_entries(F.filter(entries, lambda e: e.isNotNull()))
     return distinct.select(rowkey.alias("rowkey"), cells.alias("cells"))

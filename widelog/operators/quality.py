@@ -60,9 +60,11 @@ def log_record_validation(rows: DataFrame) -> DataFrame:
         ("bad_time", F.col("time").isNotNull() & event_time.isNull()),
         ("missing_time", F.col("time").isNull()),
     ]
-    problems = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
-                        lambda p: p.isNotNull())
-    return raw.select(utf8_text(F.col("rowkey")).alias("rowkey"), F.explode(problems).alias("problem"))
+    # Explode every candidate and drop the misses afterwards: a lambda filter on the array
+    # would take the whole step out of generated code.
+    candidates = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
+    return (raw.select(utf8_text(F.col("rowkey")).alias("rowkey"), F.explode(candidates).alias("problem"))
+            .where(F.col("problem").isNotNull()))
 
 
 def cell_qualifier_profile(rows: DataFrame) -> DataFrame:
