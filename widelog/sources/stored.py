@@ -90,12 +90,13 @@ def merge_rows(rows: DataFrame, puts: DataFrame) -> DataFrame:
     empty bytes are a value, not a delete.  Families stay apart and names are exact.
     """
     new = cells_to_rows(puts).withColumnRenamed("cells", "new")
-    empty = F.create_map().cast("map<string,binary>")
     joined = rows.select("rowkey", F.col("cells").alias("old")).join(new, "rowkey", "full_outer")
-    new_cells = F.coalesce(F.col("new"), empty)
-    kept_old = F.map_filter(F.coalesce(F.col("old"), empty),
-                            lambda k, v: ~F.array_contains(F.map_keys(new_cells), k))
-    return joined.select("rowkey", F.map_concat(kept_old, new_cells).alias("cells"))
+    old, put = F.col("old"), F.col("new")
+    # Only rows with both current cells and puts need the (interpreted) key filter.
+    kept_old = F.map_filter(old, lambda k, v: ~F.array_contains(F.map_keys(put), k))
+    cells = (F.when(put.isNull(), old).when(old.isNull(), put)
+             .otherwise(F.map_concat(kept_old, put)))
+    return joined.select("rowkey", cells.alias("cells"))
 
 
 def merge_cell_puts(spark: SparkSession, puts: DataFrame, path: str) -> None:
