@@ -96,3 +96,17 @@ def test_text_stream_sink_appends_once_per_row(spark, scratch):
     _feed_file(spark, folder, [("b", "c,1", "", "t", None, "y", datetime(2025, 3, 3))])
     assert run() == ["a,null,s,t,u,x", "a,null,s,t,u,x", "b,c,1,,t,null,y"]
     assert run() == ["a,null,s,t,u,x", "a,null,s,t,u,x", "b,c,1,,t,null,y"]
+
+
+def test_batch_text_writer_replaces_a_replayed_batch(spark, scratch):
+    from widelog.streaming.poll import write_batch_text
+    batch = spark.createDataFrame([("a", None, "1", "t", "u", "x"), ("b", "c,2", "", "t", "", None)],
+                                  schemas.LOG_RECORD)
+    write = write_batch_text(f"{scratch}/text", f"{scratch}/records")
+    write(batch, 0)
+    write(batch, 1)
+    write(batch, 1)  # a batch replayed after a failure
+    lines = sorted(r.value for r in spark.read.option("recursiveFileLookup", "true").text(f"{scratch}/text").collect())
+    assert lines == sorted(["a,null,1,t,u,x", "b,c,2,,t,,null"] * 2)
+    records = spark.read.schema(schemas.LOG_RECORD).option("recursiveFileLookup", "true").parquet(f"{scratch}/records")
+    assert records.count() == 4
