@@ -77,3 +77,15 @@ def test_range_jobs_read_the_stored_layout_alike(spark, data_dir, scratch):
                 batch.salt_bucket_counts, batch.scan_salted_range):
         raw = {tuple(r) for r in job(spark, tables).collect()}
         assert {tuple(r) for r in job(spark, tables, stored_path=f"{scratch}/stored").collect()} == raw
+
+
+def test_report_after_merging_puts_into_the_stored_table(spark, data_dir, scratch):
+    from widelog.plans import batch
+    tables = f"{data_dir}/sf0.01"
+    path = f"{scratch}/stored"
+    batch.build_log_table(spark, tables, path=path)
+    batch.apply_cell_puts(spark, tables, path=path)
+    for start, stop in [("250310000000", "250317000000"), ("250329", "250331")]:
+        from_store = {tuple(r) for r in batch.batch_uv_report(spark, tables, start, stop, stored_path=path).collect()}
+        current = {tuple(r) for r in batch.uv_report_current(spark, tables, start, stop).collect()}
+        assert from_store == current
