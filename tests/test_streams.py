@@ -110,3 +110,30 @@ def test_batch_text_writer_replaces_a_replayed_batch(spark, scratch):
     assert lines == sorted(["a,null,1,t,u,x", "b,c,2,,t,,null"] * 2)
     records = spark.read.schema(schemas.LOG_RECORD).option("recursiveFileLookup", "true").parquet(f"{scratch}/records")
     assert records.count() == 4
+
+
+def test_snapshot_polls_repeat_every_row_and_see_new_files(spark, scratch):
+    from widelog.streaming.poll import SNAPSHOT_SCHEMA, poll_snapshots
+    table, out, chk = f"{scratch}/table", f"{scratch}/out", f"{scratch}/chk"
+    wide_rows(spark, [log_row(f"0{i}|250310000000|{i}", "a", "c", "s", f"u{i}") for i in range(3)]) \
+        .coalesce(1).write.parquet(table)
+    poll_snapshots(spark, table, "250310", "250311", out, chk, polls=1, interval="100 milliseconds")
+    wide_rows(spark, [log_row(f"1{i}|250310000000|{i}", "a", "c", "s", "u") for i in range(2)]) \
+        .coalesce(1).write.mode("append").parquet(table)
+    poll_snapshots(spark, table, "250310", "250311", out, chk, polls=1, interval="100 milliseconds")
+    sizes = sorted(r["count"] for r in spark.read.schema(SNAPSHOT_SCHEMA).parquet(out).groupBy("poll").count().collect())
+    assert sizes == [3, 5]
+
+
+def test_synthetic_batches_differ_and_stop_ends_the_query(spark, scratch):
+    logs = synthetic_logs(spark, rows_per_batch=5)
+    query = (logs.writeStream.format("memory").queryName("synthetic_logs_test")
+             .trigger(processingTime="100 milliseconds").start())
+    try:
+        while query.lastProgress is None or query.lastProgress["batchId"] < 1:
+            query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    assert not query.isActive
+    rows = spark.sql("SELECT * FROM synthetic_logs_test").collect()
+    assert len(rows) >= 10 and len({r.userId for r in rows}) == len(rows)

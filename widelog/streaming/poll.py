@@ -67,26 +67,30 @@ def run_stream_poll_range_text(spark: SparkSession, tables_dir: str, start: str
 
 
 def poll_snapshots(spark: SparkSession, path: str, start: str, stop: str, out: str,
-                   checkpoint: str, polls: int = 2, rows_per_second: int = 1):
-    """Every poll re-reads the whole range of the table at ``path`` and writes all of it again.
+                   checkpoint: str, polls: int = 2, interval: str = "1 second") -> None:
+    """Poll ``polls`` times: each poll re-reads the whole range of the table at ``path``.
 
-    A ``rate`` stream supplies the ticks; each tick's ``foreachBatch`` reads the table anew,
-    so files added between polls are seen.  Poll ``n`` goes to ``<out>/poll=<n>``.
+    A ``rate-micro-batch`` stream supplies one tick per micro-batch; each tick's
+    ``foreachBatch`` reads the table anew, so files added between polls are seen, and writes
+    every decoded in-range row to ``<out>/poll=<batch id>``.  Restarting with the same
+    checkpoint continues the numbering.
     """
     check_bounds(start, stop)
+    done: list[int] = []
 
     def snapshot(ticks: DataFrame, batch_id: int) -> None:
-        if batch_id >= polls or ticks.isEmpty():
+        if len(done) >= polls:
             return
         current = poll_range(read_log_rows(spark, path), start, stop)
         current.write.mode("overwrite").parquet(f"{out}/poll={batch_id}")
+        done.append(batch_id)
 
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     query = (ticks.writeStream.foreachBatch(snapshot)
-             .option("checkpointLocation", checkpoint).trigger(processingTime="1 second").start())
+             .option("checkpointLocation", checkpoint).trigger(processingTime=interval).start())
     try:
-        while query.lastProgress is None or query.lastProgress["batchId"] < polls - 1:
-            query.awaitTermination(1)
+        while len(done) < polls:
+            query.awaitTermination(0.2)
             if query.exception():
                 raise query.exception()
     finally:
