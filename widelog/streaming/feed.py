@@ -24,6 +24,8 @@ from widelog.streaming.runs import drain, end_input, feed_with_end_marker, open_
 
 RECORD = schemas.LOG_FIELDS
 
+LOCAL_SESSION_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 
 # -- select * over a stream ----------------------------------------------------------------
 
@@ -73,6 +75,9 @@ def dedupe_stream(feed: DataFrame, within: str = "1 hour") -> DataFrame:
     the first arrival whatever order the copies are processed in, and the state for a record
     is dropped once its session closes.  Emitted rows are never retracted.
     """
+    # Merge each record's copies inside every input partition before the shuffle, so a record
+    # redelivered very many times is collapsed map-side instead of in one task.
+    feed.sparkSession.conf.set(LOCAL_SESSION_MERGE, "true")
     sessions = (feed.withWatermark("received_at", within)
                 .groupBy(*RECORD, F.session_window("received_at", within).alias("s"))
                 .agg(F.min("received_at").alias("received_at")))
