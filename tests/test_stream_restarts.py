@@ -34,7 +34,7 @@ def _write(spark, folder, rows):
     spark.createDataFrame(rows, schemas.LOGIN_FEED).coalesce(1).write.mode("append").parquet(folder)
 
 
-def _windowed(spark, scratch, build, steps):
+def _windowed(spark, scratch, build):
     folder, control, out, chk = (f"{scratch}/{p}" for p in ("feed", "control", "out", "chk"))
     open_control(spark, control)
 
@@ -46,14 +46,13 @@ def _windowed(spark, scratch, build, steps):
     once()
     _write(spark, folder, SECOND)
     once()
-    for _ in range(1 + steps):
-        end_input(spark, control)
-        once()
+    end_input(spark, control)
+    once()
     return out
 
 
 def test_dedupe_stream_across_restart_keeps_first_arrival(spark, scratch):
-    out = _windowed(spark, scratch, jobs.dedupe_stream, 1)
+    out = _windowed(spark, scratch, jobs.dedupe_stream)
     got = Counter(tuple(r) for r in spark.read.schema(schemas.LOGIN_FEED).parquet(out).collect())
     both = spark.createDataFrame(FIRST + SECOND, schemas.LOGIN_FEED)
     want = Counter(tuple(r) for r in dedupe_feed(both).collect())
@@ -61,7 +60,7 @@ def test_dedupe_stream_across_restart_keeps_first_arrival(spark, scratch):
 
 
 def test_hourly_stream_across_restart_emits_each_hour_once(spark, scratch):
-    out = _windowed(spark, scratch, jobs.hourly_users, 2)
+    out = _windowed(spark, scratch, jobs.hourly_users)
     got = Counter(tuple(r) for r in spark.read.schema(jobs.HOURLY_SCHEMA).parquet(out).collect())
     both = spark.createDataFrame(FIRST + SECOND, schemas.LOGIN_FEED)
     want = Counter(tuple(r) for r in both.groupBy(F.date_trunc("hour", "received_at").alias("hour"), "appKey")
@@ -70,16 +69,19 @@ def test_hourly_stream_across_restart_emits_each_hour_once(spark, scratch):
 
 
 def test_ingest_stream_across_restart_writes_each_row_once(spark, scratch):
-    folder, out, chk = f"{scratch}/feed", f"{scratch}/stored", f"{scratch}/chk"
+    folder, control, out, chk = (f"{scratch}/{p}" for p in ("feed", "control", "stored", "chk"))
+    open_control(spark, control)
 
     def once():
-        rows = jobs.ingest_stream(stream_login_feed(spark, folder, name="*"))
+        marked = feed_with_end_marker(spark, stream_login_feed(spark, folder, name="*"), control)
+        rows = jobs.ingest_stream(marked)
         drain(rows.writeStream.format("parquet").outputMode("append").partitionBy("kind", "key_day"), chk, out)
 
     _write(spark, folder, FIRST)
     once()
     _write(spark, folder, SECOND)
     once()
+    end_input(spark, control)
     once()
     got = spark.read.schema(STORED_SCHEMA).parquet(out).select("rowkey", "cells").collect()
     both = spark.createDataFrame(FIRST + SECOND, schemas.LOGIN_FEED)

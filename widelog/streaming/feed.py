@@ -87,7 +87,7 @@ def dedupe_stream(feed: DataFrame, within: str = "1 hour") -> DataFrame:
 def run_stream_dedupe_login_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the feed through :func:`dedupe_stream`, then end the input; return the rows kept."""
     return _run_windowed(spark, tables_dir, "stream_dedupe_login_feed", dedupe_stream,
-                         schemas.LOGIN_FEED, 1)
+                         schemas.LOGIN_FEED)
 
 
 # -- hourly distinct users -----------------------------------------------------------------
@@ -122,8 +122,7 @@ def approx_hourly_users(feed: DataFrame, rsd: float = 0.01, lateness: str = "0 s
             .select(F.col("w.start").alias("hour"), "appKey", "events", "uv_estimate"))
 
 
-def _run_windowed(spark: SparkSession, tables_dir: str, name: str, build, out_schema,
-                  steps: int) -> DataFrame:
+def _run_windowed(spark: SparkSession, tables_dir: str, name: str, build, out_schema) -> DataFrame:
     work = fresh_dir(spark, name)
     control = f"{work}/control"
     open_control(spark, control)
@@ -134,14 +133,10 @@ def _run_windowed(spark: SparkSession, tables_dir: str, name: str, build, out_sc
               f"{work}/checkpoint", f"{work}/out")
 
     # The feed replayed here is complete, so its end marker is written up front and read in
-    # the same batch as the data.  Windows are evicted with the watermark of the previous
-    # batch, and each chained aggregation passes closed windows on one batch later, so one
-    # further marker batch follows per aggregation step.
+    # the same batch as the data.  The watermark then passes every window, and the batch
+    # Spark runs next (with no new data) emits all of them.
     end_input(spark, control)
     once()
-    for _ in range(steps):
-        end_input(spark, control)
-        once()
     return spark.read.schema(out_schema).parquet(f"{work}/out")
 
 
@@ -151,13 +146,13 @@ APPROX_HOURLY_SCHEMA = "hour TIMESTAMP, appKey STRING, events BIGINT, uv_estimat
 
 def run_stream_uv_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the feed through :func:`hourly_users`, then end the input; return every hour."""
-    return _run_windowed(spark, tables_dir, "stream_uv_hourly", hourly_users, HOURLY_SCHEMA, 2)
+    return _run_windowed(spark, tables_dir, "stream_uv_hourly", hourly_users, HOURLY_SCHEMA)
 
 
 def run_stream_approx_uv_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the feed through :func:`approx_hourly_users`, then end the input."""
     return _run_windowed(spark, tables_dir, "stream_approx_uv_hourly", approx_hourly_users,
-                         APPROX_HOURLY_SCHEMA, 1)
+                         APPROX_HOURLY_SCHEMA)
 
 
 # -- late arrivals -------------------------------------------------------------------------
@@ -186,25 +181,39 @@ def run_stream_late_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- ingest into the stored table ----------------------------------------------------------
 
-def ingest_stream(feed: DataFrame) -> DataFrame:
+def ingest_stream(feed: DataFrame, lateness: str = "10 minutes") -> DataFrame:
     """Landed records as stored wide rows; exact repeats (all seven columns) written once.
 
-    Exact repeats share their arrival time, so the de-duplication state for a record is
-    released once the watermark passes that arrival.
+    Exact repeats share their arrival time, so grouping by all seven columns with a watermark
+    on ``received_at`` finds them with bounded state.  Being an aggregation, it collapses
+    repeats map-side before the shuffle, however many copies one record has.  A row is
+    written once the watermark (``lateness`` behind the latest arrival) passes its arrival.
     """
-    distinct = (feed.withWatermark("received_at", "10 minutes")
-                .dropDuplicates([*RECORD, "received_at"]))
+    distinct = (feed.withWatermark("received_at", lateness)
+                .groupBy(*RECORD, "received_at").count()
+                .select(*RECORD, "received_at"))
     return stored_form(feed_to_wide_rows(distinct, deduplicate=False))
 
 
 def run_stream_ingest_login_feed(spark: SparkSession, tables_dir: str,
                                  path: str | None = None) -> DataFrame:
-    """Append the feed's wide rows to a stored table at ``path`` (new if not given)."""
+    """Append the feed's wide rows to a stored table at ``path`` (new if not given).
+
+    The feed is drained, then ended with an end-of-input marker so the last rows pass the
+    watermark and are written.
+    """
     work = fresh_dir(spark, "stream_ingest_login_feed")
     target = path or f"{work}/stored"
-    rows = ingest_stream(stream_login_feed(spark, tables_dir))
-    drain(rows.writeStream.format("parquet").outputMode("append").partitionBy("kind", "key_day"),
-          f"{work}/checkpoint", target)
+    control = f"{work}/control"
+    open_control(spark, control)
+
+    def once() -> None:
+        marked = feed_with_end_marker(spark, stream_login_feed(spark, tables_dir), control)
+        drain(ingest_stream(marked).writeStream.format("parquet").outputMode("append")
+              .partitionBy("kind", "key_day"), f"{work}/checkpoint", target)
+
+    end_input(spark, control)
+    once()
     return spark.read.schema(STORED_SCHEMA).parquet(target).select("rowkey", "cells")
 
 

@@ -36,7 +36,7 @@ def feed_with_end_marker(spark: SparkSession, feed: DataFrame, control_dir: str)
     Windowed aggregations in append mode emit a window only after the watermark passes its
     end, so the last windows of a finished input would stay open forever.  Writing a marker
     (see :func:`end_input`) moves the watermark past every window, the way a bounded source
-    ends with a final watermark.  The marker column is ``True`` only on marker rows, which
+    ends with a final watermark; the batch Spark runs after the watermark moves emits them.  The marker column is ``True`` only on marker rows, which
     callers drop after the watermark is set.
     """
     control = spark.readStream.schema(MARKED_FEED).parquet(control_dir)
