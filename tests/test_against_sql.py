@@ -1,4 +1,5 @@
-"""Jobs at sf0.01 against the same results stated in DuckDB SQL."""
+"""Jobs against the same results stated in DuckDB SQL, at sf0.01 and on the odd-rows tables
+(NULLs, repeated rows and repeated keys)."""
 
 import datetime as dt
 from collections import Counter
@@ -34,19 +35,25 @@ def _norm(v):
     return v
 
 
-@pytest.fixture(scope="module")
-def duck(data_dir):
+def _duck(folder):
     con = duckdb.connect()
     for t in ["log_rows", "log_cells", "login_feed", "scan_windows"]:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/sf0.01/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="module")
+def duck(data_dir):
+    return _duck(f"{data_dir}/sf0.01")
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_equals_sql(spark, duck, data_dir, name):
+def test_job_equals_sql(spark, data_dir, name, tables):
     job, sql = CASES[name]
-    got = Counter(tuple(_norm(v) for v in r) for r in job(spark, f"{data_dir}/sf0.01").collect())
-    want = Counter(tuple(_norm(v) for v in r) for r in duck.execute(sql).fetchall())
+    folder = f"{data_dir}/{tables}"
+    got = Counter(tuple(_norm(v) for v in r) for r in job(spark, folder).collect())
+    want = Counter(tuple(_norm(v) for v in r) for r in _duck(folder).execute(sql).fetchall())
     assert got == want
 
 
