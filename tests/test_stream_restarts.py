@@ -107,3 +107,25 @@ def test_late_split_across_restart(spark, scratch):
     late = {(r.appKey, r.userId) for r in rows if r.late}
     assert late == {("b", ""), ("b", "u4")}
     assert spark.read.parquet(f"{out}/late=true").count() == 2
+
+
+def test_feed_to_stored_table_to_range_poll(spark, scratch):
+    from widelog.sources.stored import stream_stored_log
+    from widelog.streaming.poll import poll_range
+    folder, control, stored_path = f"{scratch}/feed", f"{scratch}/control", f"{scratch}/stored"
+    open_control(spark, control)
+    _write(spark, folder, FIRST + SECOND)
+    end_input(spark, control)
+    marked = feed_with_end_marker(spark, stream_login_feed(spark, folder, name="*"), control)
+    drain(jobs.ingest_stream(marked).writeStream.format("parquet").outputMode("append")
+          .partitionBy("kind", "key_day"), f"{scratch}/ingest_chk", stored_path)
+
+    def follow():
+        decoded = poll_range(stream_stored_log(spark, stored_path), "250303", "250304")
+        drain(decoded.writeStream.format("parquet"), f"{scratch}/poll_chk", f"{scratch}/out")
+        return Counter(tuple(r) for r in spark.read.schema(schemas.LOG_RECORD).parquet(f"{scratch}/out").collect())
+
+    got = follow()
+    want = Counter(tuple(r[:6]) for r in spark.createDataFrame(FIRST + SECOND, schemas.LOGIN_FEED).distinct().collect())
+    assert got == want
+    assert follow() == want

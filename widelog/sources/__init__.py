@@ -6,6 +6,7 @@ from widelog.sources.stored import (
     merge_cell_puts,
     read_quarantine,
     read_stored_log,
+    stream_stored_log,
 )
 from widelog.sources.tables import (
     read_log_cells,
@@ -20,5 +21,6 @@ from widelog.sources.tables import (
 __all__ = [
     "append_log_rows", "build_log_table", "merge_cell_puts", "read_log_cells", "read_log_rows",
     "read_login_feed", "read_quarantine", "read_scan_windows", "read_stored_log", "stream_log_rows",
+    "stream_stored_log",
     "stream_login_feed", "table_path",
 ]

@@ -83,6 +83,19 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return read_stored(spark, path).where(F.col("kind") == QUARANTINE_KIND).select("rowkey", "cells")
 
 
+def stream_stored_log(spark: SparkSession, path: str, max_files: int | None = 1000) -> DataFrame:
+    """New valid-key rows of the stored table at ``path`` as a stream.
+
+    When the table is written by a streaming ingest, its commit log is read, so only committed
+    files appear, each once.  Columns as :func:`read_stored_log`.
+    """
+    reader = spark.readStream.schema(STORED_SCHEMA)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return (reader.parquet(path).where(F.col("kind") == LOG_KIND)
+            .select("rowkey", "cells", "key_rest", "key_day"))
+
+
 def merge_rows(rows: DataFrame, puts: DataFrame) -> DataFrame:
     """Apply versioned cell writes to wide rows: one row per key of either input.
 
@@ -124,4 +137,4 @@ def merge_cell_puts(spark: SparkSession, puts: DataFrame, path: str) -> None:
 
 
 __all__ = ["append_log_rows", "build_log_table", "merge_cell_puts", "merge_rows", "read_quarantine",
-           "read_stored", "read_stored_log", "stored_form"]
+           "read_stored", "read_stored_log", "stored_form", "stream_stored_log"]
