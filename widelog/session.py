@@ -11,18 +11,28 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs (``spark.checkpoint.dir``).
 
     Jobs cut lineage and keep streaming state there, never in a machine-local folder, so an
-    executor can be lost without losing work.  Raises when the session names no such folder.
+    executor can be lost without losing work.  The session setting is read first, then the
+    SparkContext's checkpoint folder (not available under Spark Connect).  Raises when
+    neither names a folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if not configured and context is not None:
+        configured = context.getCheckpointDir()
     if not configured:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder, for one run of job ``name``."""
     return f"{shared_dir(spark)}/widelog/{name}/{uuid.uuid4().hex}"
