@@ -112,3 +112,22 @@ def test_per_window_in_chunks_equals_one_broadcast(spark, monkeypatch):
     monkeypatch.setattr(report, "MAX_BROADCAST_WINDOWS", 5)
     assert {tuple(r) for r in report.uv_report_per_window(rows, windows).collect()} == whole
     assert len(report._window_chunks(windows)) > 1
+
+
+def test_per_window_handles_undated_rows_and_bounds(spark):
+    # Made-up keys: date-led rests, rests that are not dates, and one that sorts between days.
+    keys = ["01|250310010000|1", "02|250311230000|2", "03|abcdef|3", "04|2503x9|4", "05|250399|5",
+            "06|250312000001|6", "07|2503|7"]
+    rows = wide_rows(spark, [log_row(k, f"app{i % 2}", "c", "s", f"u{i}") for i, k in enumerate(keys)])
+    bounds = [(1, "250310", "250312"), (2, "abc", "abd"), (3, "2503", "2504"), (4, "250311", "250400"),
+              (5, "250312000000", "250312000002"), (6, "", "zzz")]
+    windows = spark.createDataFrame([(w, lo, hi, "w") for w, lo, hi in bounds],
+                                    "window_id long, start_row string, stop_row string, label string")
+    got = {tuple(r) for r in report.uv_report_per_window(rows, windows).collect()}
+    want = {}
+    for i, key in enumerate(keys):
+        rest = key[3:].encode()
+        for w, lo, hi in bounds:
+            if lo.encode() <= rest < hi.encode():
+                want.setdefault((w, f"app{i % 2}", "c", "s"), set()).add(f"u{i}")
+    assert got == {(*k, len(v)) for k, v in want.items()}

@@ -22,8 +22,8 @@ from widelog.operators.scan import check_bounds, salted_range, salted_range_cond
 
 REPORT_KEYS = ("appKey", "ccode", "scene")
 
-#: Most windows broadcast to every task at once in :func:`uv_report_per_window`; more
-#: windows are split into chunks of at most this many.
+#: Most windows handled with broadcast interval tables in :func:`uv_report_per_window`;
+#: more windows are matched row by row in chunks of at most this many.
 MAX_BROADCAST_WINDOWS = 10_000
 
 
@@ -133,12 +133,14 @@ def _ntz_literal(value: datetime | str):
 def uv_report_per_window(rows: DataFrame, windows: DataFrame) -> DataFrame:
     """The report once per key range of ``windows``, in one job; windows may overlap.
 
-    Each kept row is matched against the bounds of every window, with the windows broadcast.
-    The window table is small and fixed, but its size is checked: above
-    :data:`MAX_BROADCAST_WINDOWS` the windows are split into hash chunks, each checked to
-    be within the bound, broadcast in turn and the matches unioned.  Rows are decoded before
-    the join, so only the fields a report needs fan out.  Empty or reversed windows give no
-    rows.
+    Overlapping windows would copy every event once per window it falls in.  Instead, all
+    window bounds together cut the key space into elementary intervals, inside each of which
+    window membership is constant.  Each row is assigned its one interval (no copies), rows
+    are reduced to distinct (interval, group, user) with a map-side aggregate, and only those
+    distinct rows are spread to the windows containing their interval, through a small
+    interval-to-window table.  Both small tables are broadcast after a size check; above the
+    bounds the windows are matched row by row in checked chunks instead.  Empty or reversed
+    windows give no rows.
     """
     usable = windows.where(F.col("start_row") < F.col("stop_row")).select(
         "window_id", F.col("start_row").cast("binary").alias("lo"),
@@ -146,6 +148,19 @@ def uv_report_per_window(rows: DataFrame, windows: DataFrame) -> DataFrame:
     keyed = decode_log(rows.where(K.valid_key("rowkey")),
                        {k: v for k, v in schemas.LOG_CELLS.items() if k in (*REPORT_KEYS, "userId")},
                        keep=[K.key_rest("rowkey").alias("key_rest")])
+    if usable.count() <= MAX_BROADCAST_WINDOWS:
+        points = usable.select(F.explode(F.array("lo", "hi")).alias("b")).distinct()
+        intervals = points.select("b", F.lead("b").over(Window.orderBy("b")).alias("b_next"))
+        membership = (intervals.join(usable, (F.col("lo") <= F.col("b")) & (F.col("b") < F.col("hi")))
+                      .select("b", "window_id"))
+        if membership.count() <= MAX_BROADCAST_WINDOWS * 10:
+            inside = (F.col("key_rest") >= F.col("b")) & (
+                F.col("b_next").isNull() | (F.col("key_rest") < F.col("b_next")))
+            distinct_in_interval = (keyed.join(F.broadcast(intervals), inside, "inner")
+                                    .select("b", *REPORT_KEYS, "userId").distinct())
+            spread = distinct_in_interval.join(F.broadcast(membership), "b", "inner")
+            return distinct_users(spread, ("window_id", *REPORT_KEYS)).select(
+                "window_id", *REPORT_KEYS, "uv")
     in_window = (F.col("key_rest") >= F.col("lo")) & (F.col("key_rest") < F.col("hi"))
     joined = None
     for chunk in _window_chunks(usable):
