@@ -149,6 +149,7 @@ def uv_report_per_window(rows: DataFrame, windows: DataFrame) -> DataFrame:
                        {k: v for k, v in schemas.LOG_CELLS.items() if k in (*REPORT_KEYS, "userId")},
                        keep=[K.key_rest("rowkey").alias("key_rest")])
     if usable.count() <= MAX_BROADCAST_WINDOWS:
+        # At most two points per window, so ordering them all in one task is cheap.
         points = usable.select(F.explode(F.array("lo", "hi")).alias("b")).distinct()
         intervals = points.select("b", F.lead("b").over(Window.orderBy("b")).alias("b_next"))
         membership = (intervals.join(usable, (F.col("lo") <= F.col("b")) & (F.col("b") < F.col("hi")))
