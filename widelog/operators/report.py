@@ -55,8 +55,10 @@ def uv_report_rollup(rows: DataFrame, start: str, stop: str) -> DataFrame:
     ``level`` is 3 for (app, channel, scene) down to 0 for the grand total; columns outside
     a level are NULL, and a NULL inside a level is a real value told apart by ``level``.
     """
-    records = decode_log(salted_range(rows, start, stop))
-    return (records.rollup(*REPORT_KEYS)
+    # The rollup copies its input once per level; reducing events to distinct (group, user)
+    # pairs first (a map-side aggregate) makes that four copies of pairs, not of events.
+    pairs = decode_log(salted_range(rows, start, stop)).select(*REPORT_KEYS, "userId").distinct()
+    return (pairs.rollup(*REPORT_KEYS)
             .agg(F.count_distinct("userId").alias("uv"), F.grouping_id().alias("gid"))
             .select((F.lit(3) - F.bit_count("gid")).cast("int").alias("level"),
                     *REPORT_KEYS, "uv"))
