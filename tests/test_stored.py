@@ -89,3 +89,21 @@ def test_report_after_merging_puts_into_the_stored_table(spark, data_dir, scratc
         from_store = {tuple(r) for r in batch.batch_uv_report(spark, tables, start, stop, stored_path=path).collect()}
         current = {tuple(r) for r in batch.uv_report_current(spark, tables, start, stop).collect()}
         assert from_store == current
+
+
+def test_merge_leaves_untouched_days_alone(spark, scratch):
+    import os
+    rows = wide_rows(spark, [log_row("01|250310010000|1", "a", "c", "s", "u"),
+                             log_row("02|250311010000|2", "b", "c", "s", "v")])
+    stored.build_log_table(rows, scratch)
+
+    def files(day):
+        folder = f"{scratch}/kind=log/key_day={day}"
+        return {(f, os.path.getmtime(f"{folder}/{f}")) for f in os.listdir(folder) if f.endswith(".parquet")}
+
+    before_untouched, before_touched = files("250311"), files("250310")
+    # A made-up cell write touching only 10 March.
+    puts = _cells(spark, [("01|250310010000|1", "ext", "userId", 5, "w")])
+    stored.merge_cell_puts(spark, puts, scratch)
+    assert files("250311") == before_untouched
+    assert files("250310") != before_touched
