@@ -131,3 +131,19 @@ def test_per_window_handles_undated_rows_and_bounds(spark):
             if lo.encode() <= rest < hi.encode():
                 want.setdefault((w, f"app{i % 2}", "c", "s"), set()).add(f"u{i}")
     assert got == {(*k, len(v)) for k, v in want.items()}
+
+
+def test_estimates_on_a_large_group_and_an_empty_user(spark):
+    from widelog import schemas
+    # Made-up rows: 400,000 events of 150,000 distinct users in one group, and a group whose
+    # only user is the empty string.
+    big = spark.range(400_000).select(
+        F.concat(F.lit("0a|250310000000|"), F.col("id").cast("string")).cast("binary").alias("rowkey"),
+        F.create_map(F.lit("ext:appKey"), F.lit("big").cast("binary"),
+                     F.lit("ext:userId"), F.concat(F.lit("user-"), (F.col("id") % 150_000).cast("string")).cast("binary"))
+        .alias("cells"))
+    empty = wide_rows(spark, [log_row("0b|250310000000|e", "e", None, None, "")])
+    rows = big.unionByName(empty.select(*schemas.LOG_ROWS.fieldNames()))
+    got = {r.appKey: r.uv_estimate for r in report.approx_distinct_users(rows, "250310", "250311").collect()}
+    assert abs(got["big"] - 150_000) <= 0.05 * 150_000
+    assert got["e"] == 1

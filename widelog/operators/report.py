@@ -105,14 +105,23 @@ def new_users_per_day(rows: DataFrame) -> DataFrame:
                  F.count_if("is_new").alias("new")))
 
 
-def approx_distinct_users(rows: DataFrame, start: str, stop: str, rsd: float = 0.01) -> DataFrame:
-    """The report with HyperLogLog++ estimates (relative standard deviation ``rsd``).
-
-    Each group carries a fixed-size sketch, so memory does not grow with its users.
+def approx_users(user: str = "userId", lg_k: int = 14):
+    """Estimated distinct non-NULL users: a DataSketches HLL sketch per group (``2**lg_k`` buckets).
+
+    A sketch counts exactly while its group is small and switches to the HyperLogLog
+    estimate (relative standard error about ``1.04 / sqrt(2**lg_k)``, 0.8% at the default)
+    as it grows, so memory stays bounded per group.  Sketches merge map-side and across
+    micro-batches.  Each id is prefixed before sketching because the sketch skips empty
+    strings, while ``''`` is a user here; the prefix keeps distinct ids distinct.
     """
+    marked = F.concat(F.lit("u"), F.col(user))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_k)).cast("double")
+
+
+def approx_distinct_users(rows: DataFrame, start: str, stop: str, lg_k: int = 14) -> DataFrame:
+    """The report with estimated distinct counts (see :func:`approx_users`)."""
     records = decode_log(salted_range(rows, start, stop))
-    return (records.groupBy(*REPORT_KEYS)
-            .agg(F.approx_count_distinct("userId", rsd).cast("double").alias("uv_estimate")))
+    return records.groupBy(*REPORT_KEYS).agg(approx_users("userId", lg_k).alias("uv_estimate"))
 
 
 def uv_report_event_time(rows: DataFrame, start: datetime | str, stop: datetime | str) -> DataFrame:

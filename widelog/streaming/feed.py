@@ -16,6 +16,7 @@ from widelog import schemas
 from widelog.functions.times import parse_event_time, utc_wall_time
 from widelog.operators.decode import select_fields
 from widelog.operators.feed import feed_to_wide_rows
+from widelog.operators.report import approx_users
 from widelog.plans.sql import query
 from widelog.session import fresh_dir
 from widelog.sources.stored import STORED_SCHEMA, stored_form
@@ -110,15 +111,16 @@ def hourly_users(feed: DataFrame, lateness: str = "0 seconds") -> DataFrame:
     return per_app.select(F.col("w.start").alias("hour"), "appKey", "events", "uv")
 
 
-def approx_hourly_users(feed: DataFrame, rsd: float = 0.01, lateness: str = "0 seconds") -> DataFrame:
-    """Events and estimated distinct users per app and hour, one fixed-size sketch per group.
+def approx_hourly_users(feed: DataFrame, lg_k: int = 14, lateness: str = "0 seconds") -> DataFrame:
+    """Events and estimated distinct users per app and hour, one bounded sketch per group.
 
-    Hours are final as in :func:`hourly_users`.
+    Hours are final as in :func:`hourly_users`; estimates as in
+    :func:`widelog.operators.report.approx_users`.
     """
     marked = feed.withWatermark("received_at", lateness)
     return (marked.groupBy(F.window("received_at", "1 hour").alias("w"), "appKey")
             .agg(F.count(F.lit(1)).alias("events"),
-                 F.approx_count_distinct("userId", rsd).cast("double").alias("uv_estimate"))
+                 approx_users("userId", lg_k).alias("uv_estimate"))
             .select(F.col("w.start").alias("hour"), "appKey", "events", "uv_estimate"))
 
 
