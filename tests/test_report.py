@@ -147,3 +147,11 @@ def test_estimates_on_a_large_group_and_an_empty_user(spark):
     got = {r.appKey: r.uv_estimate for r in report.approx_distinct_users(rows, "250310", "250311").collect()}
     assert abs(got["big"] - 150_000) <= 0.05 * 150_000
     assert got["e"] == 1
+
+
+def test_per_window_with_no_usable_windows_is_empty(spark):
+    windows = spark.createDataFrame([(1, "250312", "250312", "empty"), (2, "250313", "250310", "reversed")],
+                                    "window_id long, start_row string, stop_row string, label string")
+    result = report.uv_report_per_window(_rows(spark), windows)
+    assert result.count() == 0
+    assert result.columns == ["window_id", "appKey", "ccode", "scene", "uv"]

@@ -137,3 +137,16 @@ def test_synthetic_batches_differ_and_stop_ends_the_query(spark, scratch):
     assert not query.isActive
     rows = spark.sql("SELECT * FROM synthetic_logs_test").collect()
     assert len(rows) >= 10 and len({r.userId for r in rows}) == len(rows)
+
+
+def test_late_flag_boundaries(spark):
+    from datetime import datetime
+
+    from widelog.streaming.feed import mark_late
+    arrival = datetime(2025, 3, 3, 12, 0, 0)
+    # Made-up records: exactly one hour, one microsecond more, unreadable and epoch-millisecond times.
+    rows = [("a", "u", "2025-03-03T11:00", arrival), ("b", "u", "2025-03-03T10:59:59.999", arrival),
+            ("c", "u", "bad", arrival), ("d", "u", "1741003200000", arrival), ("e", "u", None, arrival)]
+    feed = spark.createDataFrame([(a, None, None, None, u, t, r) for a, u, t, r in rows], schemas.LOGIN_FEED)
+    got = {r.appKey: r.late for r in mark_late(feed).collect()}
+    assert got == {"a": False, "b": True, "c": False, "d": False, "e": False}
