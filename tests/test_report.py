@@ -155,3 +155,17 @@ def test_per_window_with_no_usable_windows_is_empty(spark):
     result = report.uv_report_per_window(_rows(spark), windows)
     assert result.count() == 0
     assert result.columns == ["window_id", "appKey", "ccode", "scene", "uv"]
+
+
+def test_event_time_interval_bounds(spark):
+    from datetime import datetime
+    # Made-up records whose event times sit on and around the interval's edges.
+    times = {"at_start": "2025-03-10T00:00", "before_start": "2025-03-09 23:59:59",
+             "last_ms": "2025-03-16T23:59:59.999", "at_stop": "2025-03-17T00:00", "epoch_ms": "1741564800000",
+             "unreadable": "2025-03-12 12:00", "missing": None}
+    rows = wide_rows(spark, [log_row(f"0{i}|250320000000|{i}", name, "c", "s", "u", time=t)
+                             for i, (name, t) in enumerate(times.items())])
+    got = {r.appKey for r in report.uv_report_event_time(rows, datetime(2025, 3, 10), "2025-03-17 00:00:00").collect()}
+    assert got == {"at_start", "last_ms", "epoch_ms"}
+    with pytest.raises(ValueError):
+        report.uv_report_event_time(rows, "2025-03-17", "2025-03-10")

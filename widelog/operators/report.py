@@ -9,7 +9,7 @@ partial count per group.  No group is ever collected into one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -130,15 +130,19 @@ def uv_report_event_time(rows: DataFrame, start: datetime | str, stop: datetime
     Every row takes part whatever its key; rows whose event time is missing or unreadable
     are left out.  Bounds are zone-less times (``datetime`` or ISO text).
     """
-    lo, hi = _ntz_literal(start), _ntz_literal(stop)
-    records = decode_log(rows).withColumn("event_time", parse_event_time("time"))
-    kept = records.where((F.col("event_time") >= lo) & (F.col("event_time") < hi))
-    return distinct_users(kept)
-
-
-def _ntz_literal(value: datetime | str):
-    text = value.isoformat(sep=" ") if isinstance(value, datetime) else str(value)
-    return F.to_timestamp_ntz(F.lit(text))
+    lo, hi = _as_datetime(start), _as_datetime(stop)
+    if lo >= hi:
+        raise ValueError(f"start {lo} must be before stop {hi}")
+    span = (hi - lo) // timedelta(microseconds=1)
+    # One reference to the parsed time: "0 <= offset < span" written as two comparisons would
+    # make the filter parse every row's time twice.
+    offset = F.timestamp_diff("MICROSECOND", F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz"),
+                              parse_event_time("time"))
+    return distinct_users(decode_log(rows).where(F.floor(offset / F.lit(span)) == 0))
+
+
+def _as_datetime(value: datetime | str) -> datetime:
+    return value if isinstance(value, datetime) else datetime.fromisoformat(str(value))
 
 
 def uv_report_per_window(rows: DataFrame, windows: DataFrame) -> DataFrame:
