@@ -41,10 +41,12 @@ def write_batch_text(folder: str, records: str):
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.select(format_row(*RECORD).alias("value")).write.mode("overwrite").text(
-            f"{folder}/batch_id={batch_id}")
-        batch.write.mode("overwrite").parquet(f"{records}/batch_id={batch_id}")
-        batch.unpersist()
+        try:
+            batch.select(format_row(*RECORD).alias("value")).write.mode("overwrite").text(
+                f"{folder}/batch_id={batch_id}")
+            batch.write.mode("overwrite").parquet(f"{records}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
     return write
 
 
