@@ -80,3 +80,35 @@ def test_quarantine_and_valid_rows_partition_the_table(spark, tables):
     quarantined = batch.rowkey_quarantine(spark, tables).count()
     valid = batch.build_log_table(spark, tables).count()
     assert quarantined + valid == read_log_rows(spark, f"{tables}/log_rows.parquet").count()
+
+
+def test_dedupe_is_idempotent(spark, data_dir):
+    from widelog.operators.feed import dedupe_feed
+    from widelog.sources.tables import read_login_feed
+    feed = read_login_feed(spark, f"{data_dir}/odd/login_feed.parquet")
+    once = dedupe_feed(feed)
+    assert once.count() == feed.select("appKey", "ccode", "scene", "type", "userId", "time").distinct().count()
+    assert sorted(map(repr, dedupe_feed(once).collect())) == sorted(map(repr, once.collect()))
+
+
+def test_every_reported_lag_exceeds_the_threshold(spark, tables):
+    from datetime import timedelta
+    late = batch.late_records(spark, tables, threshold=timedelta(hours=2))
+    assert late.count() > 0
+    assert late.where(F.col("lag_seconds") < 7200).count() == 0
+
+
+def test_cell_profile_counts_partition_each_name(spark, tables):
+    from widelog.functions.cells import is_valid_utf8_bytes
+    rows = read_log_rows(spark, f"{tables}/log_rows.parquet")
+    valid_non_empty = (rows.select(F.explode("cells").alias("cell", "raw"))
+                       .where((F.octet_length("raw") > 0) & is_valid_utf8_bytes(F.col("raw")))
+                       .groupBy("cell").count())
+    profile = batch.cell_qualifier_profile(spark, tables).join(valid_non_empty, "cell", "left")
+    for r in profile.collect():
+        assert r.empty + (r["count"] or 0) + r.invalid_utf8 == r.cells
+
+
+def test_sink_lines_have_at_least_five_commas(spark, tables):
+    lines = batch.format_row(spark, tables)
+    assert lines.where(F.length(F.regexp_replace("line", "[^,]", "")) < 5).count() == 0
