@@ -39,13 +39,19 @@ def stored_form(rows: DataFrame) -> DataFrame:
     )
 
 
-def _write(stored: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
+def _lay_out(stored: DataFrame) -> DataFrame:
+    """Range-partition and sort rows the way the stored table keeps them."""
     # Quarantined rows have no day or rest, so they are ordered by their whole key; otherwise
     # they would all be one range-partitioning key and land in a single task.
     order = F.coalesce(F.col("key_rest"), F.col("rowkey"))
-    laid_out = (stored.repartitionByRange("kind", "key_day", order)
-                .sortWithinPartitions("kind", "key_day", order))
-    writer = laid_out.write.mode(mode).partitionBy("kind", "key_day")
+    return (stored.repartitionByRange("kind", "key_day", order)
+            .sortWithinPartitions("kind", "key_day", order))
+
+
+def _write(stored: DataFrame, path: str, mode: str, dynamic: bool = False,
+           laid_out: bool = False) -> None:
+    rows = stored if laid_out else _lay_out(stored)
+    writer = rows.write.mode(mode).partitionBy("kind", "key_day")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -117,8 +123,9 @@ def merge_cell_puts(spark: SparkSession, puts: DataFrame, path: str) -> None:
 
     Only the partitions the puts touch are read and rewritten (dynamic partition overwrite);
     the rest of the table is left alone.  The touched partition list is bounded by the
-    number of days.  The merged slice is checkpointed to the shared checkpoint folder before
-    it replaces its own input.  Applying the same puts again leaves the table unchanged.
+    number of days.  The merged slice is laid out and checkpointed to the shared checkpoint
+    folder before it replaces its own input.  Applying the same puts again leaves the table
+    unchanged.
     """
     shared_dir(spark)
     targets = stored_form(puts.select("rowkey").distinct().withColumn(
@@ -132,8 +139,10 @@ def merge_cell_puts(spark: SparkSession, puts: DataFrame, path: str) -> None:
     if any(kind == QUARANTINE_KIND for kind, _ in touched):
         condition = condition | (F.col("kind") == QUARANTINE_KIND)
     slice_ = read_stored(spark, path).where(condition).select("rowkey", "cells")
-    merged = stored_form(merge_rows(slice_, puts)).checkpoint()
-    _write(merged, path, "overwrite", dynamic=True)
+    # Laid out before the checkpoint, which keeps partitioning and order, so the write below
+    # needs no second sampling pass or shuffle.
+    merged = _lay_out(stored_form(merge_rows(slice_, puts))).checkpoint()
+    _write(merged, path, "overwrite", dynamic=True, laid_out=True)
 
 
 __all__ = ["append_log_rows", "build_log_table", "merge_cell_puts", "merge_rows", "read_quarantine",
