@@ -86,7 +86,7 @@ def dedupe_stream(feed: DataFrame, within: str = "1 hour") -> DataFrame:
 
 
 def run_stream_dedupe_login_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drain the feed through :func:`dedupe_stream`, then end the input; return the rows kept."""
+    """Replay the complete feed through :func:`dedupe_stream`, closing every session; return the rows kept."""
     return _run_windowed(spark, tables_dir, "stream_dedupe_login_feed", dedupe_stream,
                          schemas.LOGIN_FEED)
 
@@ -147,12 +147,12 @@ APPROX_HOURLY_SCHEMA = "hour TIMESTAMP, appKey STRING, events BIGINT, uv_estimat
 
 
 def run_stream_uv_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drain the feed through :func:`hourly_users`, then end the input; return every hour."""
+    """Replay the complete feed through :func:`hourly_users`, closing every hour; return them all."""
     return _run_windowed(spark, tables_dir, "stream_uv_hourly", hourly_users, HOURLY_SCHEMA)
 
 
 def run_stream_approx_uv_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drain the feed through :func:`approx_hourly_users`, then end the input."""
+    """Replay the complete feed through :func:`approx_hourly_users`, closing every hour."""
     return _run_windowed(spark, tables_dir, "stream_approx_uv_hourly", approx_hourly_users,
                          APPROX_HOURLY_SCHEMA)
 
@@ -201,8 +201,8 @@ def run_stream_ingest_login_feed(spark: SparkSession, tables_dir: str,
                                  path: str | None = None) -> DataFrame:
     """Append the feed's wide rows to a stored table at ``path`` (new if not given).
 
-    The feed is drained, then ended with an end-of-input marker so the last rows pass the
-    watermark and are written.
+    The complete feed is replayed together with an end-of-input marker, so the last rows pass
+    the watermark and are written.
     """
     work = fresh_dir(spark, "stream_ingest_login_feed")
     target = path or f"{work}/stored"
