@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from widelog import schemas
 from widelog.functions import keys as K
-from widelog.functions.cells import cell_bytes, is_valid_utf8_bytes, utf8_text
+from widelog.functions.cells import cell_bytes, cell_text, is_valid_utf8_bytes, utf8_text
 from widelog.functions.times import parse_event_time
 from widelog.operators.decode import decode_log
 
@@ -37,7 +37,12 @@ def normalize_event_time(rows: DataFrame) -> DataFrame:
 def late_records(rows: DataFrame, threshold: timedelta = timedelta(hours=1)) -> DataFrame:
     """Records written more than ``threshold`` after their event time, with the lag in seconds."""
     limit_us = int(threshold / timedelta(microseconds=1))
-    times = normalize_event_time(rows)
+    # Both times come out of a one-element ``inline``.  A filter cannot be pushed below a
+    # generator, so the parsing stays in its own compiled projection; inlined into the filter,
+    # the two parsers made one predicate too large for the JVM to compile (twice as slow).
+    times = rows.select(utf8_text(F.col("rowkey")).alias("rowkey"), F.inline(F.array(F.struct(
+        parse_event_time(cell_text(schemas.LOG_CELLS["time"])).alias("event_time"),
+        K.key_time("rowkey").alias("key_time")))))
     lag_us = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("key_time"))
     return (times.where(lag_us > F.lit(limit_us))
             .select("rowkey", "event_time", "key_time",
