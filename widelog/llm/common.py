@@ -58,6 +58,16 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+#: Key tables of up to so many rows (some 100 MB in memory) are sent to every executor.
+BROADCAST_ROWS = 2_000_000
+
+
+def counted(keys: DataFrame) -> DataFrame:
+    """``keys`` marked for broadcast if they are at most ``BROADCAST_ROWS`` rows, so that the other
+    side of a join need not be shuffled.  Only for stored tables of a few numbers per row."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def text_key(text: Column) -> Column:
     """A 128-bit key of a text, equal for equal texts; NULL counts as the empty text."""
     whole = F.coalesce(text, F.lit(""))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from widelog.llm.common import packed, stored, text_key, unpacked, words
+from widelog.llm.common import counted, packed, stored, text_key, unpacked, words
 
 NUMBER, NAME, UNIT = "#", "@", "~"
 #: Marks names while texts are cleaned; a private-use character that no text needs.
@@ -25,8 +25,6 @@ UNITS = (
 NAME_WORD = r"(?<=[^\x20\x09-\x0D.!?:;…\"“”»)\]]\x20)\p{Lu}[\p{L}\p{M}'’-]*"
 #: Windows of so many template words, of which so many at least must not be placeholders.
 WINDOW, LITERALS = 5, 3
-#: Benchmarks of up to so many windows (about 100 MB) are sent to every executor; larger ones are shuffled.
-BROADCAST_WINDOWS = 2_000_000
 
 
 def cleaned(text: Column) -> Column:
@@ -74,11 +72,9 @@ def find_leaks(
     probes = items.select("item", "slots", F.posexplode(_windows(F.col("slots"))).alias("at", "h")).filter(literal).select("item", "at", "h")
     probes = stored(probes, "leak_probes")
     totals = probes.groupBy("item").agg(F.count("*").alias("windows"))
-    if probes.count() <= BROADCAST_WINDOWS:
-        probes = F.broadcast(probes)
 
     tokens = docs.select(text_key(F.col(text_col)).alias("key"), words(template(cleaned(F.col(text_col)))).alias("slots"))
-    hits = tokens.select("key", F.posexplode(_windows(F.col("slots"))).alias("pos", "h")).join(probes, "h")
+    hits = tokens.select("key", F.posexplode(_windows(F.col("slots"))).alias("pos", "h")).join(counted(probes), "h")
     found = (
         hits.select("key", "item", "at", (F.col("pos") - F.col("at")).alias("shift")).distinct()
         .groupBy("key", "item", "shift")
@@ -87,9 +83,12 @@ def find_leaks(
         .withColumn("share", F.col("n") / F.col("windows"))
         .filter(F.col("share") >= min_share)
     )
-    found = stored(found.join(items, "item").select("key", "item_id", "item", "shift", "first", "last", "share", "said", "slots"), "leaks")
+    found = stored(found.select("key", "item", "shift", "first", "last", "share"), "leak_alignments")
 
-    rows = packed(docs, key=text_key(F.col(text_col)), text=F.col(text_col)).join(found, "key")
+    # From here on only documents with an alignment are handled.
+    keys = counted(stored(found.select("key").distinct(), "leaking_texts"))
+    held = stored(packed(docs, key=text_key(F.col(text_col)), text=F.col(text_col)).join(keys, "key", "left_semi"), "leaking_documents")
+    rows = held.groupBy("key").agg(F.first("text").alias("text")).join(found, "key").join(items, "item")
     length = F.col("last") - F.col("first") + WINDOW
     here = lambda tokens, start: F.slice(tokens, start + 1, length)
     pairs = F.zip_with(here(F.col("said"), F.col("first")), here(F.col("doc_said"), F.col("first") + F.col("shift")), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
@@ -101,12 +100,12 @@ def find_leaks(
     # Of several alignments of one item in one document, the closest is reported.
     order = F.struct(F.col("share"), (-F.col("changed")).alias("same"), -F.col("shift"))
     per_item = stored(best.groupBy("key", "item").agg(F.max(order).alias("best"), F.first("item_id").alias("item_id")), "leak_verdicts")
-    out = packed(docs, key=text_key(F.col(text_col))).join(per_item, "key")
+    out = held.select("row", "key").join(per_item, "key")
     return unpacked(out, item_id=F.col("item_id"), share=F.col("best")["share"], changed=-F.col("best")["same"])
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` in which no benchmark item is found."""
     leaked = find_leaks(docs.select(text_col), benchmark, text_col=text_col, **options)
-    keys = leaked.select(text_key(F.col(text_col)).alias("key")).distinct()
-    return unpacked(packed(docs, key=text_key(F.col(text_col))).join(keys, "key", "left_anti"))
+    keys = stored(leaked.select(text_key(F.col(text_col)).alias("key")).distinct(), "leaked_texts")
+    return unpacked(packed(docs, key=text_key(F.col(text_col))).join(counted(keys), "key", "left_anti"))

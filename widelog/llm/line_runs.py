@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from widelog.llm.common import packed, stored, text_key, unpacked, word_count
+from widelog.llm.common import counted, packed, stored, text_key, unpacked, word_count
 
 
 def _document(id_col: str, text_col: str) -> Column:
@@ -104,7 +104,12 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "
     ``n_deleted`` replaces an input column of that name; all others are kept.
     """
     gone = repeated_lines(docs, min_words, id_col, text_col).groupBy("doc").agg(F.collect_list("line").alias("gone"))
-    rows = packed(docs, doc=_document(id_col, text_col), text=F.col(text_col)).join(stored(gone, "deleted_lines"), "doc", "left")
+    gone = stored(gone, "deleted_lines")
+    touched = counted(stored(gone.select("doc"), "touched_documents"))
+    rows = packed(docs, doc=_document(id_col, text_col), text=F.col(text_col))
+    whole = rows.join(touched, "doc", "left_anti").withColumn("gone", F.lit(None).cast("array<int>"))
+    # Only documents that lose lines are shuffled.
+    rows = whole.unionByName(rows.join(touched, "doc", "left_semi").join(gone, "doc"))
     lines = F.split("text", "\n")
     rows = rows.withColumn("lines", F.when(F.col("gone").isNotNull(), lines))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))

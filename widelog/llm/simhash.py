@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from widelog.llm.common import packed, stored, text_key, unpacked
+from widelog.llm.common import counted, packed, stored, text_key, unpacked
 from widelog.llm.components import components
 
 BITS = 64
@@ -192,11 +192,13 @@ def keep_one(docs: DataFrame, shingle: int = 3, distance: int = 3, id_col: str =
     known = stored(docs.select(F.col(id_col).alias("id"), mark().alias("mark"), fingerprints(F.col(text_col), shingle).alias("fp")), "fingerprints")
     found = known.join(_components_of(known, distance), "fp")
     first = found.groupBy("component").agg(F.min("mark").alias("mark"))
-    repeats = known.groupBy("mark").count()
-    kept = stored(first.join(repeats, "mark").select("mark", (F.col("count") > 1).alias("repeated")), "kept_documents")
-    rows = packed(docs, mark=mark()).join(kept, "mark")
-    once = rows.filter("repeated").dropDuplicates(["mark"])
-    return unpacked(rows.filter("NOT repeated").unionByName(once))
+    others = stored(known.select("mark").distinct().join(first, "mark", "left_anti"), "dropped_documents")
+    rows = packed(docs, mark=mark()).join(counted(others), "mark", "left_anti")
+    repeated = stored(known.groupBy("mark").count().filter("count > 1").select("mark"), "repeated_documents")
+    if not repeated.isEmpty():
+        again = counted(repeated)
+        rows = rows.join(again, "mark", "left_anti").unionByName(rows.join(again, "mark", "left_semi").dropDuplicates(["mark"]))
+    return unpacked(rows)
 
 
 def _components_of(known: DataFrame, distance: int) -> DataFrame:
