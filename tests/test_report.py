@@ -103,15 +103,26 @@ def test_approx_within_five_percent(spark):
         assert abs(approx[app] - n) <= 0.05 * n
 
 
-def test_per_window_in_chunks_equals_one_broadcast(spark, monkeypatch):
+def test_per_window_equals_single_runs_without_nested_loops(spark):
     rows = _rows(spark)
-    windows = spark.createDataFrame(
-        [(i, f"2503{10 + i % 2}", f"2503{11 + i % 3}{i % 10}", "w") for i in range(12)],
-        "window_id long, start_row string, stop_row string, label string")
-    whole = {tuple(r) for r in report.uv_report_per_window(rows, windows).collect()}
-    monkeypatch.setattr(report, "MAX_BROADCAST_WINDOWS", 5)
-    assert {tuple(r) for r in report.uv_report_per_window(rows, windows).collect()} == whole
-    assert len(report._window_chunks(windows)) > 1
+    bounds = [(i, f"2503{10 + i % 2}", f"2503{11 + i % 3}{i % 10}") for i in range(12)]
+    windows = spark.createDataFrame([(*b, "w") for b in bounds], "window_id long, start_row string, stop_row string, label string")
+    found = report.uv_report_per_window(rows, windows)
+    want = {(w, *r) for w, lo, hi in bounds for r in report.uv_report(rows, lo, hi).collect()}
+    assert {tuple(r) for r in found.collect()} == want
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_retention_and_attribution(spark):
+    # Made-up users: u1 comes back after two days and pays, u2 comes once by two channels.
+    made = [("01|250310000000|1", "c1", "u1", "login_in"), ("00|250310000001|1", "c2", "u1", "click"), ("05|250312000000|1", None, "u1", "pay"),
+            ("02|250311000000|2", None, "u2", "login_in"), ("01|250311000000|2", "c1", "u2", "login_in"), ("0A|250301000000|2", "c9", "u2", "pay"),
+            ("03|x", "c1", "u3", "pay"), ("04|250311000000|4", "c1", None, "pay")]
+    rows = wide_rows(spark, [log_row(k, "a", c, "s", u, t) for k, c, u, t in made])
+    kept = {(str(r.first_day), r.days_later, r.users) for r in report.user_retention(rows).collect()}
+    assert kept == {("2025-03-10", 0, 1), ("2025-03-10", 2, 1), ("2025-03-11", 0, 1)}
+    assert {(r.ccode, r.users, r.converted) for r in report.channel_attribution(rows).collect()} == {("c1", 3, 2)}
 
 
 def test_per_window_handles_undated_rows_and_bounds(spark):

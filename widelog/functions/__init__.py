@@ -1,25 +1 @@
 """Column expressions.  All of them stay on the JVM: no Python UDFs."""
-
-from widelog.functions.cells import cell_bytes, cell_text, is_valid_utf8_bytes, utf8_text
-from widelog.functions.keys import (
-    SALTS,
-    bytes_lit,
-    key_day,
-    key_day_date,
-    key_hour,
-    key_rest,
-    key_salt,
-    key_time,
-    salt_of_bucket,
-    salted_rowkey,
-    valid_key,
-)
-from widelog.functions.text import format_event_time, format_log, format_row, run_stamp
-from widelog.functions.times import epoch_millis_to_ntz, parse_event_time, utc_wall_time
-
-__all__ = [
-    "SALTS", "bytes_lit", "cell_bytes", "cell_text", "epoch_millis_to_ntz", "format_event_time",
-    "format_log", "format_row", "is_valid_utf8_bytes", "key_day", "key_day_date", "key_hour",
-    "key_rest", "key_salt", "key_time", "parse_event_time", "run_stamp", "salt_of_bucket",
-    "salted_rowkey", "utc_wall_time", "utf8_text", "valid_key",
-]

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from widelog.functions.cells import utf8_text
 from widelog.functions.times import ntz_from_digits
 
 #: The 256 salts, in key order.
@@ -52,9 +53,19 @@ def key_rest(rowkey: Column | str = "rowkey") -> Column:
     return F.substring(_col(rowkey), 4, 2147483647)
 
 
+#: Partition of valid keys that do not go on with six digits; every range reads it.
+OTHER_DAY = "other"
+
+
+def key_partition(rowkey: Column | str = "rowkey") -> Column:
+    """The key's day folder in the stored table: six digits, else :data:`OTHER_DAY`."""
+    day = key_day(rowkey)
+    return F.when(day.rlike(r"^[0-9]{6}\z"), day).otherwise(OTHER_DAY)
+
+
 def key_day(rowkey: Column | str = "rowkey") -> Column:
     """Bytes 4-9 of the key (``yyMMdd`` of the write time) as text."""
-    return F.substring(_col(rowkey), 4, 6).cast("string")
+    return utf8_text(F.substring(_col(rowkey), 4, 6))
 
 
 def key_day_date(rowkey: Column | str = "rowkey") -> Column:

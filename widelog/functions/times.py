@@ -9,8 +9,8 @@ _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 # Accepted shapes of event-time text: ISO with minutes, seconds or milliseconds after 'T',
 # or a date and time separated by one blank.  Every field sits at a fixed position.
-_SHAPE = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}([.]\d{3})?)?| \d{2}:\d{2}:\d{2})$"
-_EPOCH_MS = r"^\d{13}$"
+_SHAPE = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}([.]\d{3})?)?| \d{2}:\d{2}:\d{2})\z"
+_EPOCH_MS = r"^\d{13}\z"
 
 
 def _col(c: Column | str) -> Column:

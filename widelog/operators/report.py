@@ -16,16 +16,13 @@ from pyspark.sql import functions as F
 
 from widelog import schemas
 from widelog.functions import keys as K
-from widelog.functions.times import parse_event_time
+from widelog.functions.cells import cell_bytes, utf8_text
+from widelog.functions.times import ntz_from_digits, parse_event_time
 from widelog.operators.decode import decode_log
 from widelog.operators.scan import check_bounds, salted_range, salted_range_condition
 
 REPORT_KEYS = ("appKey", "ccode", "scene")
 
-#: Most windows handled with broadcast interval tables in :func:`uv_report_per_window`;
-#: more windows are matched row by row in chunks of at most this many.
-MAX_BROADCAST_WINDOWS = 10_000
-
 
 def distinct_users(records: DataFrame, keys: Sequence[str] = REPORT_KEYS, user: str = "userId",
                    name: str = "uv") -> DataFrame:
@@ -150,64 +147,75 @@ def uv_report_per_window(rows: DataFrame, windows: DataFrame) -> DataFrame:
 
     Overlapping windows would copy every event once per window it falls in.  Instead, all
     window bounds together cut the key space into elementary intervals, inside each of which
-    window membership is constant.  Each row is assigned its one interval (no copies), rows
-    are reduced to distinct (interval, group, user) with a map-side aggregate, and only those
-    distinct rows are spread to the windows containing their interval, through a small
-    interval-to-window table.  Both small tables are broadcast after a size check; above the
-    bounds the windows are matched row by row in checked chunks instead.  Empty or reversed
-    windows give no rows.
+    window membership is constant.  Each row joins its one interval on the key's day, with
+    the exact range checked beside it; rows are reduced to distinct (interval, group, user)
+    with a map-side aggregate, and only those are spread to the windows holding their
+    interval.  Empty or reversed windows give no rows.
     """
     usable = windows.where(F.col("start_row") < F.col("stop_row")).select(
         "window_id", F.col("start_row").cast("binary").alias("lo"),
         F.col("stop_row").cast("binary").alias("hi"))
     keyed = decode_log(rows.where(K.valid_key("rowkey")),
                        {k: v for k, v in schemas.LOG_CELLS.items() if k in (*REPORT_KEYS, "userId")},
-                       keep=[K.key_rest("rowkey").alias("key_rest")])
-    if usable.count() <= MAX_BROADCAST_WINDOWS:
-        # At most two points per window, so ordering them all in one task is cheap.
-        points = usable.select(F.explode(F.array("lo", "hi")).alias("b")).distinct()
-        intervals = points.select("b", F.lead("b").over(Window.orderBy("b")).alias("b_next"))
-        membership = (intervals.join(usable, (F.col("lo") <= F.col("b")) & (F.col("b") < F.col("hi")))
-                      .select("b", "window_id"))
-        if membership.count() <= MAX_BROADCAST_WINDOWS * 10:
-            inside = (F.col("key_rest") >= F.col("b")) & (
-                F.col("b_next").isNull() | (F.col("key_rest") < F.col("b_next")))
-            distinct_in_interval = (keyed.join(F.broadcast(intervals), inside, "inner")
-                                    .select("b", *REPORT_KEYS, "userId").distinct())
-            spread = distinct_in_interval.join(F.broadcast(membership), "b", "inner")
-            return distinct_users(spread, ("window_id", *REPORT_KEYS)).select(
-                "window_id", *REPORT_KEYS, "uv")
-    in_window = (F.col("key_rest") >= F.col("lo")) & (F.col("key_rest") < F.col("hi"))
-    joined = None
-    for chunk in _window_chunks(usable):
-        part = keyed.join(F.broadcast(chunk), in_window, "inner")
-        joined = part if joined is None else joined.unionByName(part)
-    return distinct_users(joined, ("window_id", *REPORT_KEYS)).select(
-        "window_id", *REPORT_KEYS, "uv")
-
-
-def _window_chunks(windows: DataFrame) -> list[DataFrame]:
-    """Split ``windows`` into parts of at most :data:`MAX_BROADCAST_WINDOWS` rows each."""
-    total = windows.count()
-    if total <= MAX_BROADCAST_WINDOWS:
-        return [windows]
-    chunks = -(-2 * total // MAX_BROADCAST_WINDOWS)
-    while True:
-        tagged = windows.withColumn("_chunk", F.pmod(F.xxhash64("window_id"), F.lit(chunks)))
-        largest = tagged.groupBy("_chunk").count().agg(F.max("count")).first()[0]
-        if largest <= MAX_BROADCAST_WINDOWS:
-            return [tagged.where(F.col("_chunk") == c).drop("_chunk") for c in range(chunks)]
-        chunks *= 2
+                       keep=[K.key_rest("rowkey").alias("key_rest"), K.key_day_date("rowkey").alias("day")])
+    points = usable.select(F.explode(F.array("lo", "hi")).alias("b")).distinct()
+    order = Window.orderBy("b")
+    intervals = points.select("b", F.lead("b").over(order).alias("b_next"), F.row_number().over(order).alias("i"))
+    place = intervals.select("b", "i")
+    membership = (usable.join(place.toDF("lo", "from"), "lo").join(place.toDF("hi", "to"), "hi")
+                  .select("window_id", F.explode(F.sequence("from", F.col("to") - 1)).alias("i")))
+    # Keys without a real date meet every interval in the NULL day; a bound without one
+    # reaches to the first or last day that two digits of a year can name.
+    day = lambda bound: ntz_from_digits(F.concat(F.lit("20"), F.substring(bound, 1, 6).cast("string")), "yyyyMMdd").cast("date")
+    days = F.sequence(F.coalesce(day(F.col("b")), F.lit("2000-01-01").cast("date")),
+                      F.coalesce(day(F.col("b_next")), F.lit("2099-12-31").cast("date")))
+    undated = F.lit("0001-01-01").cast("date")
+    by_day = (intervals.where(F.col("b_next").isNotNull())
+              .select("i", "b", "b_next", F.explode(F.array_append(days, undated)).alias("day")))
+    inside = (F.col("key_rest") >= F.col("b")) & (F.col("key_rest") < F.col("b_next"))
+    met = keyed.withColumn("day", F.coalesce("day", undated)).join(by_day, "day").where(inside)
+    spread = met.select("i", *REPORT_KEYS, "userId").distinct().join(membership, "i")
+    return distinct_users(spread, ("window_id", *REPORT_KEYS)).select("window_id", *REPORT_KEYS, "uv")
+
+
+def user_retention(rows: DataFrame) -> DataFrame:
+    """Per app and first day, how many users were active again ``days_later`` days after it."""
+    seen = (_valid_day_records(rows).where(F.col("userId").isNotNull() & F.col("key_day").isNotNull())
+            .select("appKey", "userId", "key_day").distinct())
+    first = F.min("key_day").over(Window.partitionBy("appKey", "userId"))
+    return (seen.withColumn("first_day", first)
+            .groupBy("appKey", "first_day", F.date_diff("key_day", "first_day").alias("days_later"))
+            .agg(F.count(F.lit(1)).alias("users")))
+
+
+def channel_attribution(rows: DataFrame, goal: str = "pay") -> DataFrame:
+    """Per app and channel, the users whose first row names the channel, and how many reached ``goal``.
+
+    The first row is that of the lowest key after the salt.  Each user is reduced to one row
+    map-side, however active.
+    """
+    records = decode_log(rows.where(K.valid_key("rowkey")), keep=[
+        K.key_rest("rowkey").alias("rest"), K.key_salt("rowkey").alias("salt")])
+    users = (records.where(F.col("userId").isNotNull()).groupBy("appKey", "userId")
+             .agg(F.min(F.struct("rest", "salt", "ccode"))["ccode"].alias("ccode"),
+                  F.coalesce(F.bool_or(F.col("type") == goal), F.lit(False)).alias("reached")))
+    return users.groupBy("appKey", "ccode").agg(F.count(F.lit(1)).alias("users"), F.count_if("reached").alias("converted"))
 
 
 def uv_report_current(rows: DataFrame, puts: DataFrame, start: str, stop: str) -> DataFrame:
     """The report over the table as it stands once later cell writes are applied.
 
     Only keys inside the range can change the result, so both inputs are cut to the range
-    first (pushed to the scans) and only that slice is merged.
+    first (pushed to the scans).  Of either side only the four cells of the report are kept,
+    and the puts are reduced to the newest of each before they are joined.
     """
-    from widelog.sources.stored import merge_rows
     check_bounds(start, stop)
-    kept_rows = rows.where(salted_range_condition(rows, start, stop))
-    kept_puts = puts.where(salted_range_condition(puts.select("*"), start, stop))
-    return distinct_users(decode_log(merge_rows(kept_rows, kept_puts)))
+    names = {k: v for k, v in schemas.LOG_CELLS.items() if k in (*REPORT_KEYS, "userId")}
+    cell = F.concat_ws(":", "family", "qualifier")
+    old = rows.where(salted_range_condition(rows, start, stop)).select(
+        "rowkey", *(cell_bytes(v).alias(f"old_{k}") for k, v in names.items()))
+    new = puts.where(salted_range_condition(puts, start, stop)).groupBy("rowkey").agg(
+        *(F.max(F.when(cell == v, F.struct("version", "value")))["value"].alias(f"new_{k}") for k, v in names.items()))
+    current = old.join(new, "rowkey", "full_outer").select(
+        *(utf8_text(F.coalesce(f"new_{k}", f"old_{k}")).alias(k) for k in names))
+    return distinct_users(current)

@@ -38,12 +38,15 @@ def salted_range_condition(df: DataFrame, start: str, stop: str):
 
     This one predicate equals the union of the 256 ranges ``salt|start`` to ``salt|stop``.
     On the stored layout it is stated on ``key_day`` (partition pruning: the day of any kept
-    key lies between the bounds' first six characters) and ``key_rest`` (row-group pruning).
+    key lies between the bounds' first six bytes) and ``key_rest`` (row-group pruning).
     """
     lo, hi = K.bytes_lit(start), K.bytes_lit(stop)
     if is_stored(df):
-        return ((F.col("key_day") >= F.lit(start[:6])) & (F.col("key_day") <= F.lit(stop[:6]))
-                & (F.col("key_rest") >= lo) & (F.col("key_rest") < hi))
+        # Six bytes of each bound; a character cut in two is left out below and lifted above,
+        # where any of its bytes comes after every digit.
+        first, last = start.encode()[:6].decode(errors="ignore"), stop.encode()[:6].decode(errors="replace")
+        day = F.col("key_day").between(first, last) | (F.col("key_day") == K.OTHER_DAY)
+        return day & (F.col("key_rest") >= lo) & (F.col("key_rest") < hi)
     rest = K.key_rest("rowkey")
     return K.valid_key("rowkey") & (rest >= lo) & (rest < hi)
 

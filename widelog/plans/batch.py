@@ -268,6 +268,16 @@ def late_records(spark: SparkSession, tables_dir: str,
     return quality.late_records(_rows(spark, tables_dir), threshold)
 
 
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users of each app and first day were active again so many days later."""
+    return report.user_retention(_rows(spark, tables_dir))
+
+
+def channel_attribution(spark: SparkSession, tables_dir: str, goal: str = "pay") -> DataFrame:
+    """Users per app by the channel that first brought them, and how many reached ``goal``."""
+    return report.channel_attribution(_rows(spark, tables_dir), goal)
+
+
 def cell_qualifier_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cell name: occurrences, empty, invalid UTF-8, longest value."""
     return quality.cell_qualifier_profile(_rows(spark, tables_dir))
@@ -281,14 +291,14 @@ def dedupe_login_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_login_feed(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Turn landed records into salted wide rows and append them to the stored table.
+    """Turn landed records into salted wide rows and add those not yet there to the stored table.
 
     With no ``path`` a new stored table is made under the shared folder; the rows appended
     by this run are returned.
     """
     target = path or fresh_dir(spark, "stored_log")
     rows = feed.feed_to_wide_rows(_feed(spark, tables_dir))
-    stored.append_log_rows(rows, target)
+    stored.insert_log_rows(rows, target)
     if path is None:
         return stored.read_stored(spark, target).select("rowkey", "cells")
     return rows
@@ -300,7 +310,19 @@ def build_log_table(spark: SparkSession, tables_dir: str, path: str | None = Non
     """Write the log table into the stored layout; return its valid-key rows."""
     target = path or fresh_dir(spark, "stored_log")
     stored.build_log_table(_rows(spark, tables_dir), target)
-    return stored.read_stored_log(spark, target).select("rowkey", "cells", "key_day")
+    return stored.read_stored_log(spark, target).select("rowkey", "cells", K.key_day("rowkey").alias("key_day"))
+
+
+def uv_report_stored_range(spark: SparkSession, tables_dir: str, start: str = "250312180000",
+                           stop: str = "250313060000", stored_path: str | None = None) -> DataFrame:
+    """The distinct-user report of one key range, read from the stored table's days in it.
+
+    With no ``stored_path`` the stored table is first built from ``log_rows`` in a new folder.
+    """
+    if stored_path is None:
+        stored_path = fresh_dir(spark, "stored_log")
+        stored.build_log_table(_rows(spark, tables_dir), stored_path)
+    return report.uv_report(stored.read_stored_log(spark, stored_path), start, stop)
 
 
 def apply_cell_puts(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

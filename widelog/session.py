@@ -44,6 +44,8 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 #: off the JVM heap.
 CLUSTER_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    # Copies of a redelivered record are merged before the shuffle, however many there are.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -1,5 +1 @@
 """Sinks: run-stamped text folders and the console."""
-
-from widelog.sinks.text import print_stream, run_folder, write_text, write_text_lines, write_text_stream
-
-__all__ = ["print_stream", "run_folder", "write_text", "write_text_lines", "write_text_stream"]

@@ -44,16 +44,3 @@ def write_text_stream(df: DataFrame, base: str, checkpoint: str, run_time: datet
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start(folder)
-
-
-def print_stream(df: DataFrame, rows: int = 20, checkpoint: str | None = None,
-                 trigger: dict | None = None) -> StreamingQuery:
-    """Print each appended row of a stream to the console, untruncated."""
-    writer = (df.select(format_row(*df.columns).alias("line")).writeStream
-              .outputMode("append").format("console")
-              .option("truncate", "false").option("numRows", rows))
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()

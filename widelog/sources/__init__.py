@@ -1,26 +1 @@
 """Readers with explicit schemas, and the stored range-scannable log table."""
-
-from widelog.sources.stored import (
-    append_log_rows,
-    build_log_table,
-    merge_cell_puts,
-    read_quarantine,
-    read_stored_log,
-    stream_stored_log,
-)
-from widelog.sources.tables import (
-    read_log_cells,
-    read_log_rows,
-    read_login_feed,
-    read_scan_windows,
-    stream_log_rows,
-    stream_login_feed,
-    table_path,
-)
-
-__all__ = [
-    "append_log_rows", "build_log_table", "merge_cell_puts", "read_log_cells", "read_log_rows",
-    "read_login_feed", "read_quarantine", "read_scan_windows", "read_stored_log", "stream_log_rows",
-    "stream_stored_log",
-    "stream_login_feed", "table_path",
-]

@@ -5,7 +5,8 @@ Layout (Parquet, partitioned by ``kind`` then ``key_day``)::
     <path>/kind=log/key_day=250312/part-*.parquet         rows with a valid salted key
     <path>/kind=quarantine/key_day=__HIVE_DEFAULT_PARTITION__/...   rows whose key is malformed
 
-``key_day`` is the key's ``yyMMdd`` and ``key_rest`` the key after the salt.  Within a day the
+``key_day`` is the key's ``yyMMdd``, or ``other`` for valid keys that do not go on with six
+digits, and ``key_rest`` the key after the salt.  Within a day the
 files are range-partitioned and sorted by ``key_rest``, so a range filter prunes whole day
 folders and, through Parquet min/max statistics, row groups.  The salt is deliberately not a
 partition column: every range query reads every salt.
@@ -15,6 +16,7 @@ Valid and malformed rows are written by one job from one scan of the input.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def stored_form(rows: DataFrame) -> DataFrame:
         "rowkey", "cells",
         F.when(valid, K.key_rest("rowkey")).alias("key_rest"),
         F.when(valid, F.lit(LOG_KIND)).otherwise(F.lit(QUARANTINE_KIND)).alias("kind"),
-        F.when(valid, K.key_day("rowkey")).alias("key_day"),
+        F.when(valid, K.key_partition("rowkey")).alias("key_day"),
     )
 
 
@@ -52,8 +54,7 @@ def _write(stored: DataFrame, path: str, mode: str, dynamic: bool = False,
            laid_out: bool = False) -> None:
     rows = stored if laid_out else _lay_out(stored)
     writer = rows.write.mode(mode).partitionBy("kind", "key_day")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.parquet(path)
 
 
@@ -68,9 +69,24 @@ def build_log_table(rows: DataFrame, path: str) -> None:
     _write(stored_form(rows), path, "overwrite")
 
 
-def append_log_rows(rows: DataFrame, path: str) -> None:
-    """Append new wide rows (e.g. from ingested records) to the stored table."""
-    _write(stored_form(rows), path, "append")
+def insert_log_rows(rows: DataFrame, path: str) -> None:
+    """Add wide rows whose key is not yet in the stored table at ``path``; the table may be new.
+
+    Keys built from records are the same on every run, so a repeated or retried insert adds
+    nothing.  Only the days of the new rows are read, and of those only the keys.
+    """
+    spark = rows.sparkSession
+    new = stored_form(rows.dropDuplicates(["rowkey"]))
+    try:
+        there = read_stored(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        days = [r.key_day for r in new.where(F.col("kind") == LOG_KIND).select("key_day").distinct().collect()]
+        touched = there.where((F.col("kind") == QUARANTINE_KIND) | F.col("key_day").isin(days))
+        new = new.join(touched.select("rowkey"), "rowkey", "left_anti")
+    _write(new.select("rowkey", "cells", "key_rest", "kind", "key_day"), path, "append")
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
@@ -92,8 +108,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 def stream_stored_log(spark: SparkSession, path: str, max_files: int | None = 1000) -> DataFrame:
     """New valid-key rows of the stored table at ``path`` as a stream.
 
-    When the table is written by a streaming ingest, its commit log is read, so only committed
-    files appear, each once.  Columns as :func:`read_stored_log`.
+    Each file is read once.  Columns as :func:`read_stored_log`.
     """
     reader = spark.readStream.schema(STORED_SCHEMA)
     if max_files:
@@ -145,5 +160,5 @@ def merge_cell_puts(spark: SparkSession, puts: DataFrame, path: str) -> None:
     _write(merged, path, "overwrite", dynamic=True, laid_out=True)
 
 
-__all__ = ["append_log_rows", "build_log_table", "merge_cell_puts", "merge_rows", "read_quarantine",
+__all__ = ["build_log_table", "insert_log_rows", "merge_cell_puts", "merge_rows", "read_quarantine",
            "read_stored", "read_stored_log", "stored_form", "stream_stored_log"]

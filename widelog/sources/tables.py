@@ -37,19 +37,20 @@ MAX_FILES_PER_TRIGGER = 1000
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files: int | None):
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    # A pattern, here of one name, may match a single file as well as a folder of part files;
+    # a plain path must be a folder.
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]" if name != "*" else tables_dir)
 
 
 def stream_log_rows(spark: SparkSession, folder: str, name: str = "log_rows",
                     max_files: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Files of wide rows appearing in ``folder`` as a stream; each file is read once.
 
-    A file stream needs a folder, so ``name`` selects the table's files by name
-    (``<name>.parquet``) when the folder holds other tables too.
+    The table is ``<folder>/<name>.parquet``, a file or a folder that may grow; with ``name``
+    ``*`` it is ``folder`` itself.
     """
     return _stream(spark, folder, name, schemas.LOG_ROWS, max_files)
 

@@ -1,9 +1,22 @@
 """Streaming jobs over the login feed (landed log records arriving in ``received_at`` order).
 
-Each job is a function returning the streaming DataFrame or starting the query, plus a
-``run_*`` function of ``(spark, tables_dir)`` that drains the feed folder with an
-``availableNow`` trigger into a new folder under the shared checkpoint folder and returns
-the final result as a batch DataFrame.
+Each job is a function returning the streaming DataFrame, plus a ``run_*`` function of
+``(spark, tables_dir)`` that runs it over the feed and returns the result as a batch
+DataFrame.  These take, where they apply:
+
+``work``
+    The job's own folder for its checkpoint and output, by default a new one under the shared
+    folder.  A run with the folder of an earlier one goes on where that stopped.
+``trigger``
+    How to run: by default through all data there is, then stop;
+    ``{"processingTime": "1 minute"}`` follows the feed until cancelled.
+``finished``
+    Whether the feed is complete, so that its last windows can be closed.  A job that will be
+    resumed passes False until its last run.
+``lateness``
+    How far behind the latest arrival a row may come and still be counted.
+``max_files``
+    Files read per batch.
 """
 
 from __future__ import annotations
@@ -19,15 +32,13 @@ from widelog.operators.feed import feed_to_wide_rows
 from widelog.operators.report import approx_users
 from widelog.plans.sql import query
 from widelog.session import fresh_dir
-from widelog.sources.stored import STORED_SCHEMA, stored_form
-from widelog.sources.tables import stream_login_feed
-from widelog.streaming.runs import drain, end_input, feed_with_end_marker, open_control
+from widelog.sinks.text import run_folder, write_text_stream
+from widelog.sources.stored import STORED_SCHEMA, insert_log_rows, stored_form
+from widelog.sources.tables import MAX_FILES_PER_TRIGGER, stream_login_feed
+from widelog.streaming.runs import drain, end_input, feed_with_end_marker, open_control, started
 
 RECORD = schemas.LOG_FIELDS
 
-LOCAL_SESSION_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-
-
 # -- select * over a stream ----------------------------------------------------------------
 
 def sql_append(feed: DataFrame, sql: str = "SELECT * FROM log", name: str = "log") -> DataFrame:
@@ -39,26 +50,24 @@ def sql_append(feed: DataFrame, sql: str = "SELECT * FROM log", name: str = "log
     return query(select_fields(feed, RECORD), sql, name)
 
 
-def run_stream_sql_append(spark: SparkSession, tables_dir: str,
-                          sql: str = "SELECT * FROM log") -> DataFrame:
-    """Drain the feed through :func:`sql_append` into Parquet; return what was appended."""
-    work = fresh_dir(spark, "stream_sql_append")
+def run_stream_sql_append(spark: SparkSession, tables_dir: str, sql: str = "SELECT * FROM log",
+                          work: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Run the feed through :func:`sql_append` into Parquet; return what was appended."""
+    work = work or fresh_dir(spark, "stream_sql_append")
     result = sql_append(stream_login_feed(spark, tables_dir), sql)
     drain(result.writeStream.format("parquet").outputMode("append"), f"{work}/checkpoint",
-          f"{work}/out")
+          f"{work}/out", trigger)
     return spark.read.schema(result.schema).parquet(f"{work}/out")
 
 
-def run_stream_sink_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_sink_text(spark: SparkSession, tables_dir: str, work: str | None = None,
+                         trigger: dict | None = None) -> DataFrame:
     """Stream the feed's log records as text lines into a run-stamped folder; return the lines."""
-    from datetime import datetime
-
-    from widelog.sinks.text import run_folder, write_text_stream
-    work = fresh_dir(spark, "stream_sink_text")
-    run_time = datetime.now()
+    work = work or fresh_dir(spark, "stream_sink_text")
+    run_time = started(spark, work)
     records = select_fields(stream_login_feed(spark, tables_dir), RECORD)
     query = write_text_stream(records, f"{work}/text", f"{work}/checkpoint", run_time,
-                              trigger={"availableNow": True})
+                              trigger=trigger or {"availableNow": True})
     query.awaitTermination()
     # Reading the run folder itself goes through the sink's commit log: only committed
     # files are seen.
@@ -76,19 +85,16 @@ def dedupe_stream(feed: DataFrame, within: str = "1 hour") -> DataFrame:
     the first arrival whatever order the copies are processed in, and the state for a record
     is dropped once its session closes.  Emitted rows are never retracted.
     """
-    # Merge each record's copies inside every input partition before the shuffle, so a record
-    # redelivered very many times is collapsed map-side instead of in one task.
-    feed.sparkSession.conf.set(LOCAL_SESSION_MERGE, "true")
     sessions = (feed.withWatermark("received_at", within)
                 .groupBy(*RECORD, F.session_window("received_at", within).alias("s"))
                 .agg(F.min("received_at").alias("received_at")))
     return sessions.select(*RECORD, "received_at")
 
 
-def run_stream_dedupe_login_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the complete feed through :func:`dedupe_stream`, closing every session; return the rows kept."""
-    return _run_windowed(spark, tables_dir, "stream_dedupe_login_feed", dedupe_stream,
-                         schemas.LOGIN_FEED)
+def run_stream_dedupe_login_feed(spark: SparkSession, tables_dir: str, within: str = "1 hour", **run) -> DataFrame:
+    """The feed's records, each at its first arrival, by :func:`dedupe_stream`."""
+    return _run_windowed(spark, tables_dir, "stream_dedupe_login_feed",
+                         lambda feed: dedupe_stream(feed, within), schemas.LOGIN_FEED, **run)
 
 
 # -- hourly distinct users -----------------------------------------------------------------
@@ -124,21 +130,32 @@ def approx_hourly_users(feed: DataFrame, lg_k: int = 14, lateness: str = "0 seco
             .select(F.col("w.start").alias("hour"), "appKey", "events", "uv_estimate"))
 
 
-def _run_windowed(spark: SparkSession, tables_dir: str, name: str, build, out_schema) -> DataFrame:
-    work = fresh_dir(spark, name)
+def _until_end(spark: SparkSession, tables_dir: str, build, write, work: str, finished: bool = True,
+               trigger: dict | None = None, max_files: int = MAX_FILES_PER_TRIGGER) -> None:
+    """Run ``build`` over the feed and hand it to ``write``; close all windows if the feed is finished.
+
+    The end marker is written after all data is read, and read by a second run from the same
+    checkpoint: in any earlier batch it would make the rows of later batches late.
+    """
     control = f"{work}/control"
     open_control(spark, control)
 
     def once() -> None:
-        marked = feed_with_end_marker(spark, stream_login_feed(spark, tables_dir), control)
-        drain(build(marked).writeStream.format("parquet").outputMode("append"),
-              f"{work}/checkpoint", f"{work}/out")
-
-    # The feed replayed here is complete, so its end marker is written up front and read in
-    # the same batch as the data.  The watermark then passes every window, and the batch
-    # Spark runs next (with no new data) emits all of them.
-    end_input(spark, control)
+        feed = stream_login_feed(spark, tables_dir, max_files=max_files)
+        writer, path = write(build(feed_with_end_marker(spark, feed, control)).writeStream)
+        drain(writer, f"{work}/checkpoint", path, trigger)
+
     once()
+    if finished:
+        end_input(spark, control)
+        once()
+
+
+def _run_windowed(spark: SparkSession, tables_dir: str, name: str, build, out_schema,
+                  work: str | None = None, **run) -> DataFrame:
+    work = work or fresh_dir(spark, name)
+    _until_end(spark, tables_dir, build,
+               lambda w: (w.format("parquet").outputMode("append"), f"{work}/out"), work, **run)
     return spark.read.schema(out_schema).parquet(f"{work}/out")
 
 
@@ -146,15 +163,16 @@ HOURLY_SCHEMA = "hour TIMESTAMP, appKey STRING, events BIGINT, uv BIGINT"
 APPROX_HOURLY_SCHEMA = "hour TIMESTAMP, appKey STRING, events BIGINT, uv_estimate DOUBLE"
 
 
-def run_stream_uv_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the complete feed through :func:`hourly_users`, closing every hour; return them all."""
-    return _run_windowed(spark, tables_dir, "stream_uv_hourly", hourly_users, HOURLY_SCHEMA)
+def run_stream_uv_hourly(spark: SparkSession, tables_dir: str, lateness: str = "0 seconds", **run) -> DataFrame:
+    """Events and distinct users of every hour, by :func:`hourly_users`."""
+    return _run_windowed(spark, tables_dir, "stream_uv_hourly",
+                         lambda feed: hourly_users(feed, lateness), HOURLY_SCHEMA, **run)
 
 
-def run_stream_approx_uv_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the complete feed through :func:`approx_hourly_users`, closing every hour."""
-    return _run_windowed(spark, tables_dir, "stream_approx_uv_hourly", approx_hourly_users,
-                         APPROX_HOURLY_SCHEMA)
+def run_stream_approx_uv_hourly(spark: SparkSession, tables_dir: str, lateness: str = "0 seconds", **run) -> DataFrame:
+    """Events and estimated users of every hour, by :func:`approx_hourly_users`."""
+    return _run_windowed(spark, tables_dir, "stream_approx_uv_hourly",
+                         lambda feed: approx_hourly_users(feed, lateness=lateness), APPROX_HOURLY_SCHEMA, **run)
 
 
 # -- late arrivals -------------------------------------------------------------------------
@@ -172,12 +190,13 @@ LATE_SCHEMA = ("appKey STRING, userId STRING, time STRING, received_at TIMESTAMP
                "event_time TIMESTAMP_NTZ, late BOOLEAN")
 
 
-def run_stream_late_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_late_split(spark: SparkSession, tables_dir: str, work: str | None = None,
+                          trigger: dict | None = None) -> DataFrame:
     """Route late records to ``late=true`` and the rest to ``late=false``; return both."""
-    work = fresh_dir(spark, "stream_late_split")
+    work = work or fresh_dir(spark, "stream_late_split")
     result = mark_late(stream_login_feed(spark, tables_dir))
     drain(result.writeStream.format("parquet").outputMode("append").partitionBy("late"),
-          f"{work}/checkpoint", f"{work}/out")
+          f"{work}/checkpoint", f"{work}/out", trigger)
     return spark.read.schema(LATE_SCHEMA).parquet(f"{work}/out")
 
 
@@ -197,30 +216,30 @@ def ingest_stream(feed: DataFrame, lateness: str = "10 minutes") -> DataFrame:
     return stored_form(feed_to_wide_rows(distinct, deduplicate=False))
 
 
-def run_stream_ingest_login_feed(spark: SparkSession, tables_dir: str,
-                                 path: str | None = None) -> DataFrame:
-    """Append the feed's wide rows to a stored table at ``path`` (new if not given).
+def run_stream_ingest_login_feed(spark: SparkSession, tables_dir: str, path: str | None = None,
+                                 lateness: str = "10 minutes", work: str | None = None, **run) -> DataFrame:
+    """Add the feed's wide rows to a stored table at ``path`` (new if not given); return the table.
 
-    The complete feed is replayed together with an end-of-input marker, so the last rows pass
-    the watermark and are written.
+    Rows go in by their keys, so a repeated batch or feed adds nothing, and other jobs may
+    write to the same table in between.
     """
-    work = fresh_dir(spark, "stream_ingest_login_feed")
+    work = work or fresh_dir(spark, "stream_ingest_login_feed")
     target = path or f"{work}/stored"
-    control = f"{work}/control"
-    open_control(spark, control)
 
-    def once() -> None:
-        marked = feed_with_end_marker(spark, stream_login_feed(spark, tables_dir), control)
-        drain(ingest_stream(marked).writeStream.format("parquet").outputMode("append")
-              .partitionBy("kind", "key_day"), f"{work}/checkpoint", target)
+    def insert(batch: DataFrame, batch_id: int) -> None:
+        insert_log_rows(batch.select("rowkey", "cells"), target)
 
-    end_input(spark, control)
-    once()
+    _until_end(spark, tables_dir, lambda feed: ingest_stream(feed, lateness),
+               lambda w: (w.outputMode("append").foreachBatch(insert), None), work, **run)
     return spark.read.schema(STORED_SCHEMA).parquet(target).select("rowkey", "cells")
 
 
 # -- the running report --------------------------------------------------------------------
 
+#: Parts into which the rows of one (group, user) pair are spread.
+PARTS = 16
+
+
 def running_report(feed: DataFrame) -> DataFrame:
     """Exact distinct users per app, channel and scene over everything seen so far.
 
@@ -229,20 +248,24 @@ def running_report(feed: DataFrame) -> DataFrame:
     Run in update mode: after each micro-batch only the changed groups are emitted.
     """
     keys = ["appKey", "ccode", "scene"]
-    pairs = feed.dropDuplicates([*keys, "userId"])
+    # A first pass per part of a pair's rows keeps a busy pair out of a single task.
+    part = F.pmod(F.xxhash64("time", "received_at"), F.lit(PARTS))
+    parts = feed.withColumn("part", part).dropDuplicates([*keys, "userId", "part"])
+    pairs = parts.dropDuplicates([*keys, "userId"])
     return pairs.groupBy(*keys).agg(F.count("userId").alias("uv"))
 
 
 REPORT_SCHEMA = "appKey STRING, ccode STRING, scene STRING, uv BIGINT, batch BIGINT"
 
 
-def run_stream_uv_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drain the feed through :func:`running_report`, keeping every batch's updates.
+def run_stream_uv_report(spark: SparkSession, tables_dir: str, work: str | None = None,
+                         trigger: dict | None = None) -> DataFrame:
+    """Run the feed through :func:`running_report`, keeping every batch's updates.
 
     Each batch's changed groups are written under their batch id (a replayed batch replaces
     its own folder), and the current report is each group's row from its latest batch.
     """
-    work = fresh_dir(spark, "stream_uv_report")
+    work = work or fresh_dir(spark, "stream_uv_report")
     out = f"{work}/updates"
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
@@ -251,7 +274,7 @@ def run_stream_uv_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     result = running_report(stream_login_feed(spark, tables_dir))
     drain(result.writeStream.outputMode("update").foreachBatch(write_updates),
-          f"{work}/checkpoint")
+          f"{work}/checkpoint", trigger=trigger)
     return current_report(spark, out)
 
 

@@ -1,4 +1,4 @@
-"""Following the log table as it grows, and the synthetic login stream.
+"""Following the log table as it grows.
 
 Two ways to follow a growing table of wide rows:
 
@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widelog import schemas
-from widelog.functions.text import format_event_time, format_row
+from widelog.functions.text import format_row
 from widelog.operators.decode import decode_log
 from widelog.operators.scan import check_bounds, salted_range
 from widelog.plans.batch import DEFAULT_START, DEFAULT_STOP
 from widelog.session import fresh_dir
 from widelog.sinks.text import run_folder
 from widelog.sources.tables import read_log_rows, stream_log_rows, table_path
-from widelog.streaming.runs import drain
+from widelog.streaming.runs import drain, started
 
 RECORD = schemas.LOG_FIELDS
 
@@ -52,18 +52,19 @@ def write_batch_text(folder: str, records: str):
 
 def run_stream_poll_range_text(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
                                stop: str = DEFAULT_STOP, base: str | None = None,
-                               run_time: datetime | None = None) -> DataFrame:
-    """Follow ``log_rows`` files in ``tables_dir``: append in-range rows as text, once each.
+                               run_time: datetime | None = None, work: str | None = None,
+                               trigger: dict | None = None) -> DataFrame:
+    """Follow ``log_rows`` as it grows: append in-range rows as text, once each.
 
     Lines go to ``<base>/<run stamp>``; the decoded records are kept beside them and
-    returned.  Restarting with the same checkpoint reads only files added since.
+    returned.  ``work`` and ``trigger`` as in :mod:`widelog.streaming.feed`.
     """
     check_bounds(start, stop)
-    work = fresh_dir(spark, "stream_poll_range_text")
-    folder = run_folder(base or f"{work}/text", run_time or datetime.now())
+    work = work or fresh_dir(spark, "stream_poll_range_text")
+    folder = run_folder(base or f"{work}/text", run_time or started(spark, work))
     records = f"{work}/records"
     decoded = poll_range(stream_log_rows(spark, tables_dir), start, stop)
-    drain(decoded.writeStream.foreachBatch(write_batch_text(folder, records)), f"{work}/checkpoint")
+    drain(decoded.writeStream.foreachBatch(write_batch_text(folder, records)), f"{work}/checkpoint", trigger=trigger)
     return (spark.read.schema(schemas.LOG_RECORD).option("recursiveFileLookup", "true")
             .parquet(records))
 
@@ -111,30 +112,3 @@ def run_stream_poll_range_snapshot(spark: SparkSession, tables_dir: str,
     poll_snapshots(spark, table_path(tables_dir, "log_rows"), start, stop, f"{work}/out",
                    f"{work}/checkpoint", polls)
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{work}/out")
-
-
-def synthetic_logs(spark: SparkSession, rows_per_second: int = 1, partitions: int | None = None,
-                   rows_per_batch: int | None = None, start: datetime | None = None) -> DataFrame:
-    """An unbounded stream of generated login records (one per second by default).
-
-    ``appKey``, ``ccode`` and ``userId`` are random UUIDs, ``scene`` an integer 0-9999 as text,
-    ``type`` is ``login_in`` and ``time`` the generation time as zone-less ISO text.  With
-    ``rows_per_batch`` the ``rate-micro-batch`` source gives a fixed number of rows per batch.
-    """
-    if rows_per_batch:
-        reader = (spark.readStream.format("rate-micro-batch")
-                  .option("rowsPerBatch", rows_per_batch)
-                  .option("startTimestamp", int((start or datetime.now()).timestamp() * 1000)))
-    else:
-        reader = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second)
-    if partitions:
-        reader = reader.option("numPartitions", partitions)
-    ticks = reader.load()
-    return ticks.select(
-        F.expr("uuid()").alias("appKey"),
-        F.expr("uuid()").alias("ccode"),
-        F.floor(F.rand() * 10000).cast("int").cast("string").alias("scene"),
-        F.lit("login_in").alias("type"),
-        F.expr("uuid()").alias("userId"),
-        format_event_time(F.col("timestamp").cast("timestamp_ntz")).alias("time"),
-    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,13 +22,35 @@ MARKER = "_end_of_input"
 MARKED_FEED = T.StructType(schemas.LOGIN_FEED.fields + [T.StructField(MARKER, T.BooleanType())])
 
 
-def drain(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> None:
-    """Start ``writer`` with its checkpoint, process everything available, then stop."""
-    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+def drain(writer: DataStreamWriter, checkpoint: str, path: str | None = None,
+          trigger: dict | None = None) -> None:
+    """Start ``writer`` with its checkpoint, process everything available, then stop.
+
+    With another ``trigger``, e.g. ``{"processingTime": "1 minute"}``, it runs until cancelled.
+    Fails if rows came after the watermark had closed their window, as they are not in the
+    result; a longer lateness lets them in.
+    """
+    writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
     query = writer.start(path) if path else writer.start()
     query.awaitTermination()
     if query.exception():
         raise query.exception()
+    late = sum(s.numRowsDroppedByWatermark for p in query.recentProgress for s in p.stateOperators)
+    if late:
+        raise RuntimeError(f"{late} rows came after their window was closed; allow for more lateness")
+
+
+def started(spark: SparkSession, work: str) -> datetime:
+    """When the job with the work folder ``work`` first ran: now, unless it has run before."""
+    path = f"{work}/started"
+    try:
+        return spark.read.schema("at TIMESTAMP_NTZ").parquet(path).first().at
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    now = datetime.now()
+    spark.sql(f"SELECT TIMESTAMP_NTZ'{now}' AS at").write.parquet(path)
+    return now
 
 
 def feed_with_end_marker(spark: SparkSession, feed: DataFrame, control_dir: str) -> DataFrame:
