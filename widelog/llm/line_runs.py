@@ -7,7 +7,7 @@ named by the ranks of the first and the last 2**k of those lines.  The first mem
 interval is the original; in later ones the shared run is deleted.
 
 Only suffixes whose prefix occurs twice go on to the next doubling, so the work shrinks with
-every pass and ends at the longest repeated run.
+every pass.  It ends at the length of the runs looked for; longer ones are made up of those.
 """
 
 from __future__ import annotations
@@ -39,15 +39,16 @@ def _ranked(rows: DataFrame, *by: str) -> DataFrame:
     return rows.join(ranks, list(by)).drop(*by)
 
 
-def _suffix_ranks(first: DataFrame) -> DataFrame:
-    """Ranks by the first 2**``k`` lines for every ``k`` at which a suffix still has an equal."""
-    ranks, levels, k = first.select("doc", "at", "rank"), [], 0
-    while not ranks.isEmpty():
-        levels.append(ranks.withColumn("k", F.lit(k)))
+def _suffix_ranks(first: DataFrame, longest: int) -> DataFrame:
+    """Ranks by the first 2**``k`` lines, up to ``longest``, of the suffixes that have an equal there."""
+    ranks, k = first.select("doc", "at", "rank"), 0
+    levels = [ranks.withColumn("k", F.lit(k))]
+    while 2 ** (k + 1) <= longest and not ranks.isEmpty():
         second = ranks.select("doc", (F.col("at") - 2**k).alias("at"), F.col("rank").alias("y"))
         pairs = ranks.withColumnRenamed("rank", "x").join(second, ["doc", "at"])
         ranks, k = stored(_ranked(pairs, "x", "y"), "suffix_ranks"), k + 1
-    return reduce(DataFrame.unionByName, levels, ranks.withColumn("k", F.lit(k)))
+        levels.append(ranks.withColumn("k", F.lit(k)))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def _least_runs(first: DataFrame, min_words: int) -> DataFrame:
@@ -77,7 +78,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
     """``doc`` and ``line`` of every line in a later copy of a run of lines with ``min_words`` words."""
     lines = _lines(docs, id_col, text_col)
     first = stored(_ranked(lines.select("doc", "at", "line", "words", F.col("said.a").alias("a"), F.col("said.b").alias("b")), "a", "b"), "repeated_lines")
-    ranks = _suffix_ranks(first)
+    # A line has a word at least, so no run named below is longer than min_words lines.
+    ranks = _suffix_ranks(first, min_words)
     runs = _least_runs(first, min_words).withColumn("k", F.floor(F.log2("n")).cast("int"))
     head = ranks.select("doc", F.col("at").alias("start"), "k", F.col("rank").alias("x"))
     tail = ranks.select("doc", F.col("at").alias("end"), "k", F.col("rank").alias("y"))
