@@ -336,3 +336,36 @@ def apply_cell_puts(spark: SparkSession, tables_dir: str, path: str | None = Non
         stored.build_log_table(_rows(spark, tables_dir), target)
     stored.merge_cell_puts(spark, _cells(spark, tables_dir), target)
     return stored.read_stored(spark, target).select("rowkey", "cells")
+
+
+def uv_report_restatement(spark: SparkSession, tables_dir: str, start: str | None = None, stop: str | None = None,
+                          path: str | None = None, base: str | None = None,
+                          run_time: datetime | None = None) -> DataFrame:
+    """Merge the later cell writes into the stored table, publish the report anew, list what changed.
+
+    One row per group whose count differs; a report without the group gives NULL.  Without
+    bounds every valid key counts.  The new report is written to ``<base>/<run stamp>``.  With
+    no ``path`` the stored table is first built from ``log_rows`` in a new folder.
+    """
+    if (start, stop) != (None, None):
+        scan.check_bounds(start, stop)
+    shared_dir(spark)
+    target = path
+    if target is None:
+        target = fresh_dir(spark, "stored_log")
+        stored.build_log_table(_rows(spark, tables_dir), target)
+
+    def current() -> DataFrame:
+        rows = stored.read_stored_log(spark, target)
+        if (start, stop) == (None, None):
+            return report.distinct_users(decode.decode_log(rows)).checkpoint()
+        return report.uv_report(rows, start, stop).checkpoint()
+
+    before = current()
+    stored.merge_cell_puts(spark, _cells(spark, tables_dir), target)
+    after = current()
+    write_text(after, base or fresh_dir(spark, "uv_report_restatement"), run_time)
+    both = before.withColumnRenamed("uv", "uv_before").unionByName(
+        after.withColumnRenamed("uv", "uv_after"), allowMissingColumns=True)
+    counts = both.groupBy(*report.REPORT_KEYS).agg(*(F.max(c).alias(c) for c in ("uv_before", "uv_after")))
+    return counts.where(~F.col("uv_before").eqNullSafe(F.col("uv_after")))
