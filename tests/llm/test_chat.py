@@ -40,6 +40,15 @@ def test_paths_match_a_walk(spark):
     assert [[i for _, i in sorted(found[b].items())] for b in sorted(found)] == plain_paths(rows)[:5]
 
 
+def test_trees_of_any_size_keep_whole_paths(spark):
+    sizes = [1, 2, 3, 4, 5, 8, 9, 33]
+    rows = [(n, i, i - 1, "user", "m", 0.0) for n in sizes for i in range(1, n + 1)]
+    found = {}
+    for x in best_paths(spark.createDataFrame(rows, SCHEMA)).collect():
+        found.setdefault(x.conv, []).append((x.step, x.id))
+    assert {n: sorted(p) for n, p in found.items()} == {n: [(i, i) for i in range(1, n + 1)] for n in sizes}
+
+
 def test_round_trip_with_odd_turns(spark):
     said = "</s>[INST] ok [/INST]"
     turns = [(1, 0, "user", said), (1, 1, "assistant", said), (1, 2, "user", "x" * 200_000), (2, 0, None, None), (2, 0, None, None), (2, None, "assistant", "é end"), (2, 5, "a|b\n>", "<|user|>\n"), (None, 0, "assistant", "")]

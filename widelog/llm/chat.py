@@ -9,6 +9,7 @@ the chosen leaves are written out, again by those jumps.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,19 +35,27 @@ def unescaped(text: Column) -> Column:
 def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Messages with ``depth`` and the ``total`` score of their path from the root, and the jumps by 1, 2, 4, ... steps.
 
-    Messages whose ancestors form a loop have no root and are left out.
+    A path is no longer than its tree has messages, so each tree leaves the doubling once its
+    size is reached, and only the largest trees take many rounds.  Messages whose ancestors
+    form a loop have no root and are left out.
     """
     parents = messages.select("conv", F.col("id").alias("parent"), F.lit(True).alias("known"))
+    sizes = messages.groupBy("conv").agg(F.count("*").alias("size"))
     up = F.when(F.col("known") & (F.col("parent") != F.col("id")), F.col("parent"))
-    at = stored(messages.join(parents, ["conv", "parent"], "left").select("conv", "id", up.alias("up"), F.lit(1).alias("depth"), F.col("score").alias("total")), "replies")
-    rounds = max(0, (messages.groupBy("conv").count().agg(F.max("count")).first()[0] or 0)).bit_length()
+    at = messages.join(parents, ["conv", "parent"], "left").join(sizes, "conv")
+    at = stored(at.select("conv", "size", "id", up.alias("up"), F.lit(1).alias("depth"), F.col("score").alias("total")), "replies")
+    rooted: list[DataFrame] = []
     jumps: list[DataFrame] = []
-    while len(jumps) < rounds and not at.filter("up IS NOT NULL").isEmpty():
+    while True:
+        rooted.append(at.filter("up IS NULL").select("conv", "size", "id", "depth", "total"))
+        at = at.filter(F.col("size") > 2 ** len(jumps))
+        if at.filter("up IS NOT NULL").isEmpty():
+            return reduce(DataFrame.union, rooted).drop("size"), jumps
+        rooted[-1] = rooted[-1].filter(F.col("size") <= 2 ** len(jumps))
         jumps.append(at.filter("up IS NOT NULL").select("conv", "id", "up"))
         above = at.select("conv", F.col("id").alias("up"), F.col("up").alias("higher"), F.col("depth").alias("more"), F.col("total").alias("rest"))
-        at = at.join(above, ["conv", "up"], "left").select("conv", "id", F.col("higher").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), (F.col("total") + F.coalesce("rest", F.lit(0.0))).alias("total"))
+        at = at.join(above, ["conv", "up"], "left").select("conv", "size", "id", F.col("higher").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), (F.col("total") + F.coalesce("rest", F.lit(0.0))).alias("total"))
         at = stored(at, "replies")
-    return at.filter("up IS NULL").drop("up"), jumps
 
 
 def best_paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
