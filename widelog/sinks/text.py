@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -44,3 +45,17 @@ def write_text_stream(df: DataFrame, base: str, checkpoint: str, run_time: datet
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start(folder)
+
+
+def print_batches(folder: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer that prints each value of the batch's column ``line``.
+
+    Lines are first kept under ``folder`` and printed from there, so that memory holds one
+    partition at a time.  A batch retried after a failure is kept once, but printed again.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept = f"{folder}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(kept)
+        for row in batch.sparkSession.read.schema(batch.schema).parquet(kept).toLocalIterator():
+            print(row.line, flush=True)
+    return write

@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from widelog import schemas
+from widelog.functions.text import format_row
 from widelog.functions.times import parse_event_time, utc_wall_time
 from widelog.operators.decode import select_fields
 from widelog.operators.feed import feed_to_wide_rows
 from widelog.operators.report import approx_users
 from widelog.plans.sql import query
 from widelog.session import fresh_dir
-from widelog.sinks.text import run_folder, write_text_stream
+from widelog.sinks.text import print_batches, run_folder, write_text_stream
 from widelog.sources.stored import STORED_SCHEMA, insert_log_rows, stored_form
 from widelog.sources.tables import MAX_FILES_PER_TRIGGER, stream_login_feed
 from widelog.streaming.runs import drain, end_input, feed_with_end_marker, open_control, started
@@ -74,6 +75,16 @@ def run_stream_sink_text(spark: SparkSession, tables_dir: str, work: str | None
     return spark.read.text(run_folder(f"{work}/text", run_time)).select(F.col("value").alias("line"))
 
 
+def run_stream_console_print(spark: SparkSession, tables_dir: str, work: str | None = None,
+                             trigger: dict | None = None) -> DataFrame:
+    """Print each of the feed's log records as a text line as it arrives; return the lines."""
+    work = work or fresh_dir(spark, "stream_console_print")
+    lines = stream_login_feed(spark, tables_dir).select(format_row(*RECORD).alias("line"))
+    drain(lines.writeStream.foreachBatch(print_batches(f"{work}/lines")), f"{work}/checkpoint", trigger=trigger)
+    return (spark.read.schema("line STRING").option("recursiveFileLookup", "true")
+            .parquet(f"{work}/lines"))
+
+
 # -- de-duplication ------------------------------------------------------------------------
 
 def dedupe_stream(feed: DataFrame, within: str = "1 hour") -> DataFrame:
