@@ -27,3 +27,10 @@ def test_odd_pages(spark):
     out = {r.i: r.t for r in spark.createDataFrame(rows, "i int, html string").select("i", page_text(F.col("html")).alias("t")).collect()}
     assert (out[1], out[2], out[3]) == ("", "", LONG + "\nx")
     assert out[5].count("\n") == 2999
+
+
+def test_classes_around_the_article():
+    assert main_text(f'<div class="content has-sidebar"><article class="post category-social"><p>{LONG}</p></article></div>') == LONG
+    assert main_text(f'<div class="widget"><main class="social"><p>{LONG}</p></main></div>') == LONG
+    assert main_text(f'<div class="has-sidebar"><p>{LONG}</p></div><div class="related-posts"><p>{LONG}</p></div>') == LONG
+    assert main_text(f'<article><p>{LONG}</p></article><div id="comments"><article><p>{LONG}</p></article></div>') == LONG

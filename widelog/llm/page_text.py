@@ -27,11 +27,13 @@ STOP_WORDS = frozenset(
 #: Tags that never hold the main text, and tags that declare where it is.
 ASIDE_TAGS = frozenset("nav header footer aside form button select textarea script style noscript template iframe svg dialog head".split())
 MAIN_TAGS = frozenset(["article", "main"])
-#: Words in class, id or role that mark a region as no part of the article.
+#: Values in class, id or role that mark a region as no part of the article, written without hyphens and digits.
 ASIDE_WORDS = frozenset(
     "ad ads adbox advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer form header "
     "legal login masthead menu modal nav navbar navigation newsletter notice notification pagination popup promo promoted promotion recommended "
-    "related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget "
+    "adbanner adcontainer adslot adunit adwrapper commentlist commentsarea cookiebanner cookienotice mainmenu mainnav mainnavigation navmenu "
+    "newslettersignup pagefooter relatedarticles relatedlinks relatedposts sharebuttons sitefooter siteheader sitenavigation sociallinks socialshare".split()
 )
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header "
@@ -61,6 +63,7 @@ class _Blocks(HTMLParser):
         self.open: list[tuple[str, bool]] = []
         self.depth: Counter[str] = Counter()
         self.asides = 0
+        self.declared = False
         self.said: list[str] = []
         self.linked = 0
 
@@ -77,13 +80,18 @@ class _Blocks(HTMLParser):
             self.said.append(" ")
         if tag in VOID_TAGS:
             return
-        marks = re.findall(r"[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
+        marks = [re.sub(r"[^a-z]", "", m) for k, v in attrs if k in ("class", "id", "role") for m in (v or "").lower().split()]
         aside = tag in ASIDE_TAGS or (tag not in ("html", "body") and tag in BLOCK_TAGS and not ASIDE_WORDS.isdisjoint(marks))
         if aside and tag not in BLOCK_TAGS:
             self.finish()
         self.open.append((tag, aside))
         self.depth[tag] += 1
         self.asides += aside
+        if tag == "main" or (tag == "article" and not self.declared):
+            # No class rules out what holds the article; later article tags may be comments or teasers.
+            self.open = [(name, out and name in ASIDE_TAGS) for name, out in self.open]
+            self.asides = sum(out for _, out in self.open)
+            self.declared = self.declared or not self.asides
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS or tag in ASIDE_TAGS:
