@@ -34,3 +34,9 @@ def test_classes_around_the_article():
     assert main_text(f'<div class="widget"><main class="social"><p>{LONG}</p></main></div>') == LONG
     assert main_text(f'<div class="has-sidebar"><p>{LONG}</p></div><div class="related-posts"><p>{LONG}</p></div>') == LONG
     assert main_text(f'<article><p>{LONG}</p></article><div id="comments"><article><p>{LONG}</p></article></div>') == LONG
+
+
+def test_link_lists_in_a_declared_article():
+    links = "".join(f"<li><a href='/{i}'>Topic number {i}</a></li>" for i in range(5))
+    page = f"<main><ul>{links}</ul><h1>Title</h1><p>Short one.</p><p>{LONG}</p><p><a href='/x'>One link</a></p><p>{LONG}</p><h2>Related</h2><ul>{links}</ul></main>"
+    assert main_text(page) == f"Title\nShort one.\n{LONG}\nOne link\n{LONG}"

@@ -3,7 +3,7 @@
 A page is cut into blocks at block-level tags.  The first pass decides the clear cases: by
 the region a block stands in, its share of linked text, its length and its share of stop
 words.  The second pass gives each block that is still open, mostly short ones, the label of
-the nearest decided block before or after it.
+the nearest decided block before or after it; headings go with what follows them.
 """
 
 from __future__ import annotations
@@ -39,6 +39,7 @@ BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header "
     "hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead title tr ul".split()
 )
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: A paragraph of at least LONG words is judged by itself, GOOD and BAD being shares of stop words.
 LONG, GOOD, BAD, LINKED = 15, 0.2, 0.08, 0.4
@@ -46,12 +47,13 @@ LONG, GOOD, BAD, LINKED = 15, 0.2, 0.08, 0.4
 
 @dataclass
 class Block:
-    """Text between two block-level tags, with the words in links and the region it stands in."""
+    """Text between two block-level tags, with the words in links, the region it stands in and whether it is a heading."""
 
     text: str
     linked: int
     aside: bool
     main: bool
+    heading: bool
 
 
 class _Blocks(HTMLParser):
@@ -70,7 +72,7 @@ class _Blocks(HTMLParser):
     def finish(self) -> None:
         text = " ".join("".join(self.said).split())
         if text:
-            self.blocks.append(Block(text, self.linked, self.asides > 0, any(self.depth[t] for t in MAIN_TAGS)))
+            self.blocks.append(Block(text, self.linked, self.asides > 0, any(self.depth[t] for t in MAIN_TAGS), any(self.depth[t] for t in HEADINGS)))
         self.said, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -118,15 +120,26 @@ def blocks_of(html: str) -> list[Block]:
     return parser.blocks
 
 
-def _decided(block: Block, declared: bool) -> bool | None:
-    """The first pass: whether a block is main text, None if that is open."""
+def _links(block: Block) -> bool:
+    """Whether too much of a block is linked for a text."""
+    return block.linked > LINKED * len(block.text.split())
+
+
+def _decided(block: Block, declared: bool, listed: bool) -> bool | None:
+    """The first pass: whether a block is main text, None if that is open.
+
+    ``listed`` says that a block next to it in its region is mostly linked.  In a declared
+    article a single linked line may be part of the text, but several are a menu.
+    """
     if block.aside or (declared and not block.main):
         return False
     tokens = block.text.split()
     stops = sum(t.strip(".,;:!?()\"'").lower() in STOP_WORDS for t in tokens) / len(tokens)
-    if len(tokens) >= LONG and stops >= GOOD and block.linked <= LINKED * len(tokens):
+    if len(tokens) >= LONG and stops >= GOOD and not _links(block):
         return True
-    if not declared and (block.linked > LINKED * len(tokens) or (len(tokens) >= LONG and stops < BAD)):
+    if _links(block) and (listed or not declared or len(tokens) >= LONG):
+        return False
+    if not declared and len(tokens) >= LONG and stops < BAD:
         return False
     return None
 
@@ -135,12 +148,14 @@ def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if there is none.
 
     Where a page declares its article, blocks elsewhere are out, and blocks in it are only
-    compared with each other, so that short paragraphs of an article stay.
+    compared with each other, so that short paragraphs of an article stay.  Lists of links in it are out.
     """
     blocks = blocks_of(html or "")
     declared = any(b.main and not b.aside for b in blocks)
-    labels = [_decided(b, declared) for b in blocks]
     near = [i for i, b in enumerate(blocks) if not declared or (b.main and not b.aside)]
+    linked = [_links(blocks[i]) for i in near]
+    listed = {i for n, i in enumerate(near) if any(linked[max(n - 1, 0) : n] + linked[n + 1 : n + 2])}
+    labels = [_decided(b, declared, i in listed) for i, b in enumerate(blocks)]
     before: dict[int, tuple[int, bool]] = {}
     after: dict[int, tuple[int, bool]] = {}
     for order, seen in ((near, before), (near[::-1], after)):
@@ -154,7 +169,8 @@ def main_text(html: str | None) -> str:
     for i, block in enumerate(blocks):
         label = labels[i]
         if label is None:
-            sides = [(abs(i - j), not good, good) for j, good in (seen[i] for seen in (before, after) if i in seen)]
+            ways = (after,) if block.heading and i in after else (before, after)
+            sides = [(abs(i - j), not good, good) for j, good in (seen[i] for seen in ways if i in seen)]
             label = min(sides)[2] if sides else declared
         if label:
             kept.append(block.text)
