@@ -30,3 +30,18 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 5]
     assert find_leaks(docs, bench.limit(0)).count() == 0
     assert find_leaks(spark.createDataFrame([], DOC_SCHEMA), bench).count() == 0
+
+
+def test_edited_passages_are_found(spark):
+    said = [f"{a}{b}" for a in ("lo", "mi", "ren", "tu") for b in "abcdefghij"]  # made-up words
+    one = [*said[:20], "more", *said[20:]]
+    two = [*said[:13], "more", *said[13:27], "again", *said[27:]]
+    less = [*said[:20], *said[21:]]
+    apart = PROSE.join(" ".join(said[i : i + 10]) + ". " for i in (0, 10, 20, 30))
+    texts = [PROSE + " ".join(t) + " " + PROSE for t in (one, two, less)] + [PROSE * 9 + apart]
+    assert found(spark, texts, [(1, " ".join(said))]) == {(0, 1): 0, (1, 1): 0, (2, 1): 0}
+
+
+def test_names_of_one_and_more_words(spark):
+    longer = ITEM.replace("Anna", "Omar Ben Said")
+    assert found(spark, [longer], [(1, ITEM)]) == {(0, 1): 2}

@@ -1,21 +1,23 @@
 """Benchmark decontamination by templates: catches questions whose numbers or names were changed.
 
 Texts are reduced to templates in which numbers, names and units are typed placeholders.
-Windows of template words are hash-joined with those of the benchmark.  Where enough
-windows of an item match at one alignment, the slots are compared: a changed question
-replaces each value by the same other value throughout, while a chance match does not.
+Windows of template words are hash-joined with those of the benchmark.  Matches near each
+other in a document add up, so that words put in or left out do not hide an item.  Where
+enough windows match, the slots are compared: a changed question replaces each value by the
+same other value throughout, while a chance match does not.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from widelog.llm.common import counted, packed, stored, text_key, unpacked, words
+from widelog.llm.common import counted, let, packed, stored, text_key, unpacked, words
 
 NUMBER, NAME, UNIT = "#", "@", "~"
-#: Marks names while texts are cleaned; a private-use character that no text needs.
-MARK = ""
+#: While texts are cleaned, these mark names, mark other capitalised words and join the words of
+#: one name; private-use characters that no text needs.
+MARK, FIRST, JOIN = "", "", ""
 #: Units of measure that count as such after a number.
 UNITS = (
     "mm cm m km in inch inches ft foot feet yard yards mile miles mg g kg lb lbs oz ton tons ml l liter liters litre litres "
@@ -25,19 +27,29 @@ UNITS = (
 NAME_WORD = r"(?<=[^\x20\x09-\x0D.!?:;…\"“”»)\]]\x20)\p{Lu}[\p{L}\p{M}'’-]*"
 #: Windows of so many template words, of which so many at least must not be placeholders.
 WINDOW, LITERALS = 5, 3
+#: Matches of an item belong together if what was put in between them is at most this share of its words.
+SPREAD = 0.5
 
 
 def cleaned(text: Column) -> Column:
-    """The text in lower case without punctuation, its names marked."""
+    """The text in lower case without punctuation, its names marked and each of them one word."""
     marked = F.regexp_replace(F.coalesce(text, F.lit("")), NAME_WORD, MARK + "$0")
-    return F.lower(F.regexp_replace(marked, rf"[^\p{{L}}\p{{M}}\p{{N}}{MARK}\x20\x09-\x0D]+", ""))
+    bare = F.regexp_replace(marked, rf"[^\p{{L}}\p{{M}}\p{{N}}{MARK}\x20\x09-\x0D]+", "")
+    firsts = F.regexp_replace(bare, r"\p{Lu}(?<!\S\p{Lu})", FIRST + "$0")
+    return F.lower(F.regexp_replace(firsts, rf"([{MARK}{FIRST}]\S*)\x20(?={MARK})", "$1" + JOIN))
 
 
-def template(clean: Column) -> Column:
-    """Cleaned text with placeholders, word for word."""
+def templates(clean: Column) -> tuple[Column, Column]:
+    """Cleaned text with placeholders, word for word: words that begin a sentence as they are, and as names."""
     numbers = F.regexp_replace(clean, r"(?<!\S)\p{N}\S*", NUMBER)
     names = F.regexp_replace(numbers, rf"{MARK}\S*", NAME)
-    return F.regexp_replace(names, rf"(?<={NUMBER}\x20)(?:{'|'.join(UNITS)})(?!\S)", UNIT)
+    typed = F.regexp_replace(names, rf"(?<={NUMBER}\x20)(?:{'|'.join(UNITS)})(?!\S)", UNIT)
+    return F.translate(typed, FIRST, ""), F.regexp_replace(typed, rf"{FIRST}\S*", NAME)
+
+
+def _said(clean: Column) -> Column:
+    """The words of cleaned text without marks."""
+    return words(F.translate(clean, MARK + FIRST, ""))
 
 
 def _windows(tokens: Column) -> Column:
@@ -47,9 +59,37 @@ def _windows(tokens: Column) -> Column:
 
 
 def _items(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Distinct items with cleaned words and template words."""
+    """Distinct items with cleaned words and template words, a row for each template (``form``)."""
     rows = benchmark.select(F.col(id_col).alias("item_id"), cleaned(F.col(text_col)).alias("clean")).distinct()
-    return rows.select("item_id", F.xxhash64("item_id", "clean").alias("item"), words(F.col("clean")).alias("said"), words(template(F.col("clean"))).alias("slots"))
+    rows = rows.select("item_id", "clean", templates(F.col("clean"))[0].alias("form"))
+    return rows.select(
+        "item_id", F.xxhash64("item_id", "clean").alias("item"), F.xxhash64("item_id", "clean", "form").alias("form"),
+        _said(F.col("clean")).alias("said"), words(F.col("form")).alias("slots"),
+    )
+
+
+def _alignments(hits: DataFrame, totals: DataFrame, min_share: float) -> DataFrame:
+    """Where enough windows of a form match close together: ``shifts`` has for each window how far on it
+    stands in the document, NULL if it does not, and ``shift`` is that of most windows."""
+    enough = hits.select("key", "form", "at").distinct().groupBy("key", "form").agg(F.count("*").alias("n")).join(F.broadcast(totals), "form")
+    enough = stored(enough.filter(F.col("n") >= min_share * F.col("windows")).drop("n"), "leak_candidates")
+    rows = hits.join(enough, ["key", "form"]).groupBy("key", "form", "length", "windows", "shift").agg(F.collect_list("at").alias("ats"))
+    # Range frames take whole numbers, so shifts are counted in thousandths of the item's length.
+    place = F.floor(F.col("shift") * 1000 / F.col("length"))
+    near = Window.partitionBy("key", "form").orderBy(place).rangeBetween(0, int(1000 * SPREAD))
+    rows = rows.withColumn("near", F.collect_list(F.struct((-F.size("ats")).alias("few"), "shift", "ats")).over(near))
+    # A window that matches in several places counts where most others do.
+    at_best = lambda near: F.transform(F.sequence(F.lit(0), F.col("length") - WINDOW), lambda at: F.get(F.filter(near, lambda m: F.array_contains(m["ats"], at)), F.lit(0))["shift"])
+    shifts = let(F.array_sort("near"), at_best)
+    share = F.size(F.filter("shifts", lambda s: s.isNotNull())) / F.col("windows")
+    rows = rows.select("key", "form", "windows", F.array_min("near")["shift"].alias("shift"), shifts.alias("shifts")).withColumn("share", share)
+    best = rows.groupBy("key", "form", "shift").agg(F.max(F.struct("share", "shifts")).alias("best"))
+    return best.select("key", "form", "shift", "best.*").filter(F.col("share") >= min_share)
+
+
+def _steady(values: Column) -> Column:
+    """Whether each value ``a`` of an item's slots has one value ``b`` in the document."""
+    return F.size(F.array_distinct(values)) == F.size(F.array_distinct(values["a"]))
 
 
 def find_leaks(
@@ -58,9 +98,9 @@ def find_leaks(
     """One row per row of ``docs`` and benchmark item found in it: the row's columns with
     ``item_id``, ``share`` and ``changed``.
 
-    An item counts as found where at least ``min_share`` of its windows match in one
-    alignment and every slot value of the item maps to one value in the document.
-    ``changed`` is the number of slots whose value differs; 0 for a verbatim leak.
+    An item counts as found where at least ``min_share`` of its windows match close together
+    and every slot value of the item maps to one value in the document.
+    ``changed`` is the number of slots in these windows whose value differs; 0 for a verbatim leak.
 
     NULL and empty texts match nothing, nor do items of fewer than five words or without a
     window of three literal words.  Equal documents are all reported; equal items count
@@ -69,34 +109,28 @@ def find_leaks(
     items = stored(_items(benchmark, item_col, item_text_col), "leak_items")
     placeholder = lambda t: t.isin(NUMBER, NAME, UNIT)
     literal = F.size(F.filter(F.slice("slots", F.col("at") + 1, WINDOW), lambda t: ~placeholder(t))) >= LITERALS
-    probes = items.select("item", "slots", F.posexplode(_windows(F.col("slots"))).alias("at", "h")).filter(literal).select("item", "at", "h")
-    probes = stored(probes, "leak_probes")
-    totals = probes.groupBy("item").agg(F.count("*").alias("windows"))
-
-    tokens = docs.select(text_key(F.col(text_col)).alias("key"), words(template(cleaned(F.col(text_col)))).alias("slots"))
-    hits = tokens.select("key", F.posexplode(_windows(F.col("slots"))).alias("pos", "h")).join(counted(probes), "h")
-    found = (
-        hits.select("key", "item", "at", (F.col("pos") - F.col("at")).alias("shift")).distinct()
-        .groupBy("key", "item", "shift")
-        .agg(F.count("*").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"))
-        .join(totals, "item")
-        .withColumn("share", F.col("n") / F.col("windows"))
-        .filter(F.col("share") >= min_share)
-    )
-    found = stored(found.select("key", "item", "shift", "first", "last", "share"), "leak_alignments")
+    probes = items.select("form", "slots", F.posexplode(_windows(F.col("slots"))).alias("at", "h")).filter(literal)
+    probes = stored(probes.select("form", "at", "h", F.size("slots").alias("length")), "leak_probes")
+    totals = probes.groupBy("form", "length").agg(F.count("*").alias("windows"))
+
+    plain, named = templates(F.col("clean"))
+    tokens = docs.select(text_key(F.col(text_col)).alias("key"), cleaned(F.col(text_col)).alias("clean")).select("key", words(plain).alias("plain"), words(named).alias("named"))
+    tokens = tokens.select("*", F.greatest(F.size("plain") - (WINDOW - 1), F.lit(0)).alias("n"))
+    both = tokens.select("key", "n", F.posexplode(_windows(F.col("plain"))).alias("pos", "h"))
+    hits = both.join(counted(probes.drop("length")), "h").select("key", "form", "at", (F.col("pos") % F.col("n") - F.col("at")).alias("shift")).distinct()
+    found = stored(_alignments(stored(hits, "leak_hits"), totals, min_share), "leak_alignments")
 
     # From here on only documents with an alignment are handled.
     keys = counted(stored(found.select("key").distinct(), "leaking_texts"))
     held = stored(packed(docs, key=text_key(F.col(text_col)), text=F.col(text_col)).join(keys, "key", "left_semi"), "leaking_documents")
-    rows = held.groupBy("key").agg(F.first("text").alias("text")).join(found, "key").join(items, "item")
-    length = F.col("last") - F.col("first") + WINDOW
-    here = lambda tokens, start: F.slice(tokens, start + 1, length)
-    pairs = F.zip_with(here(F.col("said"), F.col("first")), here(F.col("doc_said"), F.col("first") + F.col("shift")), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    values = F.filter(F.zip_with(here(F.col("slots"), F.col("first")), pairs, lambda t, ab: F.when(placeholder(t), ab)), lambda ab: ab.isNotNull())
-    rows = rows.withColumn("doc_said", words(cleaned(F.col("text")))).withColumn("values", values)
-    steady = F.size(F.array_distinct("values")) == F.size(F.array_distinct(F.col("values")["a"]))
+    rows = held.groupBy("key").agg(F.first("text").alias("text")).join(found, "key").join(items, "form")
+    # A slot is compared where a window over it matches.
+    over = lambda i: F.coalesce(*(F.when(i >= k, F.get("shifts", F.greatest(i - k, F.lit(0)))) for k in range(WINDOW)))
+    slot = lambda said: lambda t, i: F.when(placeholder(t) & over(i).isNotNull(), F.struct(F.get("said", i).alias("a"), F.get(said, i + over(i)).alias("b")))
+    values = let(_said(cleaned(F.col("text"))), lambda said: F.filter(F.transform("slots", slot(said)), lambda v: v.isNotNull()))
+    rows = stored(rows.select("key", "item", "item_id", "share", "shift", values.alias("values")), "leak_values")
     changed = F.size(F.filter("values", lambda v: ~v["a"].eqNullSafe(v["b"])))
-    best = rows.filter(steady).withColumn("changed", changed)
+    best = rows.filter(_steady(F.col("values"))).withColumn("changed", changed)
     # Of several alignments of one item in one document, the closest is reported.
     order = F.struct(F.col("share"), (-F.col("changed")).alias("same"), -F.col("shift"))
     per_item = stored(best.groupBy("key", "item").agg(F.max(order).alias("best"), F.first("item_id").alias("item_id")), "leak_verdicts")
