@@ -45,3 +45,10 @@ def test_edited_passages_are_found(spark):
 def test_names_of_one_and_more_words(spark):
     longer = ITEM.replace("Anna", "Omar Ben Said")
     assert found(spark, [longer], [(1, ITEM)]) == {(0, 1): 2}
+
+
+def test_names_that_begin_sentences(spark):
+    item = "Ann has 3 pens. Bob has 5 pens. Cat has 7 pens. How many pens do they have?"
+    changed = item.replace("Ann", "Omar").replace("Bob", "Liz").replace("Cat", "Jo")
+    # The first name stands in no window of three literal words, so two changes are counted.
+    assert found(spark, [PROSE + changed, PROSE + item.lower(), PROSE * 3], [(1, item)]) == {(0, 1): 2, (1, 1): 0}

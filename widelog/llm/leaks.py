@@ -5,6 +5,9 @@ Windows of template words are hash-joined with those of the benchmark.  Matches
 other in a document add up, so that words put in or left out do not hide an item.  Where
 enough windows match, the slots are compared: a changed question replaces each value by the
 same other value throughout, while a chance match does not.
+
+A capitalised word that begins a sentence may be a name or not.  Items with such words have
+two templates, one for each reading, and are found by either.
 """
 
 from __future__ import annotations
@@ -61,7 +64,7 @@ def _windows(tokens: Column) -> Column:
 def _items(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Distinct items with cleaned words and template words, a row for each template (``form``)."""
     rows = benchmark.select(F.col(id_col).alias("item_id"), cleaned(F.col(text_col)).alias("clean")).distinct()
-    rows = rows.select("item_id", "clean", templates(F.col("clean"))[0].alias("form"))
+    rows = rows.select("item_id", "clean", F.explode(F.array_distinct(F.array(*templates(F.col("clean"))))).alias("form"))
     return rows.select(
         "item_id", F.xxhash64("item_id", "clean").alias("item"), F.xxhash64("item_id", "clean", "form").alias("form"),
         _said(F.col("clean")).alias("said"), words(F.col("form")).alias("slots"),
@@ -116,7 +119,7 @@ def find_leaks(
     plain, named = templates(F.col("clean"))
     tokens = docs.select(text_key(F.col(text_col)).alias("key"), cleaned(F.col(text_col)).alias("clean")).select("key", words(plain).alias("plain"), words(named).alias("named"))
     tokens = tokens.select("*", F.greatest(F.size("plain") - (WINDOW - 1), F.lit(0)).alias("n"))
-    both = tokens.select("key", "n", F.posexplode(_windows(F.col("plain"))).alias("pos", "h"))
+    both = tokens.select("key", "n", F.posexplode(F.concat(_windows(F.col("plain")), _windows(F.col("named")))).alias("pos", "h"))
     hits = both.join(counted(probes.drop("length")), "h").select("key", "form", "at", (F.col("pos") % F.col("n") - F.col("at")).alias("shift")).distinct()
     found = stored(_alignments(stored(hits, "leak_hits"), totals, min_share), "leak_alignments")
 
