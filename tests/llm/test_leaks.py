@@ -52,3 +52,9 @@ def test_names_that_begin_sentences(spark):
     changed = item.replace("Ann", "Omar").replace("Bob", "Liz").replace("Cat", "Jo")
     # The first name stands in no window of three literal words, so two changes are counted.
     assert found(spark, [PROSE + changed, PROSE + item.lower(), PROSE * 3], [(1, item)]) == {(0, 1): 2, (1, 1): 0}
+
+
+def test_equal_values_may_part(spark):
+    item = "A bag holds 3 red and 3 blue marbles. How many marbles does the bag hold in all?"
+    texts = [item.replace("3 red", "4 red").replace("3 blue", "7 blue"), item.replace("3 blue", "5 blue")]
+    assert found(spark, texts, [(1, item)]) == {(0, 1): 2, (1, 1): 1}

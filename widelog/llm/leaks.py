@@ -3,7 +3,7 @@
 Texts are reduced to templates in which numbers, names and units are typed placeholders.
 Windows of template words are hash-joined with those of the benchmark.  Matches near each
 other in a document add up, so that words put in or left out do not hide an item.  Where
-enough windows match, the slots are compared: a changed question replaces each value by the
+enough windows match, the slots are compared: a changed question replaces most values by the
 same other value throughout, while a chance match does not.
 
 A capitalised word that begins a sentence may be a name or not.  Items with such words have
@@ -91,8 +91,21 @@ def _alignments(hits: DataFrame, totals: DataFrame, min_share: float) -> DataFra
 
 
 def _steady(values: Column) -> Column:
-    """Whether each value ``a`` of an item's slots has one value ``b`` in the document."""
-    return F.size(F.array_distinct(values)) == F.size(F.array_distinct(values["a"]))
+    """Whether the slots ``values``, structs of an item's value ``a`` and the document's ``b``, look like a copy.
+
+    Only values that an item has several times can tell.  One of them may be replaced by
+    different values, as independent numbers can be equal by chance; where more are, most of
+    their slots must still have the usual replacement.
+    """
+    def usual(a: Column) -> Column:
+        """How many slots value ``a`` has, and how many of these the most common replacement."""
+        replaced = F.transform(F.filter(values, lambda v: v["a"] == a), lambda v: v["b"])
+        most = lambda bs: F.array_max(F.transform(bs, lambda b: F.size(F.filter(bs, lambda c: c == b))))
+        return let(replaced, lambda bs: F.struct(F.size(bs).alias("n"), most(bs).alias("most")))
+
+    total = lambda counts, name: F.aggregate(counts, F.lit(0), lambda s, c: s + c[name])
+    repeated = F.filter(F.transform(F.array_distinct(F.transform(values, lambda v: v["a"])), usual), lambda c: c["n"] > 1)
+    return let(repeated, lambda r: (F.size(F.filter(r, lambda c: c["most"] < c["n"])) <= 1) | (2 * total(r, "most") > total(r, "n")))
 
 
 def find_leaks(
@@ -102,7 +115,7 @@ def find_leaks(
     ``item_id``, ``share`` and ``changed``.
 
     An item counts as found where at least ``min_share`` of its windows match close together
-    and every slot value of the item maps to one value in the document.
+    and most slot values of the item map to one value in the document.
     ``changed`` is the number of slots in these windows whose value differs; 0 for a verbatim leak.
 
     NULL and empty texts match nothing, nor do items of fewer than five words or without a
