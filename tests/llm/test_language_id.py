@@ -4,7 +4,7 @@ import numpy as np
 from helpers_llm import DOC_SCHEMA, documents
 from pyspark.sql import functions as F
 
-from widelog.llm.language_id import ByteNetwork, fit_language_model, predicted, train, windows
+from widelog.llm.language_id import ByteNetwork, fit_language_model, labelled_sample, predicted, train, windows
 
 SYLLABLES = {"xa": "ka lo mi ren tu the".split(), "xb": "schö ver ung ka lich te".split(), "xc": "ção lo mos eu ren que".split()}
 
@@ -51,3 +51,8 @@ def test_no_labels(spark):
     docs = documents(spark, [(1, "some text")])
     assert docs.select(predicted(net, docs.text).alias("p")).first().p.lang == "und"
     assert train(["one"], ["xa"]).languages == ["xa"]
+
+
+def test_copies_do_not_keep_a_language_from_the_sample(spark):
+    rows = [(i, f"text {i % 3}", "s", "xa") for i in range(3000)]
+    assert labelled_sample(documents(spark, rows), per_language=5).count() == 3

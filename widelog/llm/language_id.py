@@ -175,7 +175,8 @@ def labelled_sample(docs: DataFrame, per_language: int = 400, length: int = 512,
     h = F.xxhash64(F.lit("sample"), F.col(text_col))
     rows = docs.filter(F.col(lang_col).isNotNull() & F.rlike(F.col(text_col), F.lit(r"\p{L}"))).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), h.alias("h"))
     # The counts go to the texts: shuffled by language, most texts could meet in one task.
-    counts = counted(stored(rows.groupBy("lang").count(), "language_counts"))
+    # Copies are drawn together, so they count once.
+    counts = counted(stored(rows.groupBy("lang").agg(F.count_distinct("h").alias("count")), "language_counts"))
     chosen = rows.join(counts, "lang").filter(F.pmod("h", F.lit(1_000_003)) < F.lit(per_language * 1_000_003.0) / F.col("count"))
     start = F.pmod(F.shiftright("h", 20), F.greatest(F.length("text") - length, F.lit(1))) + 1
     return chosen.select("lang", F.substring("text", start, F.lit(length)).alias("text")).distinct()
