@@ -6,10 +6,15 @@ return to ids, counts and digests, which are small to keep and easy to compare.
 
 from __future__ import annotations
 
+import hashlib
+import io
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widelog.llm import chat, language_id, leaks, line_rules, line_runs, mixing, page_text, secret_scan, sharding, simhash
+from widelog.llm import chat, conversation_repair, language_id, leaks, line_rules, line_runs, mixing, page_text, secret_scan, sharding, simhash
 from widelog.llm.common import read_table
 
 SHARDS = 40
@@ -95,3 +100,50 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SimHash fingerprint of each document and the group of near-duplicates it is in."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+AUDIT = "conv_id string, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string, repaired_sha256 string"
+#: Speakers that may follow each other, by first letters.
+IN_TURN = {"su", "ua", "au"}
+
+
+def _audits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for each conversation of a stream in which each one's rows follow each other."""
+    names = [field.split()[0] for field in AUDIT.split(", ")]
+    at = audit = turns = said = digest = None
+
+    def closed() -> tuple:
+        spread = turns[1] - turns[0] + 1 - turns[2] if turns else 0
+        faults = (audit[k] for k in ("blank", "duplicate", "truncated", "illegal", "cost"))
+        return at, spread, *faults, audit["edits"].getvalue(), digest.hexdigest()
+
+    for batch in batches:
+        done = []
+        for conv, turn, role, text, was, fault, edit in zip(*(batch[c] for c in ("conv_id", "turn", "role", "text", "said", "fault", "edit"))):
+            if audit is None or conv != at:
+                if audit is not None:
+                    done.append(closed())
+                at, turns, said, digest = conv, None, None, hashlib.sha256()
+                audit = dict.fromkeys(("blank", "duplicate", "truncated", "illegal", "cost", "kept"), 0) | {"edits": io.StringIO()}
+            if edit != "I":
+                if turn is not None and (turns is None or int(turn) != turns[1]):
+                    turns = (turns[0], int(turn), turns[2] + 1) if turns else (int(turn), int(turn), 1)
+                if fault:
+                    audit[fault] += 1
+                audit["illegal"] += said is not None and said + was[:1] not in IN_TURN
+                said = was[:1]
+            audit["edits"].write(edit)
+            audit["cost"] += conversation_repair.COSTS[edit] + (conversation_repair.CUT if fault == "truncated" and edit != "D" else 0)
+            if edit != "D":
+                digest.update(f"{chr(10) if audit['kept'] else ''}{role}:{text}".encode("utf-8", "replace"))
+                audit["kept"] += 1
+        yield pd.DataFrame(done, columns=names)
+    if audit is not None:
+        yield pd.DataFrame([closed()], columns=names)
+
+
+def audited_conversations(turns: DataFrame) -> DataFrame:
+    """What is wrong with each conversation, the cheapest edits that mend it, and a digest of the result."""
+    fixed = conversation_repair.repair_conversations(turns)
+    rows = fixed.withColumns({c: F.col(c).cast("string") for c in ("conv_id", "turn")}).mapInPandas(_audits, AUDIT)
+    return rows.withColumn("conv_id", F.col("conv_id").cast(turns.schema["conv_id"].dataType))
