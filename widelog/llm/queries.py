@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widelog.llm import chat, conversation_repair, language_id, leaks, line_rules, line_runs, mixing, page_text, secret_scan, sharding, simhash
+from widelog.llm import chat, conversation_repair, filter_audit, language_id, leaks, line_rules, line_runs, mixing, page_text, secret_scan, sharding, simhash
 from widelog.llm.common import read_table
 
 SHARDS = 40
@@ -147,3 +147,9 @@ def audited_conversations(turns: DataFrame) -> DataFrame:
     fixed = conversation_repair.repair_conversations(turns)
     rows = fixed.withColumns({c: F.col(c).cast("string") for c in ("conv_id", "turn")}).mapInPandas(_audits, AUDIT)
     return rows.withColumn("conv_id", F.col("conv_id").cast(turns.schema["conv_id"].dataType))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes, for every order in which they can be applied."""
+    failed = filter_audit.failed_filters(read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang"))
+    return filter_audit.audit_filters(failed, read_table(spark, tables_dir, "labels"))
