@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widelog.llm import chat, conversation_repair, filter_audit, language_id, leaks, line_rules, line_runs, mixing, page_text, secret_scan, sharding, simhash
+from widelog.llm import chat, conversation_repair, filter_audit, language_id, leaks, line_rules, line_runs, mixing, page_text, quality, secret_scan, sharding, simhash
 from widelog.llm.common import read_table
 
 SHARDS = 40
@@ -102,6 +102,22 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+#: Every fourth document, by a checksum of its id, is kept from the quality model.
+QUALITY_FOLDS, QUALITY_FOLD = 4, 2
+#: Documents of a lower score are not worth keeping.
+GOOD = 0.7
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good each document is by its nearest labelled neighbours, learned from three quarters of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    out = lambda c: F.coalesce(F.crc32(F.col(c).cast("string").cast("binary")) % QUALITY_FOLDS == QUALITY_FOLD, F.lit(False))
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality").filter(~out("doc_id"))
+    model = quality.fit_quality_model(quality.labelled_sample(docs, labels))
+    rows = docs.select("doc_id", out("doc_id").alias("held_out"), quality.quality_score(model, F.col("text")).alias("score"))
+    return rows.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
 AUDIT = "conv_id string, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string, repaired_sha256 string"
 #: Speakers that may follow each other, by first letters.
 IN_TURN = {"su", "ua", "au"}
