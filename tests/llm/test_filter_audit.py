@@ -4,9 +4,9 @@ from collections import Counter
 from itertools import permutations
 
 from helpers_llm import DOC_SCHEMA, documents
-from pyspark.sql import functions as F
 
 from widelog.llm.filter_audit import audit_filters, failed_filters
+from widelog.llm.term_matrix import cells as shard_cells
 from widelog.llm.term_matrix import row_sizes, term_matrix
 
 LONG = " ".join(f"word{i}" for i in range(120))
@@ -66,13 +66,15 @@ def test_terms_have_one_number_in_all_shards(spark):
     docs = documents(spark, list(enumerate(texts))).select("doc_id", "text").repartition(4)
     matrix = term_matrix(docs)
     cells = {}
-    for shard in matrix.collect():
-        for i, doc in enumerate(shard.docs):
-            span = slice(shard.starts[i], shard.starts[i + 1])
-            cells[doc.doc_id] = dict(zip(shard.columns[span], shard.counts[span]))
+    for shard in matrix.toArrow().to_batches():
+        for k in range(len(shard)):
+            starts, columns, counts = shard_cells({c: shard[c][k] for c in shard.schema.names})
+            for i, doc in enumerate(shard["docs"][k].as_py()):
+                span = slice(starts[i], starts[i + 1])
+                cells[doc["doc_id"]] = dict(zip(columns[span].tolist(), counts[span].tolist()))
     number = {"d": next(iter(cells[5])), "c": next(k for k, n in cells[4].items() if n == 3), "b": next(k for k, n in cells[0].items() if n == 2)}
     number["a"] = next(k for k in cells[0] if k != number["b"])
     assert len(set(number.values())) == 4
     assert cells == {i: {number[w]: n for w, n in Counter((t or "").split()).items()} for i, t in enumerate(texts)}
-    sizes = row_sizes(matrix.withColumn("extra", F.lit(1))).collect()
+    sizes = row_sizes(matrix).collect()
     assert {r.doc_id: (r.n_words, r.n_distinct) for r in sizes} == {0: (3, 2), 1: (2, 2), 2: (0, 0), 3: (0, 0), 4: (4, 2), 5: (1, 1)}
