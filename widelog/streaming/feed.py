@@ -14,7 +14,11 @@ DataFrame.  These take, where they apply:
     Whether the feed is complete, so that its last windows can be closed.  A job that will be
     resumed passes False until its last run.
 ``lateness``
-    How far behind the latest arrival a row may come and still be counted.
+    How far behind the latest arrival a row may come and still be counted.  By default there is
+    no limit, and windows are closed at the end of the feed, so that none of its rows is left
+    out whatever their order.  ``"0 seconds"`` closes each window when a later one begins, which
+    suits a feed that comes in order and bounds the state of one that never ends.  Rows that
+    come later than allowed make the job fail, then and on every later run.
 ``max_files``
     Files read per batch.
 """
@@ -34,9 +38,9 @@ from widelog.operators.report import approx_users
 from widelog.plans.sql import query
 from widelog.session import fresh_dir
 from widelog.sinks.text import print_batches, run_folder, write_text_stream
-from widelog.sources.stored import STORED_SCHEMA, insert_log_rows, stored_form
+from widelog.sources.stored import insert_log_rows, read_stored, stored_form
 from widelog.sources.tables import MAX_FILES_PER_TRIGGER, stream_login_feed
-from widelog.streaming.runs import drain, end_input, feed_with_end_marker, open_control, started
+from widelog.streaming.runs import UNTIL_END, drain, end_input, feed_with_end_marker, open_control, started
 
 RECORD = schemas.LOG_FIELDS
 
@@ -174,13 +178,13 @@ HOURLY_SCHEMA = "hour TIMESTAMP, appKey STRING, events BIGINT, uv BIGINT"
 APPROX_HOURLY_SCHEMA = "hour TIMESTAMP, appKey STRING, events BIGINT, uv_estimate DOUBLE"
 
 
-def run_stream_uv_hourly(spark: SparkSession, tables_dir: str, lateness: str = "0 seconds", **run) -> DataFrame:
+def run_stream_uv_hourly(spark: SparkSession, tables_dir: str, lateness: str = UNTIL_END, **run) -> DataFrame:
     """Events and distinct users of every hour, by :func:`hourly_users`."""
     return _run_windowed(spark, tables_dir, "stream_uv_hourly",
                          lambda feed: hourly_users(feed, lateness), HOURLY_SCHEMA, **run)
 
 
-def run_stream_approx_uv_hourly(spark: SparkSession, tables_dir: str, lateness: str = "0 seconds", **run) -> DataFrame:
+def run_stream_approx_uv_hourly(spark: SparkSession, tables_dir: str, lateness: str = UNTIL_END, **run) -> DataFrame:
     """Events and estimated users of every hour, by :func:`approx_hourly_users`."""
     return _run_windowed(spark, tables_dir, "stream_approx_uv_hourly",
                          lambda feed: approx_hourly_users(feed, lateness=lateness), APPROX_HOURLY_SCHEMA, **run)
@@ -216,6 +220,8 @@ def run_stream_late_split(spark: SparkSession, tables_dir: str, work: str | None
 def ingest_stream(feed: DataFrame, lateness: str = "10 minutes") -> DataFrame:
     """Landed records as stored wide rows; exact repeats (all seven columns) written once.
 
+    For sinks that can only append.  :func:`run_stream_ingest_login_feed` looks up keys instead.
+
     Exact repeats share their arrival time, so grouping by all seven columns with a watermark
     on ``received_at`` finds them with bounded state.  Being an aggregation, it collapses
     repeats map-side before the shuffle, however many copies one record has.  A row is
@@ -228,21 +234,22 @@ def ingest_stream(feed: DataFrame, lateness: str = "10 minutes") -> DataFrame:
 
 
 def run_stream_ingest_login_feed(spark: SparkSession, tables_dir: str, path: str | None = None,
-                                 lateness: str = "10 minutes", work: str | None = None, **run) -> DataFrame:
+                                 work: str | None = None, trigger: dict | None = None,
+                                 max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Add the feed's wide rows to a stored table at ``path`` (new if not given); return the table.
 
-    Rows go in by their keys, so a repeated batch or feed adds nothing, and other jobs may
-    write to the same table in between.
+    Rows go in by their keys, which are made from the whole record.  So repeats add nothing, in
+    whatever batch and order they come, and other jobs may write to the table in between.
     """
     work = work or fresh_dir(spark, "stream_ingest_login_feed")
     target = path or f"{work}/stored"
 
     def insert(batch: DataFrame, batch_id: int) -> None:
-        insert_log_rows(batch.select("rowkey", "cells"), target)
+        insert_log_rows(feed_to_wide_rows(batch), target)
 
-    _until_end(spark, tables_dir, lambda feed: ingest_stream(feed, lateness),
-               lambda w: (w.outputMode("append").foreachBatch(insert), None), work, **run)
-    return spark.read.schema(STORED_SCHEMA).parquet(target).select("rowkey", "cells")
+    feed = stream_login_feed(spark, tables_dir, max_files=max_files)
+    drain(feed.writeStream.foreachBatch(insert), f"{work}/checkpoint", trigger=trigger)
+    return read_stored(spark, target).select("rowkey", "cells")
 
 
 # -- the running report --------------------------------------------------------------------
