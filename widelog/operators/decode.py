@@ -27,8 +27,10 @@ def decode_log(rows: DataFrame, mapping: Mapping[str, str] = schemas.LOG_CELLS,
     ``mapping`` names each output field's cell (``channelCode`` becomes ``ccode``); other
     cells never appear.  A row holding none of them gives all NULLs.  With ``keep_rowkey``
     the key, as text, comes first.  ``keep`` passes further input columns through unchanged.
+    Rows of the stored table have the log fields as columns, which are read in place of the map.
     """
-    fields = [cell_text(cell).alias(name) for name, cell in mapping.items()]
+    there = [name for name, cell in schemas.LOG_CELLS.items() if name in rows.columns and mapping.get(name) == cell]
+    fields = [F.col(name) if name in there else cell_text(cell).alias(name) for name, cell in mapping.items()]
     head = [utf8_text(F.col("rowkey")).alias("rowkey")] if keep_rowkey else []
     return rows.select(*head, *fields, *keep)
 

@@ -125,12 +125,11 @@ def latest_cells_text(cells: DataFrame) -> DataFrame:
 
 
 def cells_to_rows(cells: DataFrame) -> DataFrame:
-    """Assemble the newest value of every cell into wide rows ``rowkey, cells``.
+    """Assemble the newest value of every cell into wide rows ``rowkey, cells, versions``.
 
     After :func:`latest_cells` a row key has one entry per cell name, so the per-key list is
     bounded by the number of distinct qualifiers, not by the number of versions.
     """
-    latest = latest_cells(cells)
-    return (latest.groupBy("rowkey")
-            .agg(F.map_from_entries(F.collect_list(F.struct(
-                F.concat_ws(":", "family", "qualifier"), F.col("value")))).alias("cells")))
+    name = F.concat_ws(":", "family", "qualifier")
+    listed = lambda column: F.map_from_entries(F.collect_list(F.struct(name, F.col(column))))
+    return latest_cells(cells).groupBy("rowkey").agg(listed("value").alias("cells"), listed("version").alias("versions"))

@@ -44,13 +44,5 @@ SCAN_WINDOWS = T.StructType([
     T.StructField("label", T.StringType(), True),
 ])
 
-#: The stored, range-scannable form of the log table (partitioned by ``key_day``).
-STORED_LOG = T.StructType([
-    T.StructField("rowkey", T.BinaryType(), False),
-    T.StructField("cells", T.MapType(T.StringType(), T.BinaryType(), True), True),
-    T.StructField("key_rest", T.BinaryType(), True),
-    T.StructField("key_day", T.StringType(), True),
-])
-
 #: A decoded log record: six nullable strings.
 LOG_RECORD = T.StructType([T.StructField(name, T.StringType(), True) for name in LOG_FIELDS])

@@ -12,29 +12,40 @@ folders and, through Parquet min/max statistics, row groups.  The salt is delibe
 partition column: every range query reads every salt.
 
 Valid and malformed rows are written by one job from one scan of the input.
+
+Beside the map of cells stand the six log fields as text, so that a report reads only the
+fields it needs, and ``versions``: when each cell was written that came by a later cell write.
+Cells without a version are as old as the table.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from widelog import schemas
 from widelog.functions import keys as K
+from widelog.functions.cells import cell_text
 from widelog.operators.scan import cells_to_rows
 from widelog.session import shared_dir
 
 LOG_KIND = "log"
 QUARANTINE_KIND = "quarantine"
 
-STORED_SCHEMA = "rowkey BINARY, cells MAP<STRING, BINARY>, key_rest BINARY, kind STRING, key_day STRING"
+#: The log fields as the stored table keeps them.
+FIELDS = ", ".join(f"{name} STRING" for name in schemas.LOG_FIELDS)
+STORED_SCHEMA = f"rowkey BINARY, cells MAP<STRING, BINARY>, versions MAP<STRING, BIGINT>, {FIELDS}, key_rest BINARY, kind STRING, key_day STRING"
 
 
 def stored_form(rows: DataFrame) -> DataFrame:
-    """Add ``key_rest``, ``kind`` and ``key_day`` to wide rows (NULL day for malformed keys)."""
+    """Wide rows with the columns of the stored table (NULL day and rest for malformed keys)."""
     valid = K.valid_key("rowkey")
+    versions = F.col("versions") if "versions" in rows.columns else F.lit(None).cast("map<string,bigint>")
     return rows.select(
-        "rowkey", "cells",
+        "rowkey", "cells", versions.alias("versions"),
+        *(cell_text(cell).alias(name) for name, cell in schemas.LOG_CELLS.items()),
         F.when(valid, K.key_rest("rowkey")).alias("key_rest"),
         F.when(valid, F.lit(LOG_KIND)).otherwise(F.lit(QUARANTINE_KIND)).alias("kind"),
         F.when(valid, K.key_partition("rowkey")).alias("key_day"),
@@ -86,7 +97,7 @@ def insert_log_rows(rows: DataFrame, path: str) -> None:
         days = [r.key_day for r in new.where(F.col("kind") == LOG_KIND).select("key_day").distinct().collect()]
         touched = there.where((F.col("kind") == QUARANTINE_KIND) | F.col("key_day").isin(days))
         new = new.join(touched.select("rowkey"), "rowkey", "left_anti")
-    _write(new.select("rowkey", "cells", "key_rest", "kind", "key_day"), path, "append")
+    _write(new.select(*T._parse_datatype_string(STORED_SCHEMA).names), path, "append")
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
@@ -95,9 +106,8 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_stored_log(spark: SparkSession, path: str) -> DataFrame:
-    """Rows with valid keys: ``rowkey, cells, key_rest, key_day`` (partition-pruned to ``kind=log``)."""
-    return (read_stored(spark, path).where(F.col("kind") == LOG_KIND)
-            .select("rowkey", "cells", "key_rest", "key_day"))
+    """Rows with valid keys, all columns but ``kind`` (partition-pruned to ``kind=log``)."""
+    return read_stored(spark, path).where(F.col("kind") == LOG_KIND).drop("kind")
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
@@ -114,23 +124,29 @@ def stream_stored_log(spark: SparkSession, path: str, max_files: int | None = 10
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return (reader.parquet(path).where(F.col("kind") == LOG_KIND)
-            .select("rowkey", "cells", "key_rest", "key_day"))
+            .drop("kind"))
 
 
 def merge_rows(rows: DataFrame, puts: DataFrame) -> DataFrame:
-    """Apply versioned cell writes to wide rows: one row per key of either input.
+    """Apply versioned cell writes to wide rows: ``rowkey, cells, versions`` for each key of either input.
 
-    Each cell takes the value of its newest put if it has one, else keeps its current value;
-    empty bytes are a value, not a delete.  Families stay apart and names are exact.
+    Each cell takes the value of its highest version; a cell without a version is older than all
+    that have one.  So writes may be applied in any order, and again.  Empty bytes are a value,
+    not a delete.  Families stay apart and names are exact.
     """
-    new = cells_to_rows(puts).withColumnRenamed("cells", "new")
-    joined = rows.select("rowkey", F.col("cells").alias("old")).join(new, "rowkey", "full_outer")
-    old, put = F.col("old"), F.col("new")
-    # Only rows with both current cells and puts need the (interpreted) key filter.
-    kept_old = F.map_filter(old, lambda k, v: ~F.array_contains(F.map_keys(put), k))
-    cells = (F.when(put.isNull(), old).when(old.isNull(), put)
-             .otherwise(F.map_concat(kept_old, put)))
-    return joined.select("rowkey", cells.alias("cells"))
+    new = cells_to_rows(puts).withColumnsRenamed({"cells": "new", "versions": "new_versions"})
+    known = F.col("versions") if "versions" in rows.columns else F.lit(None).cast("map<string,bigint>")
+    joined = rows.select("rowkey", F.col("cells").alias("old"), known.alias("versions")).join(new, "rowkey", "full_outer")
+    version = lambda name, cell: F.try_element_at(F.col(name), cell)
+    is_newer = lambda cell: F.coalesce(version("new_versions", cell) >= version("versions", cell), version("new_versions", cell).isNotNull())
+
+    def merged(old: Column, put: Column) -> Column:
+        # Only rows with both current cells and puts need the (interpreted) filters.
+        both = F.map_concat(F.map_filter(old, lambda k, v: ~is_newer(k)), F.map_filter(put, lambda k, v: is_newer(k)))
+        return F.when(put.isNull(), old).when(old.isNull(), put).otherwise(both)
+
+    return joined.select("rowkey", merged(F.col("old"), F.col("new")).alias("cells"),
+                         merged(F.col("versions"), F.col("new_versions")).alias("versions"))
 
 
 def merge_cell_puts(spark: SparkSession, puts: DataFrame, path: str) -> None:
@@ -139,8 +155,8 @@ def merge_cell_puts(spark: SparkSession, puts: DataFrame, path: str) -> None:
     Only the partitions the puts touch are read and rewritten (dynamic partition overwrite);
     the rest of the table is left alone.  The touched partition list is bounded by the
     number of days.  The merged slice is laid out and checkpointed to the shared checkpoint
-    folder before it replaces its own input.  Applying the same puts again leaves the table
-    unchanged.
+    folder before it replaces its own input.  Batches of puts give the same table in whatever
+    order they are applied, and however often.
     """
     shared_dir(spark)
     targets = stored_form(puts.select("rowkey").distinct().withColumn(
@@ -153,7 +169,7 @@ def merge_cell_puts(spark: SparkSession, puts: DataFrame, path: str) -> None:
     condition = (F.col("kind") == LOG_KIND) & F.col("key_day").isin(days)
     if any(kind == QUARANTINE_KIND for kind, _ in touched):
         condition = condition | (F.col("kind") == QUARANTINE_KIND)
-    slice_ = read_stored(spark, path).where(condition).select("rowkey", "cells")
+    slice_ = read_stored(spark, path).where(condition).select("rowkey", "cells", "versions")
     # Laid out before the checkpoint, which keeps partitioning and order, so the write below
     # needs no second sampling pass or shuffle.
     merged = _lay_out(stored_form(merge_rows(slice_, puts))).checkpoint()

@@ -59,3 +59,9 @@ def stream_login_feed(spark: SparkSession, folder: str, name: str = "login_feed"
                       max_files: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Files of landed log records appearing in ``folder`` as a stream, in arrival order."""
     return _stream(spark, folder, name, schemas.LOGIN_FEED, max_files)
+
+
+def stream_log_cells(spark: SparkSession, folder: str, name: str = "log_cells",
+                     max_files: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """Files of versioned cell writes appearing in ``folder`` as a stream; each file is read once."""
+    return _stream(spark, folder, name, schemas.LOG_CELLS_SCHEMA, max_files)

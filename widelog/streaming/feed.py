@@ -27,19 +27,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from widelog import schemas
 from widelog.functions.text import format_row
 from widelog.functions.times import parse_event_time, utc_wall_time
 from widelog.operators.decode import select_fields
 from widelog.operators.feed import feed_to_wide_rows
-from widelog.operators.report import approx_users
+from widelog.operators.report import REPORT_KEYS, approx_users
 from widelog.plans.sql import query
 from widelog.session import fresh_dir
 from widelog.sinks.text import print_batches, run_folder, write_text_stream
 from widelog.sources.stored import insert_log_rows, read_stored, stored_form
 from widelog.sources.tables import MAX_FILES_PER_TRIGGER, stream_login_feed
+from widelog.sources.updates import Updates
 from widelog.streaming.runs import UNTIL_END, drain, end_input, feed_with_end_marker, open_control, started
 
 RECORD = schemas.LOG_FIELDS
@@ -277,28 +277,49 @@ REPORT_SCHEMA = "appKey STRING, ccode STRING, scene STRING, uv BIGINT, batch BIG
 
 
 def run_stream_uv_report(spark: SparkSession, tables_dir: str, work: str | None = None,
-                         trigger: dict | None = None) -> DataFrame:
-    """Run the feed through :func:`running_report`, keeping every batch's updates.
+                         trigger: dict | None = None, merge_every: int = 50,
+                         max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """Run the feed through :func:`running_report`, keeping every batch's updates; return the report.
 
-    Each batch's changed groups are written under their batch id (a replayed batch replaces
-    its own folder), and the current report is each group's row from its latest batch.
+    Every ``merge_every`` batches the report is written out whole, so that a reader never has
+    more than so many batches of updates to go through; see :func:`followed_report`.
     """
     work = work or fresh_dir(spark, "stream_uv_report")
-    out = f"{work}/updates"
+    updates = Updates(spark, f"{work}/updates", REPORT_SCHEMA)
+    if updates.merged() is None:
+        updates.note_merged(-1)
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+        updates.add(batch.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+        if batch_id - updates.merged() >= merge_every:
+            rows = _report_rows(spark, work).groupBy(*REPORT_KEYS).agg(F.max(F.struct("batch", "uv")).alias("last"))
+            rows.select(*REPORT_KEYS, "last.uv", "last.batch").write.mode("overwrite").parquet(f"{work}/report/upto={batch_id}")
+            updates.note_merged(batch_id)
 
-    result = running_report(stream_login_feed(spark, tables_dir))
+    result = running_report(stream_login_feed(spark, tables_dir, max_files=max_files))
     drain(result.writeStream.outputMode("update").foreachBatch(write_updates),
           f"{work}/checkpoint", trigger=trigger)
-    return current_report(spark, out)
+    return followed_report(spark, work)
+
+
+def _report_rows(spark: SparkSession, work: str) -> DataFrame:
+    """The last whole report and all updates since, with the batch of each row."""
+    updates = Updates(spark, f"{work}/updates", REPORT_SCHEMA)
+    upto, rows = updates.merged(), updates.waiting()
+    whole = spark.read.schema(REPORT_SCHEMA).parquet(f"{work}/report/upto={upto}") if upto >= 0 else spark.createDataFrame([], REPORT_SCHEMA)
+    return whole if rows is None else whole.unionByName(rows)
+
+
+def followed_report(spark: SparkSession, work: str) -> DataFrame:
+    """The current report of the job of ``work``, also while it is running."""
+    return latest_groups(_report_rows(spark, work))
 
 
 def current_report(spark: SparkSession, updates: str) -> DataFrame:
     """The latest row of every group from a folder of per-batch report updates."""
-    rows = spark.read.schema(REPORT_SCHEMA).option("recursiveFileLookup", "true").parquet(updates)
-    keys = ["appKey", "ccode", "scene"]
-    latest = rows.groupBy(*keys).agg(F.max_by("uv", "batch").alias("uv"))
-    return latest.select(*keys, F.col("uv").cast(T.LongType()))
+    return latest_groups(spark.read.schema(REPORT_SCHEMA).option("recursiveFileLookup", "true").parquet(updates))
+
+
+def latest_groups(rows: DataFrame) -> DataFrame:
+    """The count of every group in its latest batch."""
+    return rows.groupBy(*REPORT_KEYS).agg(F.max_by("uv", "batch").cast("long").alias("uv"))
