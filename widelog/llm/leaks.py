@@ -27,7 +27,8 @@ UNITS = (
     "s sec seconds min minutes h hour hours day days week weeks month months year years percent dollars euros pounds cents"
 ).split()
 #: A capitalised word within a sentence.
-NAME_WORD = r"(?<=[^\x20\x09-\x0D.!?:;…\"“”»)\]]\x20)\p{Lu}[\p{L}\p{M}'’-]*"
+#: What stands before it is looked at last, as few letters are capital.
+NAME_WORD = r"\p{Lu}(?<=[^\x20\x09-\x0D.!?:;…\"“”»)\]]\x20\p{Lu})[\p{L}\p{M}'’-]*"
 #: Windows of so many template words, of which so many at least must not be placeholders.
 WINDOW, LITERALS = 5, 3
 #: Matches of an item belong together if what was put in between them is at most this share of its words.
@@ -44,10 +45,10 @@ def cleaned(text: Column) -> Column:
 
 def templates(clean: Column) -> tuple[Column, Column]:
     """Cleaned text with placeholders, word for word: words that begin a sentence as they are, and as names."""
-    numbers = F.regexp_replace(clean, r"(?<!\S)\p{N}\S*", NUMBER)
+    numbers = F.regexp_replace(clean, r"\p{N}(?<!\S\p{N})\S*", NUMBER)
     names = F.regexp_replace(numbers, rf"{MARK}\S*", NAME)
-    typed = F.regexp_replace(names, rf"(?<={NUMBER}\x20)(?:{'|'.join(UNITS)})(?!\S)", UNIT)
-    return F.translate(typed, FIRST, ""), F.regexp_replace(typed, rf"{FIRST}\S*", NAME)
+    typed = F.regexp_replace(names, rf"{NUMBER}\x20(?:{'|'.join(UNITS)})(?!\S)", f"{NUMBER} {UNIT}")
+    return F.replace(typed, F.lit(FIRST), F.lit("")), F.regexp_replace(typed, rf"{FIRST}\S*", NAME)
 
 
 def _said(clean: Column) -> Column:
