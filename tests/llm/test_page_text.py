@@ -40,3 +40,26 @@ def test_link_lists_in_a_declared_article():
     links = "".join(f"<li><a href='/{i}'>Topic number {i}</a></li>" for i in range(5))
     page = f"<main><ul>{links}</ul><h1>Title</h1><p>Short one.</p><p>{LONG}</p><p><a href='/x'>One link</a></p><p>{LONG}</p><h2>Related</h2><ul>{links}</ul></main>"
     assert main_text(page) == f"Title\nShort one.\n{LONG}\nOne link\n{LONG}"
+
+
+def test_open_tags_end_with_the_next():
+    assert main_text(f'<article><p class="promo">Buy it now<p>{LONG}<ul><li class="ad">Cheap<li>One item</ul></article>') == f"{LONG}\nOne item"
+    assert main_text(f'<article><table><tr><td class="ads">Buy<td>Cell<tr><td><p>{LONG}</table><p>End') == f"Cell\n{LONG}\nEnd"
+
+
+def test_regions_with_hyphenated_classes():
+    for name in ("comments-section", "post-comments", "user-comments", "sidebar-left"):
+        assert main_text(f'<main><p>{LONG}</p><div class="{name}"><p>{LONG}</p></div></main>') == LONG
+    assert main_text(f'<main><div class="no-sidebar with-comments"><p>{LONG}</p></div></main>') == LONG
+
+
+def test_languages_without_stop_words_or_blanks():
+    polish = "Stary most zamknięto wiosną i nikt nie mógł z niego korzystać aż do końca roku, choć wielu mieszkańców prosiło miasto."
+    chinese = "这座老桥在春天关闭了，直到年底都没有人可以使用它，虽然许多居民请求城市重新开放这座桥梁。"
+    menu = "".join(f"<li><a href='/{i}'>Strona {i}</a></li>" for i in range(5))
+    for text in (polish, chinese):
+        assert main_text(f"<body><ul>{menu}</ul><div><p>{text}</p><p>{text}</p></div></body>") == f"{text}\n{text}"
+
+
+def test_title_in_the_header_of_an_article():
+    assert main_text(f"<header><h1>Site</h1></header><article><header><h1>Title</h1><p>By us</p></header><p>{LONG}</p></article>") == f"Title\n{LONG}"

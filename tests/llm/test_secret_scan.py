@@ -3,6 +3,7 @@
 import random
 import re
 import string
+import time
 
 from helpers_llm import DOC_SCHEMA, documents
 from pyspark.sql import functions as F
@@ -45,3 +46,12 @@ def test_odd_rows(spark):
     assert out == [(0, [])] * 4 + [(1, ["assign"])]
     empty = spark.createDataFrame([], DOC_SCHEMA)
     assert not fit_string_models(labelled_strings(empty)).any()
+
+
+def test_long_lines_and_many_secrets_take_linear_time(spark):
+    ratio = fit_string_models(spark.createDataFrame([(1, "x9Kq2LmZ8vT4"), (0, "reader_table")], "label int, string string"))
+    texts = ["-" * 1_000_000, "a1" + "-" * 500_000, "token=abcdefgh12 some_reader_table_12345 " * 100_000]
+    out = documents(spark, list(enumerate(texts))).select("doc_id", F.size(secrets(ratio, F.col("text"))).alias("n"))
+    start = time.monotonic()
+    found = {r.doc_id: r.n for r in out.collect()}
+    assert found[0] == 0 and found[2] >= 100_000 and time.monotonic() - start < 60

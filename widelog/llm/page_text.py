@@ -35,12 +35,22 @@ ASIDE_WORDS = frozenset(
     "adbanner adcontainer adslot adunit adwrapper commentlist commentsarea cookiebanner cookienotice mainmenu mainnav mainnavigation navmenu "
     "newslettersignup pagefooter relatedarticles relatedlinks relatedposts sharebuttons sitefooter siteheader sitenavigation sociallinks socialshare".split()
 )
+#: Parts of a hyphenated class that say as much, unless a word before them says otherwise.
+ASIDE_PARTS = frozenset("ad ads advert advertisement comment comments cookie newsletter promo related replies sidebar sponsored".split())
+UNLESS = frozenset("has with without no not".split())
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header "
     "hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead title tr ul".split()
 )
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: A new tag of these ends the one before in the same list or table, as authors leave end tags out.
+SIBLINGS = {
+    "li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "td": ("td th", "tr table"), "th": ("td th", "tr table"),
+    "tr": ("tr", "table"), "option": ("option", "select"),
+}
+#: Scripts that are written without blanks between words; two of their characters count as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]")
 #: A paragraph of at least LONG words is judged by itself, GOOD and BAD being shares of stop words.
 LONG, GOOD, BAD, LINKED = 15, 0.2, 0.08, 0.4
 
@@ -56,6 +66,12 @@ class Block:
     heading: bool
 
 
+def _names_aside(mark: str) -> bool:
+    """Whether a class, id or role is that of a region beside the article."""
+    parts = re.split("[^a-z]+", mark)
+    return "".join(parts) in ASIDE_WORDS or any(part in ASIDE_PARTS and before not in UNLESS for before, part in zip(["", *parts], parts))
+
+
 class _Blocks(HTMLParser):
     """Collects the blocks of a page; tags may be left open or closed out of turn."""
 
@@ -72,18 +88,32 @@ class _Blocks(HTMLParser):
     def finish(self) -> None:
         text = " ".join("".join(self.said).split())
         if text:
-            self.blocks.append(Block(text, self.linked, self.asides > 0, any(self.depth[t] for t in MAIN_TAGS), any(self.depth[t] for t in HEADINGS)))
+            main, heading = (any(self.depth[t] for t in tags) for tags in (MAIN_TAGS, HEADINGS))
+            # A heading in the header of an article is its title.
+            aside = self.asides > 0 and not (main and heading and all(name == "header" for name, out in self.open if out))
+            self.blocks.append(Block(text, self.linked, aside, main, heading))
         self.said, self.linked = [], 0
 
+    def end_before(self, tag: str) -> None:
+        """Close what a new ``tag`` ends without an end tag: a paragraph, or the item before."""
+        ended, within = SIBLINGS.get(tag, ("p", "td th caption button"))
+        for name, _ in reversed(self.open):
+            if name in ended.split():
+                return self.handle_endtag(name)
+            if name in within.split():
+                return None
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self.finish()
+            if self.depth["p"] or tag in SIBLINGS:
+                self.end_before(tag)
         elif tag == "br":
             self.said.append(" ")
         if tag in VOID_TAGS:
             return
-        marks = [re.sub(r"[^a-z]", "", m) for k, v in attrs if k in ("class", "id", "role") for m in (v or "").lower().split()]
-        aside = tag in ASIDE_TAGS or (tag not in ("html", "body") and tag in BLOCK_TAGS and not ASIDE_WORDS.isdisjoint(marks))
+        marks = [m for k, v in attrs if k in ("class", "id", "role") for m in (v or "").lower().split()]
+        aside = tag in ASIDE_TAGS or (tag not in ("html", "body") and tag in BLOCK_TAGS and any(map(_names_aside, marks)))
         if aside and tag not in BLOCK_TAGS:
             self.finish()
         self.open.append((tag, aside))
@@ -108,7 +138,7 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.said.append(data)
         if self.depth["a"]:
-            self.linked += len(data.split())
+            self.linked += _length(data)
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -120,26 +150,37 @@ def blocks_of(html: str) -> list[Block]:
     return parser.blocks
 
 
+def _length(text: str) -> int:
+    """The words of a text."""
+    return len(text.split()) + len(UNSPACED.findall(text)) // 2
+
+
+def _stops(text: str) -> float:
+    """The share of stop words in a text."""
+    tokens = text.split()
+    return sum(t.strip(".,;:!?()\"'").lower() in STOP_WORDS for t in tokens) / max(1, len(tokens))
+
+
 def _links(block: Block) -> bool:
     """Whether too much of a block is linked for a text."""
-    return block.linked > LINKED * len(block.text.split())
+    return block.linked > LINKED * _length(block.text)
 
 
-def _decided(block: Block, declared: bool, listed: bool) -> bool | None:
+def _decided(block: Block, declared: bool, listed: bool, known: bool) -> bool | None:
     """The first pass: whether a block is main text, None if that is open.
 
     ``listed`` says that a block next to it in its region is mostly linked.  In a declared
-    article a single linked line may be part of the text, but several are a menu.
+    article a single linked line may be part of the text, but several are a menu.  Where the
+    page's language is not ``known``, stop words say nothing, and long blocks are text.
     """
     if block.aside or (declared and not block.main):
         return False
-    tokens = block.text.split()
-    stops = sum(t.strip(".,;:!?()\"'").lower() in STOP_WORDS for t in tokens) / len(tokens)
-    if len(tokens) >= LONG and stops >= GOOD and not _links(block):
+    long, stops = _length(block.text) >= LONG, _stops(block.text)
+    if long and (stops >= GOOD or not known) and not _links(block):
         return True
-    if _links(block) and (listed or not declared or len(tokens) >= LONG):
+    if _links(block) and (listed or not declared or long):
         return False
-    if not declared and len(tokens) >= LONG and stops < BAD:
+    if not declared and long and stops < BAD:
         return False
     return None
 
@@ -155,7 +196,8 @@ def main_text(html: str | None) -> str:
     near = [i for i, b in enumerate(blocks) if not declared or (b.main and not b.aside)]
     linked = [_links(blocks[i]) for i in near]
     listed = {i for n, i in enumerate(near) if any(linked[max(n - 1, 0) : n] + linked[n + 1 : n + 2])}
-    labels = [_decided(b, declared, i in listed) for i, b in enumerate(blocks)]
+    known = _stops(" ".join(blocks[i].text for i in near if not _links(blocks[i]))) >= BAD
+    labels = [_decided(b, declared, i in listed, known) for i, b in enumerate(blocks)]
     before: dict[int, tuple[int, bool]] = {}
     after: dict[int, tuple[int, bool]] = {}
     for order, seen in ((near, before), (near[::-1], after)):

@@ -24,7 +24,7 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 ASSIGNED = 8
 KINDS = ("assign", "access", "hex", "random")
 #: A string that may be random: long, with a letter and a digit.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[+/_=-]*[A-Za-z0-9+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
 ORDINARY = re.compile(r"[A-Za-z0-9_-]{4,}")
 #: Characters the models know: ASCII, with 0 as the start and end.
 SYMBOLS = 128
@@ -116,8 +116,14 @@ def secrets(ratio: np.ndarray, text: Column, threshold: float = 1.0) -> Column:
         found = [pattern_spans(t or "") for t in texts]
         free = []
         for i, t in enumerate(texts):
+            # Both come in order, so they are gone through side by side.
+            spans, reach = iter([*found[i], (len(t or ""), 0, 0)]), 0
+            start, _, end = next(spans)
             for m in CANDIDATE.finditer(t or ""):
-                if not any(start < m.end() and m.start() < end for start, _, end in found[i]):
+                while start < m.end():
+                    reach = max(reach, end)
+                    start, _, end = next(spans)
+                if reach <= m.start():
                     free.append((i, m.start(), m.end(), m[0]))
         for (i, start, end, _), score in zip(free, randomness(ratio, pd.Series([f[3] for f in free], dtype=object))):
             if score > threshold:
