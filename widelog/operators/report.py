@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from widelog import schemas
 from widelog.functions import keys as K
 from widelog.functions.cells import cell_bytes, utf8_text
-from widelog.functions.times import ntz_from_digits, parse_event_time
+from widelog.functions.times import parse_event_time
 from widelog.operators.decode import decode_log
 from widelog.operators.scan import check_bounds, salted_range, salted_range_condition
 
@@ -142,39 +143,47 @@ def _as_datetime(value: datetime | str) -> datetime:
     return value if isinstance(value, datetime) else datetime.fromisoformat(str(value))
 
 
+#: Window bounds that are sent to every task at once, some 30 MB.
+BOUNDS = 1_000_000
+
+
+def _last_at_or_below(key: Column, bounds: Column, n: int) -> Column:
+    """The place in the sorted array ``bounds`` of ``n`` values of the last one not above ``key``, else -1.
+
+    A binary search: as many comparisons as ``n`` has binary digits, whatever the bounds.
+    """
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(max(1, n.bit_length())))))
+    search = lambda b: F.aggregate(steps, F.lit(-1), lambda at, step: F.when(F.get(b, at + step) <= key, at + step).otherwise(at))
+    return F.element_at(F.transform(F.array(bounds), search), 1)
+
+
 def uv_report_per_window(rows: DataFrame, windows: DataFrame) -> DataFrame:
     """The report once per key range of ``windows``, in one job; windows may overlap.
 
     Overlapping windows would copy every event once per window it falls in.  Instead, all
     window bounds together cut the key space into elementary intervals, inside each of which
-    window membership is constant.  Each row joins its one interval on the key's day, with
-    the exact range checked beside it; rows are reduced to distinct (interval, group, user)
-    with a map-side aggregate, and only those are spread to the windows holding their
-    interval.  Empty or reversed windows give no rows.
+    window membership is constant.  Each row finds its one interval by binary search; rows are
+    reduced to distinct (interval, group, user) with a map-side aggregate, and only those are
+    spread to the windows holding their interval.  Empty or reversed windows give no rows.
+    Windows with more bounds than a task should hold are reported in several passes.
     """
     usable = windows.where(F.col("start_row") < F.col("stop_row")).select(
-        "window_id", F.col("start_row").cast("binary").alias("lo"),
-        F.col("stop_row").cast("binary").alias("hi"))
+        "window_id", F.col("start_row").cast("binary").alias("start_row"), F.col("stop_row").cast("binary").alias("stop_row"))
+    points = usable.select(F.explode(F.array("start_row", "stop_row")).alias("b")).distinct()
+    n = points.count()
+    if n > BOUNDS:
+        passes = 1 + 2 * n // BOUNDS
+        part = F.pmod(F.xxhash64("window_id", "start_row", "stop_row"), F.lit(passes))
+        return reduce(DataFrame.unionByName, (uv_report_per_window(rows, usable.where(part == k)) for k in range(passes)))
+    place = points.select("b", (F.row_number().over(Window.orderBy("b")) - 1).alias("i"))
+    membership = (usable.join(place.toDF("start_row", "from"), "start_row").join(place.toDF("stop_row", "to"), "stop_row")
+                  .select("window_id", F.explode(F.sequence("from", F.col("to") - 1)).alias("i")))
+    bounds = points.agg(F.array_sort(F.collect_list("b"))).scalar()
     keyed = decode_log(rows.where(K.valid_key("rowkey")),
                        {k: v for k, v in schemas.LOG_CELLS.items() if k in (*REPORT_KEYS, "userId")},
-                       keep=[K.key_rest("rowkey").alias("key_rest"), K.key_day_date("rowkey").alias("day")])
-    points = usable.select(F.explode(F.array("lo", "hi")).alias("b")).distinct()
-    order = Window.orderBy("b")
-    intervals = points.select("b", F.lead("b").over(order).alias("b_next"), F.row_number().over(order).alias("i"))
-    place = intervals.select("b", "i")
-    membership = (usable.join(place.toDF("lo", "from"), "lo").join(place.toDF("hi", "to"), "hi")
-                  .select("window_id", F.explode(F.sequence("from", F.col("to") - 1)).alias("i")))
-    # Keys without a real date meet every interval in the NULL day; a bound without one
-    # reaches to the first or last day that two digits of a year can name.
-    day = lambda bound: ntz_from_digits(F.concat(F.lit("20"), F.substring(bound, 1, 6).cast("string")), "yyyyMMdd").cast("date")
-    days = F.sequence(F.coalesce(day(F.col("b")), F.lit("2000-01-01").cast("date")),
-                      F.coalesce(day(F.col("b_next")), F.lit("2099-12-31").cast("date")))
-    undated = F.lit("0001-01-01").cast("date")
-    by_day = (intervals.where(F.col("b_next").isNotNull())
-              .select("i", "b", "b_next", F.explode(F.array_append(days, undated)).alias("day")))
-    inside = (F.col("key_rest") >= F.col("b")) & (F.col("key_rest") < F.col("b_next"))
-    met = keyed.withColumn("day", F.coalesce("day", undated)).join(by_day, "day").where(inside)
-    spread = met.select("i", *REPORT_KEYS, "userId").distinct().join(membership, "i")
+                       keep=[K.key_rest("rowkey").alias("key_rest"), bounds.alias("bounds")])
+    placed = keyed.select(*REPORT_KEYS, "userId", _last_at_or_below(F.col("key_rest"), F.col("bounds"), n).alias("i"))
+    spread = placed.distinct().join(membership, "i")
     return distinct_users(spread, ("window_id", *REPORT_KEYS)).select("window_id", *REPORT_KEYS, "uv")
 
 

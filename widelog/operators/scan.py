@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widelog.functions import keys as K
@@ -28,27 +30,59 @@ def rowkey_range(df: DataFrame, start: str | bytes, stop: str | bytes) -> DataFr
     """Whole rows with ``start <= rowkey < stop`` in unsigned byte order, any key form.
 
     A plain range on the key column, so Parquet min/max statistics skip row groups outside it.
-    A start not below stop keeps nothing.
+    A start not below stop keeps nothing.  The stored table is not ordered by salt; of it only
+    the days are read that hold keys of the range, see :func:`rests_in_range`.
     """
-    return df.where((F.col("rowkey") >= K.bytes_lit(start)) & (F.col("rowkey") < K.bytes_lit(stop)))
+    inside = (F.col("rowkey") >= K.bytes_lit(start)) & (F.col("rowkey") < K.bytes_lit(stop))
+    if is_stored(df):
+        # Malformed keys have neither.  Days and rests are told apart, as only the first prune folders.
+        ranges = [_stored_range(lo, hi) for lo, hi in rests_in_range(_raw(start), _raw(stop))]
+        days, rests = [day for day, _ in ranges], [rest for _, rest in ranges]
+        inside = inside & reduce(Column.__or__, days, F.col("key_day").isNull()) & reduce(Column.__or__, rests, F.col("key_rest").isNull())
+    return df.where(inside)
+
 
+def _raw(bound: str | bytes) -> bytes:
+    return bound.encode() if isinstance(bound, str) else bytes(bound)
 
-def salted_range_condition(df: DataFrame, start: str, stop: str):
+
+def rests_in_range(start: bytes, stop: bytes) -> list[tuple[bytes, bytes | None]]:
+    """What a range of whole keys leaves of the keys after each salt, as distinct ranges.
+
+    A range within one salt gives one range, one over two salts at most two.  Salts that lie
+    wholly inside give ``(b"", None)``, which is everything.
+    """
+    ranges = set()
+    for salt in K.SALTS:
+        prefix = (salt + K.SEPARATOR).encode()
+        lo = start[len(prefix):] if start.startswith(prefix) else b"" if start < prefix else None
+        hi = stop[len(prefix):] if stop.startswith(prefix) else None
+        if lo is not None and (stop > prefix) and (hi is None or lo < hi):
+            ranges.add((lo, hi))
+    return [(b"", None)] if (b"", None) in ranges else sorted(ranges, key=str)
+
+
+def _stored_range(lo: bytes, hi: bytes | None) -> tuple[Column, Column]:
+    """The filter ``lo <= rest < hi`` on the stored layout: on ``key_day`` (partition pruning: the day of
+    any kept key lies between the bounds' first six bytes), and on ``key_rest`` (row-group pruning)."""
+    # A character cut in two is left out below and lifted above, where any of its bytes comes
+    # after every digit.
+    day, rest = F.col("key_day") >= lo[:6].decode(errors="ignore"), F.col("key_rest") >= K.bytes_lit(lo)
+    if hi is not None:
+        day, rest = day & (F.col("key_day") <= hi[:6].decode(errors="replace")), rest & (F.col("key_rest") < K.bytes_lit(hi))
+    return day | (F.col("key_day") == K.OTHER_DAY), rest
+
+
+def salted_range_condition(df: DataFrame, start: str, stop: str) -> Column:
     """The filter of :func:`salted_range`: a valid salt and ``start <= rest < stop``.
 
     This one predicate equals the union of the 256 ranges ``salt|start`` to ``salt|stop``.
-    On the stored layout it is stated on ``key_day`` (partition pruning: the day of any kept
-    key lies between the bounds' first six bytes) and ``key_rest`` (row-group pruning).
     """
-    lo, hi = K.bytes_lit(start), K.bytes_lit(stop)
     if is_stored(df):
-        # Six bytes of each bound; a character cut in two is left out below and lifted above,
-        # where any of its bytes comes after every digit.
-        first, last = start.encode()[:6].decode(errors="ignore"), stop.encode()[:6].decode(errors="replace")
-        day = F.col("key_day").between(first, last) | (F.col("key_day") == K.OTHER_DAY)
-        return day & (F.col("key_rest") >= lo) & (F.col("key_rest") < hi)
+        day, rest = _stored_range(start.encode(), stop.encode())
+        return day & rest
     rest = K.key_rest("rowkey")
-    return K.valid_key("rowkey") & (rest >= lo) & (rest < hi)
+    return K.valid_key("rowkey") & (rest >= K.bytes_lit(start)) & (rest < K.bytes_lit(stop))
 
 
 def salted_range(df: DataFrame, start: str, stop: str) -> DataFrame:

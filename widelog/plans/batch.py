@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from widelog import schemas
 from widelog.functions import keys as K
-from widelog.operators import decode, feed, quality, report, scan
+from widelog.operators import decode, feed, quality, report, scan, trailing
 from widelog.plans.sql import REPORT_SQL, query
 from widelog.session import fresh_dir, shared_dir
 from widelog.sinks.text import write_text
@@ -81,10 +81,10 @@ def batch_uv_report(spark: SparkSession, tables_dir: str, start: str = DEFAULT_S
 
 def sink_text(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
               stop: str = DEFAULT_STOP, base: str | None = None,
-              run_time: datetime | None = None) -> DataFrame:
+              run_time: datetime | None = None, stored_path: str | None = None) -> DataFrame:
     """Write the report as text lines in a new run folder and return the lines read back."""
     scan.check_bounds(start, stop)
-    result = report.uv_report(_rows(spark, tables_dir), start, stop)
+    result = report.uv_report(_rows(spark, tables_dir, stored_path), start, stop)
     folder = write_text(result, base or fresh_dir(spark, "sink_text"), run_time)
     return spark.read.text(folder).select(F.col("value").alias("line"))
 
@@ -107,9 +107,10 @@ def scan_latest_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_rowkey_range(spark: SparkSession, tables_dir: str, start: str = "0a|250310",
-                      stop: str = "0a|250311") -> DataFrame:
+                      stop: str = "0a|250311", stored_path: str | None = None) -> DataFrame:
     """Keys in one byte range of the whole key, salt included."""
-    rows = scan.rowkey_range(_rows(spark, tables_dir), start, stop)
+    table = stored.read_stored(spark, stored_path) if stored_path else _rows(spark, tables_dir)
+    rows = scan.rowkey_range(table, start, stop)
     return rows.select(F.make_valid_utf8(F.col("rowkey").cast("string")).alias("rowkey"))
 
 
@@ -211,9 +212,9 @@ def uv_report_rollup(spark: SparkSession, tables_dir: str, start: str = DEFAULT_
 
 
 def top_scenes_per_app(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
-                       stop: str = DEFAULT_STOP, k: int = 3) -> DataFrame:
+                       stop: str = DEFAULT_STOP, k: int = 3, stored_path: str | None = None) -> DataFrame:
     """Per app, the k scenes with the most distinct users."""
-    return report.top_scenes_per_app(_rows(spark, tables_dir), start, stop, k)
+    return report.top_scenes_per_app(_rows(spark, tables_dir, stored_path), start, stop, k)
 
 
 def uv_daily_by_app(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,6 +233,17 @@ def approx_distinct_users(spark: SparkSession, tables_dir: str, start: str = DEF
     return report.approx_distinct_users(_rows(spark, tables_dir, stored_path), start, stop)
 
 
+def active_users_trailing(spark: SparkSession, tables_dir: str, path: str | None = None,
+                          stored_path: str | None = None) -> DataFrame:
+    """Per app and day, the estimated users of the last 7 and 30 days, from daily summaries alone.
+
+    Days that the summaries at ``path`` (new if not given) do not have yet are added first.
+    """
+    path = path or fresh_dir(spark, "daily_users")
+    trailing.add_daily_users(_rows(spark, tables_dir, stored_path), path)
+    return trailing.active_users(trailing.read_daily_users(spark, path))
+
+
 def uv_report_event_time(spark: SparkSession, tables_dir: str, start: datetime = DEFAULT_FROM,
                          stop: datetime = DEFAULT_TO) -> DataFrame:
     """The report over an event-time interval."""
@@ -293,8 +305,8 @@ def dedupe_login_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_login_feed(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Turn landed records into salted wide rows and add those not yet there to the stored table.
 
-    With no ``path`` a new stored table is made under the shared folder; the rows appended
-    by this run are returned.
+    With no ``path`` a new stored table is made under the shared folder.  Returns all of the
+    feed's rows, also those that were there before.
     """
     target = path or fresh_dir(spark, "stored_log")
     rows = feed.feed_to_wide_rows(_feed(spark, tables_dir))
