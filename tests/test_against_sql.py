@@ -9,6 +9,7 @@ import pytest
 
 from widelog.plans import batch
 from widelog.plans import batch_sql as q
+from widelog.streaming.follow import run_stream_follow_log_table
 
 CASES = {
     "batch_uv_report": (batch.batch_uv_report, q.DISTINCT_USERS_IN_KEY_RANGE),
@@ -25,6 +26,10 @@ CASES = {
     "cell_qualifier_profile": (batch.cell_qualifier_profile, q.CELL_NAME_PROFILE),
     "salt_bucket_counts": (batch.salt_bucket_counts, q.ROWS_PER_SALT_IN_KEY_RANGE),
     "dedupe_login_feed": (batch.dedupe_login_feed, q.FIRST_ARRIVAL_PER_RECORD),
+    "channel_overlap": (batch.channel_overlap, q.USERS_OF_CHANNEL_PAIRS),
+    "event_funnel": (batch.event_funnel, q.USERS_PER_FUNNEL_STEP),
+    "nightly_log_run": (batch.nightly_log_run, q.DAILY_DISTINCT_USERS_OF_ALL_SOURCES),
+    "stream_follow_log_table": (run_stream_follow_log_table, q.CURRENT_RECORDS),
     "format_event_time": (batch.format_event_time, q.ARRIVAL_TIME_TEXT),
 }
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from widelog import schemas
 from widelog.functions import keys as K
-from widelog.operators import decode, feed, quality, report, scan, trailing
+from widelog.operators import decode, feed, journeys, quality, report, scan, trailing
 from widelog.plans.sql import REPORT_SQL, query
 from widelog.session import fresh_dir, shared_dir
 from widelog.sinks.text import write_text
@@ -290,6 +290,16 @@ def channel_attribution(spark: SparkSession, tables_dir: str, goal: str = "pay")
     return report.channel_attribution(_rows(spark, tables_dir), goal)
 
 
+def channel_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per app and pair of channels, how many users came through both."""
+    return journeys.channel_overlap(_rows(spark, tables_dir))
+
+
+def event_funnel(spark: SparkSession, tables_dir: str, steps: Sequence[str] = ("register", "login_in", "pay")) -> DataFrame:
+    """Per app, how many users got through a series of event types in order."""
+    return journeys.event_funnel(_rows(spark, tables_dir), steps)
+
+
 def cell_qualifier_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cell name: occurrences, empty, invalid UTF-8, longest value."""
     return quality.cell_qualifier_profile(_rows(spark, tables_dir))
@@ -381,3 +391,24 @@ def uv_report_restatement(spark: SparkSession, tables_dir: str, start: str | Non
         after.withColumnRenamed("uv", "uv_after"), allowMissingColumns=True)
     counts = both.groupBy(*report.REPORT_KEYS).agg(*(F.max(c).alias(c) for c in ("uv_before", "uv_after")))
     return counts.where(~F.col("uv_before").eqNullSafe(F.col("uv_after")))
+
+
+def nightly_log_run(spark: SparkSession, tables_dir: str, path: str | None = None, base: str | None = None,
+                    run_time: datetime | None = None) -> DataFrame:
+    """Take landed records and later cell writes into the stored table, then publish every day's report.
+
+    A second run on the same inputs changes neither the table nor the report, which is written
+    to ``<base>/<run stamp>``.  With no ``path`` the stored table is first built from
+    ``log_rows`` in a new folder.  Keys without a real date are in no report.
+    """
+    shared_dir(spark)
+    target = path
+    if target is None:
+        target = fresh_dir(spark, "stored_log")
+        stored.build_log_table(_rows(spark, tables_dir), target)
+    stored.insert_log_rows(feed.feed_to_wide_rows(_feed(spark, tables_dir)), target)
+    stored.merge_cell_puts(spark, _cells(spark, tables_dir), target)
+    rows = stored.read_stored_log(spark, target).withColumn("key_day", K.key_day_date("rowkey")).where(F.col("key_day").isNotNull())
+    result = report.distinct_users(decode.decode_log(rows, keep=["key_day"]), ("key_day", *report.REPORT_KEYS)).checkpoint()
+    write_text(result, base or fresh_dir(spark, "nightly_log_run"), run_time)
+    return result

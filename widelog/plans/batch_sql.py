@@ -218,3 +218,46 @@ REBUILT_SALTED_KEYS = f"""WITH keys AS (SELECT {_text('rowkey')} AS rowkey FROM
 SELECT rowkey, CAST(('0x' || substr(rowkey, 1, 2))::INTEGER AS INTEGER) AS bucket,
        printf('%02x', ('0x' || substr(rowkey, 1, 2))::INTEGER) || '|' || substr(rowkey, 4) AS rebuilt
 FROM keys WHERE {_VALID}"""
+
+_CURRENT = f"""latest AS (
+  SELECT rowkey, family || ':' || qualifier AS cell, arg_max(value, version) AS value
+  FROM log_cells GROUP BY rowkey, family, qualifier),
+puts AS (SELECT rowkey, map_from_entries(list(struct_pack(k := cell, v := value))) AS p FROM latest GROUP BY rowkey),
+merged AS (
+  SELECT coalesce(r.rowkey, p.rowkey) AS rowkey, {_text('coalesce(r.rowkey, p.rowkey)')} AS k,
+         {', '.join(f"coalesce(p.p['ext:{cell}'], r.cells['ext:{cell}']) AS c{i}" for i, cell in enumerate(('appKey', 'channelCode', 'scene', 'type', 'userId', 'time')))}
+  FROM log_rows r FULL OUTER JOIN puts p ON r.rowkey = p.rowkey),
+records AS (SELECT rowkey, k, {_text('c0')} AS appKey, {_text('c1')} AS ccode, {_text('c2')} AS scene, {_text('c3')} AS "type",
+                   {_text('c4')} AS userId, {_text('c5')} AS "time" FROM merged WHERE regexp_matches(k, '^[0-9a-f]{{2}}[|]'))"""
+
+CURRENT_RECORDS = f"""WITH {_CURRENT}
+SELECT rowkey, appKey, ccode, scene, "type", userId, "time" FROM records"""
+
+DAILY_DISTINCT_USERS_OF_ALL_SOURCES = f"""WITH {_CURRENT},
+dated AS (
+  SELECT CAST(try_strptime('20' || substr(k, 4, 6), '%Y%m%d') AS DATE) AS key_day, appKey, ccode, scene, userId
+  FROM records WHERE regexp_matches(substr(k, 4, 6), '^[0-9]{{6}}$')
+  UNION ALL SELECT CAST(timezone('UTC', received_at) AS DATE), appKey, ccode, scene, userId FROM login_feed)
+SELECT key_day, appKey, ccode, scene, COUNT(DISTINCT userId) AS uv FROM dated WHERE key_day IS NOT NULL GROUP BY ALL"""
+
+USERS_OF_CHANNEL_PAIRS = f"""WITH {DECODED_LOG},
+came AS (SELECT DISTINCT appKey, userId, ccode FROM decoded WHERE userId IS NOT NULL AND ccode IS NOT NULL),
+each AS (SELECT appKey, ccode, COUNT(*) AS n FROM came GROUP BY ALL),
+pairs AS (
+  SELECT a.appKey, a.ccode AS ccode_a, b.ccode AS ccode_b, COUNT(*) AS users
+  FROM came a JOIN came b ON a.appKey IS NOT DISTINCT FROM b.appKey AND a.userId = b.userId AND encode(a.ccode) < encode(b.ccode) GROUP BY ALL)
+SELECT p.appKey, ccode_a, ccode_b, users, x.n AS users_a, y.n AS users_b FROM pairs p
+JOIN each x ON x.appKey IS NOT DISTINCT FROM p.appKey AND x.ccode = ccode_a
+JOIN each y ON y.appKey IS NOT DISTINCT FROM p.appKey AND y.ccode = ccode_b"""
+
+USERS_PER_FUNNEL_STEP = f"""WITH {DECODED_LOG},
+timed AS (SELECT appKey, userId, "type" AS kind, {_parse('"time"')} AS t FROM decoded WHERE userId IS NOT NULL),
+events AS (SELECT * FROM timed WHERE t IS NOT NULL),
+one AS (SELECT appKey, userId, min(t) AS t FROM events WHERE kind = 'register' GROUP BY ALL),
+two AS (SELECT e.appKey, e.userId, min(e.t) AS t FROM events e JOIN one o ON e.appKey IS NOT DISTINCT FROM o.appKey AND e.userId = o.userId
+        WHERE kind = 'login_in' AND e.t > o.t GROUP BY ALL),
+three AS (SELECT e.appKey, e.userId, min(e.t) AS t FROM events e JOIN two o ON e.appKey IS NOT DISTINCT FROM o.appKey AND e.userId = o.userId
+          WHERE kind = 'pay' AND e.t > o.t GROUP BY ALL),
+reached AS (SELECT appKey, 1 AS step FROM one UNION ALL SELECT appKey, 2 FROM two UNION ALL SELECT appKey, 3 FROM three)
+SELECT a.appKey, s.step, s.kind AS "type", (SELECT COUNT(*) FROM reached r WHERE r.appKey IS NOT DISTINCT FROM a.appKey AND r.step = s.step) AS users
+FROM (SELECT DISTINCT appKey FROM events) a, (VALUES (1, 'register'), (2, 'login_in'), (3, 'pay')) s(step, kind)"""
