@@ -75,7 +75,7 @@ def _items(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _alignments(hits: DataFrame, totals: DataFrame, min_share: float) -> DataFrame:
     """Where enough windows of a form match close together: ``shifts`` has for each window how far on it
     stands in the document, NULL if it does not, and ``shift`` is that of most windows."""
-    enough = hits.select("key", "form", "at").distinct().groupBy("key", "form").agg(F.count("*").alias("n")).join(F.broadcast(totals), "form")
+    enough = hits.select("key", "form", "at").distinct().groupBy("key", "form").agg(F.count("*").alias("n")).join(counted(totals), "form")
     enough = stored(enough.filter(F.col("n") >= min_share * F.col("windows")).drop("n"), "leak_candidates")
     rows = hits.join(enough, ["key", "form"]).groupBy("key", "form", "length", "windows", "shift").agg(F.collect_list("at").alias("ats"))
     # Range frames take whole numbers, so shifts are counted in thousandths of the item's length.
