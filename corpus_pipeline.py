@@ -1,8 +1,8 @@
 """From raw documents to training shards: one language, one copy, no benchmark, mixed, sharded.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents that go on; every
-stage but the last returns the columns of ``docs``.  Stages meet as Parquet tables, so a
-failed run can go on from the last table written.  NULL values, empty texts, repeated rows
+stage but the last returns the columns of ``docs``.  Stages meet as Parquet tables in the shared
+folder, so a lost executor costs at most a part of one stage.  NULL values, empty texts, repeated rows
 and empty tables are handled as the stages' operators state.
 """
 
