@@ -147,14 +147,15 @@ def _as_datetime(value: datetime | str) -> datetime:
 BOUNDS = 1_000_000
 
 
-def _last_at_or_below(key: Column, bounds: Column, n: int) -> Column:
-    """The place in the sorted array ``bounds`` of ``n`` values of the last one not above ``key``, else -1.
+def _last_at_or_below(key: Column, bounds: Sequence[str]) -> Column:
+    """The place in the sorted ``bounds`` of the last one not above ``key``, else -1.
 
-    A binary search: as many comparisons as ``n`` has binary digits, whatever the bounds.
+    A binary search: as many comparisons as the number of bounds has binary digits, whatever
+    they are.  The bounds are one constant of the plan, split once and not for each row.
     """
-    steps = F.array(*(F.lit(1 << k) for k in reversed(range(max(1, n.bit_length())))))
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(max(1, len(bounds).bit_length())))))
     search = lambda b: F.aggregate(steps, F.lit(-1), lambda at, step: F.when(F.get(b, at + step) <= key, at + step).otherwise(at))
-    return F.element_at(F.transform(F.array(bounds), search), 1)
+    return F.element_at(F.transform(F.array(F.split(F.lit(",".join(bounds)), ",")), search), 1)
 
 
 def uv_report_per_window(rows: DataFrame, windows: DataFrame) -> DataFrame:
@@ -170,20 +171,19 @@ def uv_report_per_window(rows: DataFrame, windows: DataFrame) -> DataFrame:
     usable = windows.where(F.col("start_row") < F.col("stop_row")).select(
         "window_id", F.col("start_row").cast("binary").alias("start_row"), F.col("stop_row").cast("binary").alias("stop_row"))
     points = usable.select(F.explode(F.array("start_row", "stop_row")).alias("b")).distinct()
-    n = points.count()
-    if n > BOUNDS:
+    if (n := points.count()) > BOUNDS:
         passes = 1 + 2 * n // BOUNDS
         part = F.pmod(F.xxhash64("window_id", "start_row", "stop_row"), F.lit(passes))
         return reduce(DataFrame.unionByName, (uv_report_per_window(rows, usable.where(part == k)) for k in range(passes)))
     place = points.select("b", (F.row_number().over(Window.orderBy("b")) - 1).alias("i"))
     membership = (usable.join(place.toDF("start_row", "from"), "start_row").join(place.toDF("stop_row", "to"), "stop_row")
                   .select("window_id", F.explode(F.sequence("from", F.col("to") - 1)).alias("i")))
-    bounds = points.agg(F.array_sort(F.collect_list("b"))).scalar()
+    # Hexadecimal digits sort like the bytes they stand for.
+    bounds = sorted(r[0] for r in points.select(F.hex("b")).collect())
     keyed = decode_log(rows.where(K.valid_key("rowkey")),
                        {k: v for k, v in schemas.LOG_CELLS.items() if k in (*REPORT_KEYS, "userId")},
-                       keep=[K.key_rest("rowkey").alias("key_rest"), bounds.alias("bounds")])
-    placed = keyed.select(*REPORT_KEYS, "userId", _last_at_or_below(F.col("key_rest"), F.col("bounds"), n).alias("i"))
-    spread = placed.distinct().join(membership, "i")
+                       keep=[_last_at_or_below(F.hex(K.key_rest("rowkey")), bounds).alias("i")])
+    spread = keyed.distinct().join(membership, "i")
     return distinct_users(spread, ("window_id", *REPORT_KEYS)).select("window_id", *REPORT_KEYS, "uv")
 
 
