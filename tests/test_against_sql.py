@@ -10,6 +10,7 @@ import pytest
 from widelog.plans import batch
 from widelog.plans import batch_sql as q
 from widelog.streaming.follow import run_stream_follow_log_table
+from widelog.streaming.newcomers import run_stream_new_users
 
 CASES = {
     "batch_uv_report": (batch.batch_uv_report, q.DISTINCT_USERS_IN_KEY_RANGE),
@@ -30,6 +31,7 @@ CASES = {
     "event_funnel": (batch.event_funnel, q.USERS_PER_FUNNEL_STEP),
     "nightly_log_run": (batch.nightly_log_run, q.DAILY_DISTINCT_USERS_OF_ALL_SOURCES),
     "stream_follow_log_table": (run_stream_follow_log_table, q.CURRENT_RECORDS),
+    "stream_new_users": (run_stream_new_users, q.FIRST_ARRIVALS_OF_UNKNOWN_USERS),
     "format_event_time": (batch.format_event_time, q.ARRIVAL_TIME_TEXT),
 }
 

@@ -18,14 +18,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import SparkSession
 
 from widelog.plans import batch
-from widelog.streaming import feed, follow, poll
+from widelog.streaming import feed, follow, newcomers, poll
 
 
 def _jobs() -> dict:
     jobs = {name: getattr(batch, name) for name in dir(batch)
             if not name.startswith("_") and callable(getattr(batch, name))
             and getattr(getattr(batch, name), "__module__", "") == batch.__name__}
-    for module in (feed, follow, poll):
+    for module in (feed, follow, newcomers, poll):
         for name in dir(module):
             if name.startswith("run_stream_"):
                 jobs[name[len("run_"):]] = getattr(module, name)

@@ -261,3 +261,10 @@ three AS (SELECT e.appKey, e.userId, min(e.t) AS t FROM events e JOIN two o ON e
 reached AS (SELECT appKey, 1 AS step FROM one UNION ALL SELECT appKey, 2 FROM two UNION ALL SELECT appKey, 3 FROM three)
 SELECT a.appKey, s.step, s.kind AS "type", (SELECT COUNT(*) FROM reached r WHERE r.appKey IS NOT DISTINCT FROM a.appKey AND r.step = s.step) AS users
 FROM (SELECT DISTINCT appKey FROM events) a, (VALUES (1, 'register'), (2, 'login_in'), (3, 'pay')) s(step, kind)"""
+
+FIRST_ARRIVALS_OF_UNKNOWN_USERS = f"""WITH {DECODED_LOG},
+ranked AS (SELECT appKey, userId, ccode, received_at,
+             row_number() OVER (PARTITION BY appKey, userId ORDER BY received_at, ccode NULLS FIRST) AS n
+           FROM login_feed WHERE userId IS NOT NULL)
+SELECT appKey, userId, ccode, received_at FROM ranked r WHERE n = 1
+  AND NOT EXISTS (SELECT 1 FROM decoded d WHERE d.appKey IS NOT DISTINCT FROM r.appKey AND d.userId = r.userId)"""
