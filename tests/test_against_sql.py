@@ -29,6 +29,7 @@ CASES = {
     "dedupe_login_feed": (batch.dedupe_login_feed, q.FIRST_ARRIVAL_PER_RECORD),
     "channel_overlap": (batch.channel_overlap, q.USERS_OF_CHANNEL_PAIRS),
     "event_funnel": (batch.event_funnel, q.USERS_PER_FUNNEL_STEP),
+    "peak_active_users": (batch.peak_active_users, q.PEAK_USERS_PER_DAY),
     "nightly_log_run": (batch.nightly_log_run, q.DAILY_DISTINCT_USERS_OF_ALL_SOURCES),
     "stream_follow_log_table": (run_stream_follow_log_table, q.CURRENT_RECORDS),
     "stream_new_users": (run_stream_new_users, q.FIRST_ARRIVALS_OF_UNKNOWN_USERS),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from widelog import schemas
 from widelog.functions import keys as K
-from widelog.operators import decode, feed, journeys, quality, report, scan, trailing
+from widelog.operators import concurrency, decode, feed, journeys, quality, report, scan, trailing
 from widelog.plans.sql import REPORT_SQL, query
 from widelog.session import fresh_dir, shared_dir
 from widelog.sinks.text import write_text
@@ -300,6 +300,11 @@ def event_funnel(spark: SparkSession, tables_dir: str, steps: Sequence[str] = ("
     return journeys.event_funnel(_rows(spark, tables_dir), steps)
 
 
+def peak_active_users(spark: SparkSession, tables_dir: str, timeout: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Per app and day, the most users active at the same time, and when."""
+    return concurrency.peak_active_users(_rows(spark, tables_dir), timeout)
+
+
 def cell_qualifier_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cell name: occurrences, empty, invalid UTF-8, longest value."""
     return quality.cell_qualifier_profile(_rows(spark, tables_dir))
@@ -360,6 +365,22 @@ def apply_cell_puts(spark: SparkSession, tables_dir: str, path: str | None = Non
     return stored.read_stored(spark, target).select("rowkey", "cells")
 
 
+def erase_users(spark: SparkSession, tables_dir: str, users_path: str | None = None, path: str | None = None) -> DataFrame:
+    """Erase all records of the users listed at ``users_path`` from the stored table; return what is left.
+
+    The list is a Parquet table with a column ``userId``; without one, everybody who registered
+    in the login feed is erased.  With no ``path`` the stored table is first built from
+    ``log_rows`` in a new folder.
+    """
+    target = path
+    if target is None:
+        target = fresh_dir(spark, "stored_log")
+        stored.build_log_table(_rows(spark, tables_dir), target)
+    users = spark.read.parquet(users_path) if users_path else _feed(spark, tables_dir).where("type = 'register'")
+    stored.erase_users(users, target)
+    return stored.read_stored(spark, target).select("rowkey", "cells")
+
+
 def uv_report_restatement(spark: SparkSession, tables_dir: str, start: str | None = None, stop: str | None = None,
                           path: str | None = None, base: str | None = None,
                           run_time: datetime | None = None) -> DataFrame:

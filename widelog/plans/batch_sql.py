@@ -268,3 +268,17 @@ ranked AS (SELECT appKey, userId, ccode, received_at,
            FROM login_feed WHERE userId IS NOT NULL)
 SELECT appKey, userId, ccode, received_at FROM ranked r WHERE n = 1
   AND NOT EXISTS (SELECT 1 FROM decoded d WHERE d.appKey IS NOT DISTINCT FROM r.appKey AND d.userId = r.userId)"""
+
+PEAK_USERS_PER_DAY = f"""WITH {DECODED_LOG},
+timed AS (SELECT DISTINCT appKey, userId, {_parse('"time"')} AS t FROM decoded WHERE userId IS NOT NULL),
+events AS (SELECT *, t + INTERVAL 30 MINUTE AS stop FROM timed WHERE t IS NOT NULL),
+instants AS (SELECT appKey, t AS i FROM events UNION SELECT appKey, date_trunc('day', stop) FROM events WHERE date_trunc('day', stop) > t),
+counts AS (
+  SELECT i.appKey, i, COUNT(DISTINCT userId) AS n FROM instants i
+  JOIN events e ON i.appKey IS NOT DISTINCT FROM e.appKey AND e.t <= i AND i < e.stop GROUP BY ALL)
+SELECT appKey, CAST(i AS DATE) AS day, n AS peak, i AS peak_at FROM counts
+QUALIFY row_number() OVER (PARTITION BY appKey, CAST(i AS DATE) ORDER BY n DESC, i) = 1"""
+
+KEYS_WITHOUT_REGISTERED_USERS = f"""WITH {DECODED_LOG}
+SELECT rowkey FROM decoded WHERE coalesce(userId, '') = ''
+   OR userId NOT IN (SELECT userId FROM login_feed WHERE "type" = 'register' AND userId IS NOT NULL)"""

@@ -176,5 +176,34 @@ def merge_cell_puts(spark: SparkSession, puts: DataFrame, path: str) -> None:
     _write(merged, path, "overwrite", dynamic=True, laid_out=True)
 
 
-__all__ = ["build_log_table", "insert_log_rows", "merge_cell_puts", "merge_rows", "read_quarantine",
+def erase_users(users: DataFrame, path: str) -> None:
+    """Erase every row of the listed users (column ``userId``) from the stored table, set-aside rows included.
+
+    Ids are compared in every byte; NULL and ``''`` name nobody.  Only days on which a listed
+    user occurs are rewritten, so a second run changes nothing.  A run that was stopped is
+    finished by running it again.  Records that arrive later are not kept out.
+    """
+    spark = users.sparkSession
+    shared_dir(spark)
+    listed = users.select("userId").where("userId <> ''").distinct()
+    parts = ["kind", "key_day"]
+    # Reduced to one row a user and day before the join, however busy a user was.
+    found = read_stored(spark, path).select(*parts, "userId").distinct().join(listed, "userId", "left_semi")
+    touched = {tuple(r) for r in found.select(*parts).distinct().collect()}
+    if not touched:
+        return
+    days = sorted({day for kind, day in touched if kind == LOG_KIND})
+    condition = (F.col("kind") == LOG_KIND) & F.col("key_day").isin(days)
+    if any(kind == QUARANTINE_KIND for kind, _ in touched):
+        condition = condition | (F.col("kind") == QUARANTINE_KIND)
+    table = read_stored(spark, path).where(condition)
+    left = _lay_out(table.join(listed, "userId", "left_anti").select(*table.columns)).checkpoint()
+    _write(left, path, "overwrite", dynamic=True, laid_out=True)
+    # The write above replaces only parts that still have rows.
+    none = left.limit(0).drop(*parts)
+    for kind, day in touched - {tuple(r) for r in left.select(*parts).distinct().collect()}:
+        none.write.mode("overwrite").parquet(f"{path}/kind={kind}/key_day={day or '__HIVE_DEFAULT_PARTITION__'}")
+
+
+__all__ = ["build_log_table", "erase_users", "insert_log_rows", "merge_cell_puts", "merge_rows", "read_quarantine",
            "read_stored", "read_stored_log", "stored_form", "stream_stored_log"]
