@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,15 +48,44 @@ def write_text_stream(df: DataFrame, base: str, checkpoint: str, run_time: datet
     return writer.start(folder)
 
 
+#: Bytes of text in one block of printed lines.
+BLOCK = 16 << 20
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines as compressed blocks of text, each of about :data:`BLOCK` bytes."""
+    codec = pa.Codec("zstd", compression_level=9)
+
+    def block(lines: list[bytes]) -> pa.RecordBatch:
+        text = b"\n".join(lines)
+        return pa.RecordBatch.from_pydict({"size": [len(text)], "text": [codec.compress(text, asbytes=True)]})
+
+    lines, size = [], 0
+    for batch in batches:
+        for line in batch.column(0).cast(pa.binary()).to_pylist():
+            lines.append(line)
+            size += len(line)
+            if size >= BLOCK:
+                yield block(lines)
+                lines, size = [], 0
+    if lines:
+        yield block(lines)
+
+
 def print_batches(folder: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer that prints each value of the batch's column ``line``.
 
-    Lines are first kept under ``folder`` and printed from there, so that memory holds one
-    partition at a time.  A batch retried after a failure is kept once, but printed again.
+    Standard output is the driver's, so every line has to get there.  Lines are first kept under
+    ``folder`` and sent from there as compressed blocks, so that little is sent and memory holds
+    one partition's blocks at a time.  A batch retried after a failure is kept once, but printed again.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         kept = f"{folder}/batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(kept)
-        for row in batch.sparkSession.read.schema(batch.schema).parquet(kept).toLocalIterator():
-            print(row.line, flush=True)
+        lines = batch.sparkSession.read.schema(batch.schema).parquet(kept).select("line")
+        # Python tasks send bytes as they are; out of a DataFrame they come half as large again.
+        blocks = lines.mapInArrow(_packed, "size long, text binary").rdd.map(lambda block: (block.size, bytes(block.text)))
+        for size, packed in blocks.toLocalIterator():
+            text = pa.Codec("zstd").decompress(packed, size, asbytes=True)
+            print(text.decode(errors="replace"), flush=True)
     return write
