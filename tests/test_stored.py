@@ -107,3 +107,16 @@ def test_merge_leaves_untouched_days_alone(spark, scratch):
     stored.merge_cell_puts(spark, puts, scratch)
     assert files("250311") == before_untouched
     assert files("250310") != before_touched
+
+
+def test_only_rows_that_may_match_are_set_apart_for_a_join(spark):
+    rows = spark.range(20000).selectExpr("id", "if(id % 100 = 0, null, concat('k', id)) AS name")
+    keys = spark.range(0, 20000, 50).selectExpr("concat('k', id) AS name").union(spark.sql("SELECT CAST(NULL AS STRING)"))
+    perhaps, others = (part.collect() for part in stored._apart(rows, keys, "name"))
+    assert sorted(r.id for r in perhaps + others) == list(range(20000))
+    assert {i for i in range(0, 20000, 50) if i % 100} <= {r.id for r in perhaps}
+    assert len(perhaps) < 3000
+    # With less room than the keys need, more rows are set apart, but no match is lost.
+    many = spark.range(0, 20000, 2).selectExpr("concat('k', id) AS name")
+    perhaps, others = (part.collect() for part in stored._apart(rows, many, "name", most=1))
+    assert len(perhaps) + len(others) == 20000 and {i for i in range(0, 20000, 2) if i % 100} <= {r.id for r in perhaps}

@@ -20,16 +20,16 @@ Cells without a version are as old as the table.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from widelog import schemas
 from widelog.functions import keys as K
 from widelog.functions.cells import cell_text
 from widelog.operators.scan import cells_to_rows
-from widelog.session import shared_dir
 
 LOG_KIND = "log"
 QUARANTINE_KIND = "quarantine"
@@ -39,34 +39,48 @@ FIELDS = ", ".join(f"{name} STRING" for name in schemas.LOG_FIELDS)
 STORED_SCHEMA = f"rowkey BINARY, cells MAP<STRING, BINARY>, versions MAP<STRING, BIGINT>, {FIELDS}, key_rest BINARY, kind STRING, key_day STRING"
 
 
+#: Where a row stands in the stored table: its part, and its order within.  Quarantined rows have no
+#: day or rest, so that their whole key orders them.
+PLACE = ["kind", "key_day", "key_rest", "rowkey"]
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    """Rows with the columns of their place (NULL day and rest for malformed keys)."""
+    valid = K.valid_key("rowkey")
+    return rows.withColumns({
+        "key_rest": F.when(valid, K.key_rest("rowkey")),
+        "kind": F.when(valid, F.lit(LOG_KIND)).otherwise(F.lit(QUARANTINE_KIND)),
+        "key_day": F.when(valid, K.key_partition("rowkey")),
+    })
+
+
+def _with_fields(placed: DataFrame) -> DataFrame:
+    """Placed rows with the columns of the stored table."""
+    versions = F.col("versions") if "versions" in placed.columns else F.lit(None).cast("map<string,bigint>")
+    return placed.select("rowkey", "cells", versions.alias("versions"),
+                         *(cell_text(cell).alias(name) for name, cell in schemas.LOG_CELLS.items()),
+                         "key_rest", "kind", "key_day")
+
+
 def stored_form(rows: DataFrame) -> DataFrame:
     """Wide rows with the columns of the stored table (NULL day and rest for malformed keys)."""
-    valid = K.valid_key("rowkey")
-    versions = F.col("versions") if "versions" in rows.columns else F.lit(None).cast("map<string,bigint>")
-    return rows.select(
-        "rowkey", "cells", versions.alias("versions"),
-        *(cell_text(cell).alias(name) for name, cell in schemas.LOG_CELLS.items()),
-        F.when(valid, K.key_rest("rowkey")).alias("key_rest"),
-        F.when(valid, F.lit(LOG_KIND)).otherwise(F.lit(QUARANTINE_KIND)).alias("kind"),
-        F.when(valid, K.key_partition("rowkey")).alias("key_day"),
-    )
-
-
-def _lay_out(stored: DataFrame) -> DataFrame:
-    """Range-partition and sort rows the way the stored table keeps them."""
-    # Quarantined rows have no day or rest, so they are ordered by their whole key; otherwise
-    # they would all be one range-partitioning key and land in a single task.
-    order = F.coalesce(F.col("key_rest"), F.col("rowkey"))
-    return (stored.repartitionByRange("kind", "key_day", order)
-            .sortWithinPartitions("kind", "key_day", order))
-
-
-def _write(stored: DataFrame, path: str, mode: str, dynamic: bool = False,
-           laid_out: bool = False) -> None:
-    rows = stored if laid_out else _lay_out(stored)
-    writer = rows.write.mode(mode).partitionBy("kind", "key_day")
+    return _with_fields(_placed(rows))
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Wide rows range-partitioned the way the stored table keeps them; all rows of a key come together.
+
+    The log fields are only cut from the cells afterwards, so that they are not shuffled too.
+    """
+    return _placed(rows).repartitionByRange(*PLACE)
+
+
+def _write(spread: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
+    """Write rows of :func:`_spread`.  A dynamic overwrite replaces the parts that have rows once all
+    rows are written, so that these may be read from the same parts."""
+    writer = _with_fields(spread.sortWithinPartitions(*PLACE)).write.mode(mode).partitionBy("kind", "key_day")
     writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-    writer.parquet(path)
+    writer.option("compression", "zstd").parquet(path)
 
 
 def build_log_table(rows: DataFrame, path: str) -> None:
@@ -77,7 +91,7 @@ def build_log_table(rows: DataFrame, path: str) -> None:
     never lands on a single writer; its sampling pass costs one extra read of the input,
     which buys files that each cover one contiguous stretch of keys.
     """
-    _write(stored_form(rows), path, "overwrite")
+    _write(_spread(rows.select("rowkey", "cells")), path, "overwrite")
 
 
 def insert_log_rows(rows: DataFrame, path: str) -> None:
@@ -87,17 +101,19 @@ def insert_log_rows(rows: DataFrame, path: str) -> None:
     nothing.  Only the days of the new rows are read, and of those only the keys.
     """
     spark = rows.sparkSession
-    new = stored_form(rows.dropDuplicates(["rowkey"]))
+    new = rows.select("rowkey", "cells", F.lit(False).alias("there"))
     try:
         there = read_stored(spark, path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
     else:
-        days = [r.key_day for r in new.where(F.col("kind") == LOG_KIND).select("key_day").distinct().collect()]
-        touched = there.where((F.col("kind") == QUARANTINE_KIND) | F.col("key_day").isin(days))
-        new = new.join(touched.select("rowkey"), "rowkey", "left_anti")
-    _write(new.select(*T._parse_datatype_string(STORED_SCHEMA).names), path, "append")
+        days = [r.key_day for r in _placed(rows.select("rowkey")).where(F.col("kind") == LOG_KIND).select("key_day").distinct().collect()]
+        keys = there.where(_in_parts([(QUARANTINE_KIND, None), *((LOG_KIND, day) for day in days)])).select("rowkey", F.lit(True).alias("there"))
+        new = new.unionByName(keys, allowMissingColumns=True)
+    # Rows that are there come first, so that a key's first row is new only if the key is.
+    first = F.row_number().over(Window.partitionBy(*PLACE).orderBy(F.desc("there")))
+    _write(_spread(new).withColumn("nth", first).where((F.col("nth") == 1) & ~F.col("there")), path, "append")
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
@@ -149,31 +165,49 @@ def merge_rows(rows: DataFrame, puts: DataFrame) -> DataFrame:
                          merged(F.col("versions"), F.col("new_versions")).alias("versions"))
 
 
+def _in_parts(parts: Iterable[tuple[str, str | None]]) -> Column:
+    """The filter for the listed parts ``(kind, key_day)`` of the stored table, which prunes its folders."""
+    days = sorted({day for kind, day in parts if kind == LOG_KIND})
+    condition = (F.col("kind") == LOG_KIND) & F.col("key_day").isin(days)
+    return condition | (F.col("kind") == QUARANTINE_KIND) if any(kind == QUARANTINE_KIND for kind, _ in parts) else condition
+
+
+#: Bits of one bitmap, as ``bitmap_construct_agg`` makes them.
+BITMAP = 32768
+
+
+def _apart(rows: DataFrame, keys: DataFrame, name: str, most: int = 16384) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``name`` may be among those of ``keys``, and the rows whose ``name`` is surely not.
+
+    The first have every match and a few others, so that only they need a join; the second can stay
+    where they are.  Each key sets one of about 16 bits a key, in at most ``most`` bitmaps of 4 KB,
+    which every task gets.  More keys than fit in there only make the first part larger.
+    """
+    count = keys.agg(F.approx_count_distinct(name)).first()[0]
+    position = F.pmod(F.xxhash64(name), F.lit(BITMAP * min(most, 1 + 16 * count // BITMAP)))
+    place = {"bitmap": F.floor(position / BITMAP), "bit": position % BITMAP}
+    bitmaps = (keys.where(F.col(name).isNotNull()).select(*(c.alias(n) for n, c in place.items())).distinct()
+               .repartition("bitmap").groupBy("bitmap").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    byte = F.conv(F.hex(F.substring("bits", (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    is_set = F.coalesce(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1, F.lit(False)) & F.col(name).isNotNull()
+    marked = rows.withColumns(place).join(F.broadcast(bitmaps), "bitmap", "left")
+    return tuple(marked.where(condition).select(*rows.columns) for condition in (is_set, ~is_set))
+
+
 def merge_cell_puts(spark: SparkSession, puts: DataFrame, path: str) -> None:
     """Merge cell writes into the stored table at ``path`` in place.
 
     Only the partitions the puts touch are read and rewritten (dynamic partition overwrite);
     the rest of the table is left alone.  The touched partition list is bounded by the
-    number of days.  The merged slice is laid out and checkpointed to the shared checkpoint
-    folder before it replaces its own input.  Batches of puts give the same table in whatever
-    order they are applied, and however often.
+    number of days.  In these, only rows that may have puts are shuffled; the others are copied.
+    Batches of puts give the same table in whatever order they are applied, and however often.
     """
-    shared_dir(spark)
-    targets = stored_form(puts.select("rowkey").distinct().withColumn(
-        "cells", F.create_map().cast("map<string,binary>")))
-    touched = [(r["kind"], r["key_day"]) for r in
-               targets.select("kind", "key_day").distinct().collect()]
+    touched = {tuple(r) for r in _placed(puts.select("rowkey")).select("kind", "key_day").distinct().collect()}
     if not touched:
         return
-    days = sorted({day for kind, day in touched if kind == LOG_KIND})
-    condition = (F.col("kind") == LOG_KIND) & F.col("key_day").isin(days)
-    if any(kind == QUARANTINE_KIND for kind, _ in touched):
-        condition = condition | (F.col("kind") == QUARANTINE_KIND)
-    slice_ = read_stored(spark, path).where(condition).select("rowkey", "cells", "versions")
-    # Laid out before the checkpoint, which keeps partitioning and order, so the write below
-    # needs no second sampling pass or shuffle.
-    merged = _lay_out(stored_form(merge_rows(slice_, puts))).checkpoint()
-    _write(merged, path, "overwrite", dynamic=True, laid_out=True)
+    there = read_stored(spark, path).where(_in_parts(touched)).select("rowkey", "cells", "versions")
+    written, others = _apart(there, puts.select("rowkey"), "rowkey")
+    _write(_placed(others).unionByName(_spread(merge_rows(written, puts))), path, "overwrite", dynamic=True)
 
 
 def erase_users(users: DataFrame, path: str) -> None:
@@ -184,25 +218,23 @@ def erase_users(users: DataFrame, path: str) -> None:
     finished by running it again.  Records that arrive later are not kept out.
     """
     spark = users.sparkSession
-    shared_dir(spark)
-    listed = users.select("userId").where("userId <> ''").distinct()
+    listed = users.select("userId").where("userId <> ''").distinct().withColumn("listed", F.lit(True))
     parts = ["kind", "key_day"]
     # Reduced to one row a user and day before the join, however busy a user was.
-    found = read_stored(spark, path).select(*parts, "userId").distinct().join(listed, "userId", "left_semi")
-    touched = {tuple(r) for r in found.select(*parts).distinct().collect()}
-    if not touched:
+    found = read_stored(spark, path).select(*parts, "userId").distinct().join(listed, "userId", "left")
+    counts = found.groupBy(*parts).agg(F.count("listed").alias("erased"), F.count(F.lit(1)).alias("users")).where("erased > 0").collect()
+    if not counts:
         return
-    days = sorted({day for kind, day in touched if kind == LOG_KIND})
-    condition = (F.col("kind") == LOG_KIND) & F.col("key_day").isin(days)
-    if any(kind == QUARANTINE_KIND for kind, _ in touched):
-        condition = condition | (F.col("kind") == QUARANTINE_KIND)
-    table = read_stored(spark, path).where(condition)
-    left = _lay_out(table.join(listed, "userId", "left_anti").select(*table.columns)).checkpoint()
-    _write(left, path, "overwrite", dynamic=True, laid_out=True)
+    table = read_stored(spark, path).where(_in_parts([(r.kind, r.key_day) for r in counts]))
+    wide = table.select("rowkey", "cells", "versions", "userId")
+    listed_perhaps, others = _apart(wide, listed, "userId")
+    left = _spread(listed_perhaps.join(listed, "userId", "left_anti"))
+    _write(_placed(others).unionByName(left), path, "overwrite", dynamic=True)
     # The write above replaces only parts that still have rows.
-    none = left.limit(0).drop(*parts)
-    for kind, day in touched - {tuple(r) for r in left.select(*parts).distinct().collect()}:
-        none.write.mode("overwrite").parquet(f"{path}/kind={kind}/key_day={day or '__HIVE_DEFAULT_PARTITION__'}")
+    none = stored_form(table.limit(0).select("rowkey", "cells", "versions")).drop(*parts)
+    for r in counts:
+        if r.erased == r.users:
+            none.write.mode("overwrite").parquet(f"{path}/kind={r.kind}/key_day={r.key_day or '__HIVE_DEFAULT_PARTITION__'}")
 
 
 __all__ = ["build_log_table", "erase_users", "insert_log_rows", "merge_cell_puts", "merge_rows", "read_quarantine",
