@@ -15,20 +15,22 @@ Valid and malformed rows are written by one job from one scan of the input.
 
 Beside the map of cells stand the six log fields as text, so that a report reads only the
 fields it needs, and ``versions``: when each cell was written that came by a later cell write.
-Cells without a version are as old as the table.
+Cells without a version are as old as the table.  In the files, a cell whose bytes are those of
+its log field has no value in the map; :func:`read_stored` puts it back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from widelog import schemas
 from widelog.functions import keys as K
-from widelog.functions.cells import cell_text
+from widelog.functions.cells import cell_text, is_valid_utf8_bytes
 from widelog.operators.scan import cells_to_rows
 
 LOG_KIND = "log"
@@ -44,14 +46,45 @@ STORED_SCHEMA = f"rowkey BINARY, cells MAP<STRING, BINARY>, versions MAP<STRING,
 PLACE = ["kind", "key_day", "key_rest", "rowkey"]
 
 
-def _placed(rows: DataFrame) -> DataFrame:
-    """Rows with the columns of their place (NULL day and rest for malformed keys)."""
+def _place() -> dict[str, Column]:
+    """What the key says of a row's place (NULL day and rest for malformed keys)."""
     valid = K.valid_key("rowkey")
-    return rows.withColumns({
+    return {
         "key_rest": F.when(valid, K.key_rest("rowkey")),
         "kind": F.when(valid, F.lit(LOG_KIND)).otherwise(F.lit(QUARANTINE_KIND)),
         "key_day": F.when(valid, K.key_partition("rowkey")),
-    })
+    }
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    """Rows with the columns of their place."""
+    return rows.withColumns(_place())
+
+
+#: Stands between the names and values of packed cells.
+BETWEEN = "\x1f"
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    """Wide rows with their cells as one text, ``packed``, which takes little more than half of a map's room
+    in a shuffle.
+
+    Cells that would not come back in every byte (NULL, invalid UTF-8, a separator inside) stay a map.
+    """
+    parts = F.concat(F.map_keys("cells"), F.map_values("cells").cast("array<string>"))
+    texts = rows.withColumn("parts", parts).withColumn("packed", F.array_join("parts", BETWEEN))
+    exact = F.split("packed", BETWEEN).eqNullSafe(F.col("parts"))
+    return (texts.withColumn("exact", exact)
+            .withColumns({"packed": F.when(F.col("exact"), F.col("packed")), "cells": F.when(~F.col("exact"), F.col("cells"))})
+            .drop("parts", "exact"))
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    """The rows that :func:`_packed` was given."""
+    half = (F.size("parts") / 2).cast("int")
+    cells = F.map_from_arrays(F.slice("parts", 1, half), F.slice("parts", half + 1, half).cast("array<binary>"))
+    return (rows.withColumn("parts", F.split("packed", BETWEEN))
+            .withColumn("cells", F.when(F.col("packed").isNull(), F.col("cells")).otherwise(cells)).drop("parts", "packed"))
 
 
 def _with_fields(placed: DataFrame) -> DataFrame:
@@ -62,6 +95,19 @@ def _with_fields(placed: DataFrame) -> DataFrame:
                          "key_rest", "kind", "key_day")
 
 
+def _without_fields(rows: DataFrame) -> DataFrame:
+    """Stored rows as files keep them: cells that their log field holds in every byte are NULL in the map."""
+    held = lambda name, value: name.isin([*schemas.LOG_CELLS.values()]) & F.coalesce(is_valid_utf8_bytes(value), F.lit(False))
+    return rows.withColumn("cells", F.transform_values("cells", lambda name, value: F.when(~held(name, value), value)))
+
+
+def _whole(rows: DataFrame) -> DataFrame:
+    """The rows that :func:`_without_fields` was given.  A cell that is NULL itself has no log field either."""
+    def field(cell: Column) -> Column:
+        return F.coalesce(*(F.when(cell == name, F.col(field).cast("binary")) for field, name in schemas.LOG_CELLS.items()))
+    return rows.withColumn("cells", F.transform_values("cells", lambda name, value: F.coalesce(value, field(name))))
+
+
 def stored_form(rows: DataFrame) -> DataFrame:
     """Wide rows with the columns of the stored table (NULL day and rest for malformed keys)."""
     return _with_fields(_placed(rows))
@@ -70,15 +116,16 @@ def stored_form(rows: DataFrame) -> DataFrame:
 def _spread(rows: DataFrame) -> DataFrame:
     """Wide rows range-partitioned the way the stored table keeps them; all rows of a key come together.
 
-    The log fields are only cut from the cells afterwards, so that they are not shuffled too.
+    Only keys and packed cells are shuffled.  What follows from them is worked out again afterwards.
     """
-    return _placed(rows).repartitionByRange(*PLACE)
+    place, packed = _place(), rows if "packed" in rows.columns else _packed(rows)
+    return _placed(packed.repartitionByRange(*(place.get(name, F.col(name)) for name in PLACE)))
 
 
 def _write(spread: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
     """Write rows of :func:`_spread`.  A dynamic overwrite replaces the parts that have rows once all
     rows are written, so that these may be read from the same parts."""
-    writer = _with_fields(spread.sortWithinPartitions(*PLACE)).write.mode(mode).partitionBy("kind", "key_day")
+    writer = _without_fields(_with_fields(_unpacked(spread.sortWithinPartitions(*PLACE)))).write.mode(mode).partitionBy("kind", "key_day")
     writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.option("compression", "zstd").parquet(path)
 
@@ -98,27 +145,31 @@ def insert_log_rows(rows: DataFrame, path: str) -> None:
     """Add wide rows whose key is not yet in the stored table at ``path``; the table may be new.
 
     Keys built from records are the same on every run, so a repeated or retried insert adds
-    nothing.  Only the days of the new rows are read, and of those only the keys.
+    nothing.  Only the days of the new rows are read, of those only the keys, and only keys that may
+    be among the new ones are shuffled.
     """
     spark = rows.sparkSession
-    new = rows.select("rowkey", "cells", F.lit(False).alias("there"))
+    # Kept, as the rows may be costly to make and are needed several times.
+    kept = _packed(rows.select("rowkey", "cells")).persist(StorageLevel.DISK_ONLY)
+    new = kept.withColumn("there", F.lit(False))
     try:
         there = read_stored(spark, path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
     else:
-        days = [r.key_day for r in _placed(rows.select("rowkey")).where(F.col("kind") == LOG_KIND).select("key_day").distinct().collect()]
+        days = [r.key_day for r in _placed(kept.select("rowkey")).where(F.col("kind") == LOG_KIND).select("key_day").distinct().collect()]
         keys = there.where(_in_parts([(QUARANTINE_KIND, None), *((LOG_KIND, day) for day in days)])).select("rowkey", F.lit(True).alias("there"))
-        new = new.unionByName(keys, allowMissingColumns=True)
+        new = new.unionByName(_apart(keys, kept.select("rowkey"), "rowkey")[0], allowMissingColumns=True)
     # Rows that are there come first, so that a key's first row is new only if the key is.
     first = F.row_number().over(Window.partitionBy(*PLACE).orderBy(F.desc("there")))
     _write(_spread(new).withColumn("nth", first).where((F.col("nth") == 1) & ~F.col("there")), path, "append")
+    kept.unpersist()
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Every stored row, both kinds, with the layout columns."""
-    return spark.read.schema(STORED_SCHEMA).parquet(path)
+    return _whole(spark.read.schema(STORED_SCHEMA).parquet(path))
 
 
 def read_stored_log(spark: SparkSession, path: str) -> DataFrame:
@@ -139,8 +190,7 @@ def stream_stored_log(spark: SparkSession, path: str, max_files: int | None = 10
     reader = spark.readStream.schema(STORED_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return (reader.parquet(path).where(F.col("kind") == LOG_KIND)
-            .drop("kind"))
+    return _whole(reader.parquet(path)).where(F.col("kind") == LOG_KIND).drop("kind")
 
 
 def merge_rows(rows: DataFrame, puts: DataFrame) -> DataFrame:
@@ -207,7 +257,7 @@ def merge_cell_puts(spark: SparkSession, puts: DataFrame, path: str) -> None:
         return
     there = read_stored(spark, path).where(_in_parts(touched)).select("rowkey", "cells", "versions")
     written, others = _apart(there, puts.select("rowkey"), "rowkey")
-    _write(_placed(others).unionByName(_spread(merge_rows(written, puts))), path, "overwrite", dynamic=True)
+    _write(_placed(_packed(others)).unionByName(_spread(merge_rows(written, puts))), path, "overwrite", dynamic=True)
 
 
 def erase_users(users: DataFrame, path: str) -> None:
@@ -229,7 +279,7 @@ def erase_users(users: DataFrame, path: str) -> None:
     wide = table.select("rowkey", "cells", "versions", "userId")
     listed_perhaps, others = _apart(wide, listed, "userId")
     left = _spread(listed_perhaps.join(listed, "userId", "left_anti"))
-    _write(_placed(others).unionByName(left), path, "overwrite", dynamic=True)
+    _write(_placed(_packed(others)).unionByName(left), path, "overwrite", dynamic=True)
     # The write above replaces only parts that still have rows.
     none = stored_form(table.limit(0).select("rowkey", "cells", "versions")).drop(*parts)
     for r in counts:
