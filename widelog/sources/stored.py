@@ -257,6 +257,7 @@ def merge_cell_puts(spark: SparkSession, puts: DataFrame, path: str) -> None:
         return
     there = read_stored(spark, path).where(_in_parts(touched)).select("rowkey", "cells", "versions")
     written, others = _apart(there, puts.select("rowkey"), "rowkey")
+    written = _unpacked(_packed(written).repartition("rowkey"))
     _write(_placed(_packed(others)).unionByName(_spread(merge_rows(written, puts))), path, "overwrite", dynamic=True)
 
 
