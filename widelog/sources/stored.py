@@ -279,7 +279,7 @@ def erase_users(users: DataFrame, path: str) -> None:
     table = read_stored(spark, path).where(_in_parts([(r.kind, r.key_day) for r in counts]))
     wide = table.select("rowkey", "cells", "versions", "userId")
     listed_perhaps, others = _apart(wide, listed, "userId")
-    left = _spread(listed_perhaps.join(listed, "userId", "left_anti"))
+    left = _spread(_packed(listed_perhaps).join(listed, "userId", "left_anti"))
     _write(_placed(_packed(others)).unionByName(left), path, "overwrite", dynamic=True)
     # The write above replaces only parts that still have rows.
     none = stored_form(table.limit(0).select("rowkey", "cells", "versions")).drop(*parts)
