@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from widelog import schemas
 from widelog.operators.report import uv_report
+from widelog.operators.scan import cells_to_rows
 from widelog.sources import stored
 from widelog.streaming.feed import followed_report, run_stream_uv_report
 from widelog.streaming.follow import followed_records, run_stream_follow_log_table
@@ -57,6 +58,17 @@ def test_writes_are_read_before_they_are_merged(spark, scratch):
     assert records(followed_records(spark, scratch)) == expected(WRITES)
 
 
+def test_writes_are_shuffled_once_at_the_merge(spark, scratch):
+    wide_rows(spark, ROWS).write.parquet(f"{scratch}/log_rows.parquet")
+    cells(spark, WRITES).coalesce(1).write.parquet(f"{scratch}/log_cells.parquet")
+    found = run_stream_follow_log_table(spark, scratch, work=f"{scratch}/work")
+    kept = spark.read.schema(schemas.LOG_CELLS_SCHEMA).parquet(f"{scratch}/work/writes/after=-1/batch=0")
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, cells(spark, WRITES).collect()))
+    assert records(found) == expected(WRITES)
+    plan = cells_to_rows(kept)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("collect_list(") == 1
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_put_batches_in_any_order_give_one_table(spark, scratch, seed):
     stored.build_log_table(wide_rows(spark, ROWS), scratch)

@@ -164,6 +164,8 @@ def cells_to_rows(cells: DataFrame) -> DataFrame:
     After :func:`latest_cells` a row key has one entry per cell name, so the per-key list is
     bounded by the number of distinct qualifiers, not by the number of versions.
     """
-    name = F.concat_ws(":", "family", "qualifier")
-    listed = lambda column: F.map_from_entries(F.collect_list(F.struct(name, F.col(column))))
-    return latest_cells(cells).groupBy("rowkey").agg(listed("value").alias("cells"), listed("version").alias("versions"))
+    # One list, so that each name is shuffled once for both maps.
+    cell = F.struct(F.concat_ws(":", "family", "qualifier").alias("name"), "value", "version")
+    rows = latest_cells(cells).groupBy("rowkey").agg(F.collect_list(cell).alias("listed"))
+    return rows.select("rowkey", F.map_from_arrays("listed.name", "listed.value").alias("cells"),
+                       F.map_from_arrays("listed.name", "listed.version").alias("versions"))

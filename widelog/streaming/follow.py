@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from widelog import schemas
 from widelog.functions import keys as K
 from widelog.operators.decode import decode_log
-from widelog.operators.scan import check_bounds, latest_cells, salted_range
+from widelog.operators.scan import check_bounds, salted_range
 from widelog.session import fresh_dir
 from widelog.sources.stored import build_log_table, merge_cell_puts, merge_rows, read_stored_log
 from widelog.sources.tables import MAX_FILES_PER_TRIGGER, read_log_rows, stream_log_cells, table_path
@@ -59,7 +59,8 @@ def run_stream_follow_log_table(spark: SparkSession, tables_dir: str, start: str
     last = [writes.merged()]
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        writes.add(latest_cells(batch).select(*schemas.LOG_CELLS_SCHEMA.names), batch_id)
+        # Kept as it came: the merge takes the newest version of each cell, so one shuffle does for all batches.
+        writes.add(batch, batch_id)
         last[0] = batch_id
         if batch_id - writes.merged() >= merge_every:
             merge(batch_id)
